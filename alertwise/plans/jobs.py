@@ -246,7 +246,7 @@ def backfill_message_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch re-run of the alert job over all landed messages into a new alert folder."""
     path = new_work_dir(spark, "alerts-backfill")
     alert_job.write_alert_files(alert_job.alert_stream(raw_messages(spark, data_dir)), path)
-    return archive.load_alert_archive(spark, path, event_time_text=True)
+    return archive.load_alert_archive(spark, path, as_written=True)
 
 
 # ---- streaming -------------------------------------------------------------------------
@@ -268,7 +268,7 @@ def score_transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         console=False,
         trigger={"availableNow": True},
     )
-    return archive.load_alert_archive(spark, out, event_time_text=True)
+    return archive.load_alert_archive(spark, out, as_written=True)
 
 
 def console_alert_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,25 +74,29 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _typed(raw: DataFrame, event_time_text: bool = False) -> DataFrame:
-    """Text columns as written; numbers and times converted, null when unreadable."""
+def _typed(raw: DataFrame, as_written: bool = False) -> DataFrame:
+    """Text columns as written; numbers and times converted, null when unreadable.
+
+    ``as_written`` keeps the alert job's own layout: event time stays text and a
+    NaN amount stays NaN.
+    """
     conversions = {
-        "amount": to_double(F.col("amount")),
+        "amount": F.col("amount").try_cast("double") if as_written else to_double(F.col("amount")),
         "hour": to_int(F.col("hour")),
         "timestamp": event_time(F.col("timestamp")),
         "risk_score": to_int(F.col("risk_score")),
         "processed_at": instant(F.col("processed_at")),
     }
-    schema = ALERT_SCHEMA if event_time_text else ARCHIVED_ALERT_SCHEMA
-    if event_time_text:
+    schema = ALERT_SCHEMA if as_written else ARCHIVED_ALERT_SCHEMA
+    if as_written:
         del conversions["timestamp"]
     return raw.select(*[conversions.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def parse_alert_lines(lines: DataFrame, event_time_text: bool = False) -> DataFrame:
+def parse_alert_lines(lines: DataFrame, as_written: bool = False) -> DataFrame:
     """Tolerant read: the typed alerts of every readable part file, repeats kept.
 
-    With ``event_time_text`` the event time stays text, as the alert job wrote it.
+    With ``as_written`` the rows keep the alert job's layout (see :func:`_typed`).
     """
     layouts = file_layouts(lines).filter(F.col("readable") & (F.col("n_rows") > 0))
     headers = layouts.select("file_name", header_names(F.col("header")).alias("names"))
@@ -102,7 +106,7 @@ def parse_alert_lines(lines: DataFrame, event_time_text: bool = False) -> DataFr
     def by_name(c: str):
         return F.get(F.col("vals"), (F.array_position(F.col("names"), F.lit(c)) - 1).cast("int")).alias(c)
 
-    return _typed(joined.select(*[by_name(c) for c in ALERT_COLUMNS]), event_time_text)
+    return _typed(joined.select(*[by_name(c) for c in ALERT_COLUMNS]), as_written)
 
 
 def strict_file_report(lines: DataFrame) -> DataFrame:
@@ -153,21 +157,32 @@ def folder_lines(spark: SparkSession, path: Optional[str] = None) -> DataFrame:
             return empty_lines(spark)
         raise
     base = os.path.basename(os.path.normpath(path))
-    rel = F.regexp_extract(F.col("file_path"), r".*/(" + re.escape(base) + r"/.*)$", 1)
+
+    def relative(c):
+        return F.regexp_extract(c, r".*/(" + re.escape(base) + r"/.*)$", 1)
+
     text = F.col("value")
     body = F.regexp_replace(text, r"\n$", "")
-    parts = F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n"))
-    exploded = files.select(rel.alias("file_name"), F.posexplode_outer(parts).alias("pos", "line"))
-    return exploded.select(
+    exploded = files.select(relative(F.col("file_path")).alias("file_name"), F.posexplode(F.split(body, "\n")).alias("pos", "line"))
+    lines = exploded.select(
         "file_name",
-        F.coalesce(F.col("pos") + 1, F.lit(0)).cast("int").alias("line_no"),
+        (F.col("pos") + 1).cast("int").alias("line_no"),
         F.regexp_replace(F.col("line"), r"\r$", "").alias("line"),
     )
+    # The text reader yields nothing for a zero-byte file. Such files are found by
+    # comparing the file index (already held by the driver) with the files read.
+    listed = spark.createDataFrame([(p,) for p in files.inputFiles()], "path string")
+    empty = (
+        listed.select(relative(F.col("path")).alias("file_name"))
+        .join(lines.select("file_name").distinct(), "file_name", "left_anti")
+        .select("file_name", F.lit(0).alias("line_no"), F.lit(None).cast("string").alias("line"))
+    )
+    return lines.unionByName(empty)
 
 
-def load_alert_archive(spark: SparkSession, path: Optional[str] = None, event_time_text: bool = False) -> DataFrame:
+def load_alert_archive(spark: SparkSession, path: Optional[str] = None, as_written: bool = False) -> DataFrame:
     """Tolerantly read an archive folder (default ``ALERTS_CSV_PATH``) into typed alerts."""
-    return parse_alert_lines(folder_lines(spark, path), event_time_text)
+    return parse_alert_lines(folder_lines(spark, path), as_written)
 
 
 def load_alert_archive_strict(spark: SparkSession, path: Optional[str] = None) -> DataFrame:
