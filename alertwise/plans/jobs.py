@@ -309,3 +309,13 @@ def live_alerts_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return _live(spark, data_dir, lambda a: live.live_counts(a, "risk_score"))
+
+
+# ---- anomaly scoring -------------------------------------------------------------------
+
+
+def isolation_forest_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Isolation-forest anomaly score of every stored transaction (amount and hour)."""
+    from alertwise.operators.anomaly import isolation_forest_anomalies as score
+
+    return score(transactions(spark, data_dir))
