@@ -21,15 +21,20 @@ def to_double(c: Column) -> Column:
     return F.when(~F.isnan(d), d)
 
 
-def to_int(c: Column) -> Column:
-    """Text to int via double, so '4' and '4.0' both give 4; null for non-numbers,
-    fractions and values outside the int range."""
-    d = to_double(c)
+def whole_number(d: Column) -> Column:
+    """A double to int when it is a whole number in the int range; else null
+    (NaN and infinities included)."""
     whole = d == F.floor(d)
     in_range = (d >= F.lit(-2147483648.0)) & (d <= F.lit(2147483647.0))
     return F.when(whole & in_range, d.cast("int"))
 
 
+def to_int(c: Column) -> Column:
+    """Text to int via double, so '4' and '4.0' both give 4; null for non-numbers,
+    fractions and values outside the int range."""
+    return whole_number(c.try_cast("double"))
+
+
 def event_time(c: Column) -> Column:
     """Event-time text ``yyyy-MM-ddTHH:mm:ss`` to a wall-clock timestamp; else null.
 

@@ -27,7 +27,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertwise.functions.coerce import event_time, instant, to_double, to_int
+from alertwise.functions.coerce import event_time, instant, whole_number
 from alertwise.functions.csvline import field_values, header_names, tokens
 from alertwise.schema import ALERT_COLUMNS, ALERT_LINES_SCHEMA, ALERT_SCHEMA, ARCHIVED_ALERT_SCHEMA
 
@@ -79,18 +79,29 @@ def _typed(raw: DataFrame, as_written: bool = False) -> DataFrame:
 
     ``as_written`` keeps the alert job's own layout: event time stays text and a
     NaN amount stays NaN.
+
+    Each text value is cast once, in its own projection, and the typed row is
+    emitted through ``inline``: filters written on the result then stay above
+    it instead of being pushed down and re-evaluating every conversion.
     """
-    conversions = {
-        "amount": F.col("amount").try_cast("double") if as_written else to_double(F.col("amount")),
-        "hour": to_int(F.col("hour")),
-        "timestamp": event_time(F.col("timestamp")),
-        "risk_score": to_int(F.col("risk_score")),
+    cast = raw.select(
+        *[F.col(c) for c in ALERT_COLUMNS],
+        F.col("amount").try_cast("double").alias("_amount"),
+        F.col("hour").try_cast("double").alias("_hour"),
+        F.col("risk_score").try_cast("double").alias("_score"),
+    )
+    amount = F.col("_amount") if as_written else F.when(~F.isnan("_amount"), F.col("_amount"))
+    typed = {
+        "amount": amount,
+        "hour": whole_number(F.col("_hour")),
+        "risk_score": whole_number(F.col("_score")),
         "processed_at": instant(F.col("processed_at")),
     }
     schema = ALERT_SCHEMA if as_written else ARCHIVED_ALERT_SCHEMA
-    if as_written:
-        del conversions["timestamp"]
-    return raw.select(*[conversions.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields])
+    if not as_written:
+        typed["timestamp"] = event_time(F.col("timestamp"))
+    row = F.struct(*[typed.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return cast.select(F.inline(F.array(row)))
 
 
 def parse_alert_lines(lines: DataFrame, as_written: bool = False) -> DataFrame:

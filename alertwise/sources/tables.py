@@ -24,6 +24,20 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it yields fewer splits than that.
+
+    A small table written as one Parquet row group is read by a single task, and
+    the JSON or CSV parsing that follows would then run on one core. A round-robin
+    exchange of such a small input is cheap; a large input already has at least
+    as many splits as cores and is returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_transactions(spark: SparkSession, path: str) -> DataFrame:
     """Stored transactions with the fixed eight-field schema."""
     return _conform(spark.read.parquet(path), TRANSACTION_SCHEMA)
@@ -31,9 +45,9 @@ def read_transactions(spark: SparkSession, path: str) -> DataFrame:
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """Landed topic records with the stream source's seven columns."""
-    return _conform(spark.read.parquet(path), MESSAGE_SCHEMA)
+    return spread(_conform(spark.read.parquet(path), MESSAGE_SCHEMA))
 
 
 def read_alert_lines(spark: SparkSession, path: str) -> DataFrame:
     """Archived alert files as lines: file_name, line_no, line."""
-    return _conform(spark.read.parquet(path), ALERT_LINES_SCHEMA)
+    return spread(_conform(spark.read.parquet(path), ALERT_LINES_SCHEMA))
