@@ -7,11 +7,12 @@ through ``try_cast`` / ``try_to_timestamp``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from typing import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Event-time layout written by the producer: ISO date and time, no zone, no fraction.
-EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
 
 
@@ -39,9 +40,10 @@ def event_time(c: Column) -> Column:
     """Event-time text ``yyyy-MM-ddTHH:mm:ss`` to a wall-clock timestamp; else null.
 
     Only that exact layout is read; invalid dates such as 30 February give null.
+    The conversion never involves a time zone, so a wall-clock time that a
+    daylight-saving change skips in the session's zone is kept as written.
     """
-    parsed = F.try_to_timestamp(c, F.lit(EVENT_TIME_FORMAT)).cast("timestamp_ntz")
-    return F.when(c.rlike(EVENT_TIME_PATTERN), parsed)
+    return F.when(c.rlike(EVENT_TIME_PATTERN), c.try_cast("timestamp_ntz"))
 
 
 def instant(c: Column) -> Column:
@@ -57,3 +59,18 @@ def money_whole(c: Column) -> Column:
 def money_cents(c: Column) -> Column:
     """'1234.50 PLN': rounded half-to-even to two decimals, no separators."""
     return F.when(c.isNotNull(), F.format_string("%.2f PLN", F.bround(c, 2)))
+
+
+def coerce_numeric(df: DataFrame, cols: Sequence[str] = ("amount", "risk_score")) -> DataFrame:
+    """Columns converted to double, null where not a number (NaN included);
+    columns the frame lacks are skipped."""
+    present = [c for c in cols if c in df.columns]
+    return df.withColumns({c: to_double(F.col(c).cast("string")) for c in present})
+
+
+def coerce_timestamps(df: DataFrame, cols: Sequence[str] = ("timestamp", "processed_at")) -> DataFrame:
+    """``timestamp`` to a wall-clock time and other columns to instants, null where
+    unreadable; columns the frame lacks are skipped."""
+    present = [c for c in cols if c in df.columns]
+    conv = {c: (event_time if c == "timestamp" else instant)(F.col(c).cast("string")) for c in present}
+    return df.withColumns(conv)

@@ -66,9 +66,8 @@ def hour_field_mismatch(transactions: DataFrame) -> DataFrame:
     ts = F.col("timestamp")
     date_part = F.regexp_extract(ts, _EVENT_TEXT, 1)
     time_part = F.regexp_extract(ts, _EVENT_TEXT, 2)
-    valid = ts.rlike(_EVENT_TEXT) & F.try_to_timestamp(
-        F.concat(date_part, F.lit(" "), time_part), F.lit("yyyy-MM-dd HH:mm:ss")
-    ).isNotNull()
+    # A zone-free cast checks that the date and time exist (no 30 February, no 25:00).
+    valid = ts.rlike(_EVENT_TEXT) & F.concat(date_part, F.lit("T"), time_part).try_cast("timestamp_ntz").isNotNull()
     ts_hour = F.when(valid, F.substring(time_part, 1, 2).cast("int"))
     out = transactions.withColumn("ts_hour", ts_hour)
     return out.filter(F.col("hour").isNotNull() & F.col("ts_hour").isNotNull() & (F.col("hour") != F.col("ts_hour")))

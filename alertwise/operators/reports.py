@@ -29,6 +29,15 @@ def _clean_amount() -> Column:
     return F.when(~F.isnan(a), a)
 
 
+def union_alerts(*frames: DataFrame) -> DataFrame:
+    """UNION ALL of alert frames aligned by column name; a column missing from a
+    frame is null there; repeats stay."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 # ---- headline figures -------------------------------------------------------
 
 

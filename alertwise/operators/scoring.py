@@ -50,6 +50,27 @@ def apply_rules(
     )
 
 
+def risk_score(df: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
+    """Add ``risk_score``: the sum of the rules' points, never null."""
+    return df.withColumn("risk_score", score_column(rules))
+
+
+def risk_level(df: DataFrame, bands: Sequence[tuple[int, str]] = LEVEL_BANDS) -> DataFrame:
+    """Add ``risk_level`` from an existing ``risk_score``."""
+    return df.withColumn("risk_level", level_column(F.col("risk_score"), bands))
+
+
+def triggered_rules(df: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
+    """Add ``triggered_rules``: labels of the fired rules in rule order, ', '-joined."""
+    return df.withColumn("triggered_rules", triggered_rules_column(rules))
+
+
+def stamp_processed_at(df: DataFrame, clock: Optional[Column] = None) -> DataFrame:
+    """Add ``processed_at``: the processing time (one value per query or
+    micro-batch), or ``clock`` when a fixed value is wanted."""
+    return df.withColumn("processed_at", clock if clock is not None else F.current_timestamp())
+
+
 def filter_alerts(df: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
     """Keep the rows scoring at least ``threshold``."""
     return df.filter(F.col("risk_score") >= F.lit(threshold))

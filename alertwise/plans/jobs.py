@@ -148,7 +148,7 @@ def union_alert_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     fresh = batch_alerts(transactions(spark, data_dir)).withColumn(
         "timestamp", event_time(F.col("timestamp"))
     )
-    return archived_alerts(spark, data_dir).unionByName(fresh, allowMissingColumns=True)
+    return reports.union_alerts(archived_alerts(spark, data_dir), fresh)
 
 
 # ---- the stored transactions -----------------------------------------------------

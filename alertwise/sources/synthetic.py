@@ -1,0 +1,82 @@
+"""Synthetic transactions with the shape of the live feed, at any size.
+
+Each row is a function of (seed, row id) only: uniforms come from a 64-bit
+hash of the seed, a field name and the id, so the table is the same at any
+partition count and can be regenerated exactly. About ``fraud_ratio`` of the
+rows follow the fraud pattern (large amount at night, mostly electronics); the
+rest are ordinary daytime purchases with log-normal amounts.
+
+Intended for load tests of the scoring and streaming jobs; the reports and
+checks run on real tables.
+"""
+
+from __future__ import annotations
+
+import math
+from typing import Optional
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from alertwise.schema import CATEGORIES, PAYMENT_METHODS, STORES, TRANSACTION_COLUMNS
+
+# Producer settings: id and user ranges, amount ranges (PLN), log-normal parameters.
+TX_ID_RANGE = (10000, 99999)
+USER_COUNT = 50
+FRAUD_AMOUNT = (3000.0, 9000.0)
+NORMAL_AMOUNT = (5.0, 3000.0)
+LOGNORMAL_MU, LOGNORMAL_SIGMA = 5.0, 1.0
+# Fraud rows are electronics with this probability, else sport.
+FRAUD_ELECTRONICS_SHARE = 0.75
+
+_MASK53 = (1 << 53) - 1
+
+
+def uniform(seed: int, field: str) -> Column:
+    """A uniform draw in [0, 1) determined by the seed, the field name and the row id."""
+    h = F.xxhash64(F.lit(seed), F.lit(field), F.col("id"))
+    return h.bitwiseAND(F.lit(_MASK53)).cast("double") / F.lit(float(1 << 53))
+
+
+def _pick(values: list[str], u: Column) -> Column:
+    idx = F.least(F.floor(u * len(values)), F.lit(len(values) - 1)).cast("int") + 1
+    return F.element_at(F.array(*[F.lit(v) for v in values]), idx)
+
+
+def _between(lo: int, hi: int, u: Column) -> Column:
+    return (F.lit(lo) + F.floor(u * (hi - lo + 1))).cast("int")
+
+
+def synthetic_transactions(
+    spark: SparkSession,
+    n: int,
+    seed: int = 0,
+    day: str = "2026-03-02",
+    fraud_ratio: float = 0.10,
+    partitions: Optional[int] = None,
+) -> DataFrame:
+    """``n`` transactions on ``day`` with the eight transaction columns."""
+    ids = spark.range(0, n, numPartitions=partitions) if partitions else spark.range(0, n)
+    fraud = uniform(seed, "fraud") < F.lit(fraud_ratio)
+    # Box-Muller: a standard normal from two uniforms (1 - u avoids log(0)).
+    z = F.sqrt(-2.0 * F.log(1.0 - uniform(seed, "n1"))) * F.cos(2.0 * math.pi * uniform(seed, "n2"))
+    normal_amount = F.least(
+        F.greatest(F.bround(F.exp(F.lit(LOGNORMAL_MU) + LOGNORMAL_SIGMA * z), 2), F.lit(NORMAL_AMOUNT[0])),
+        F.lit(NORMAL_AMOUNT[1]),
+    )
+    fraud_amount = F.bround(F.lit(FRAUD_AMOUNT[0]) + uniform(seed, "amount") * (FRAUD_AMOUNT[1] - FRAUD_AMOUNT[0]), 2)
+    fraud_category = F.when(uniform(seed, "fcat") < FRAUD_ELECTRONICS_SHARE, F.lit("elektronika")).otherwise(F.lit("sport"))
+    hour = F.when(fraud, _between(0, 5, uniform(seed, "hour"))).otherwise(_between(6, 23, uniform(seed, "hour")))
+    minute = _between(0, 59, uniform(seed, "minute"))
+    second = _between(0, 59, uniform(seed, "second"))
+    rows = ids.select(
+        F.format_string("TX%d", _between(*TX_ID_RANGE, uniform(seed, "tx"))).alias("tx_id"),
+        F.format_string("u%03d", _between(1, USER_COUNT, uniform(seed, "user"))).alias("user_id"),
+        F.when(fraud, fraud_amount).otherwise(normal_amount).alias("amount"),
+        F.when(fraud, fraud_category).otherwise(_pick(CATEGORIES, uniform(seed, "category"))).alias("category"),
+        _pick(STORES, uniform(seed, "store")).alias("store"),
+        _pick(PAYMENT_METHODS, uniform(seed, "payment")).alias("payment_method"),
+        hour.alias("hour"),
+        F.format_string("%sT%02d:%02d:%02d", F.lit(day), hour, minute, second).alias("timestamp"),
+    )
+    return rows.select(*TRANSACTION_COLUMNS)

@@ -1,0 +1,28 @@
+import pytest
+from pyspark.sql import functions as F
+
+from alertwise.operators.scoring import apply_rules
+from alertwise.schema import TRANSACTION_SCHEMA
+from alertwise.sources.synthetic import synthetic_transactions
+
+
+def test_same_rows_at_any_partition_count(spark):
+    a = synthetic_transactions(spark, 5000, seed=3, partitions=3)
+    b = synthetic_transactions(spark, 5000, seed=3, partitions=7)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert [f.name for f in a.schema.fields] == [f.name for f in TRANSACTION_SCHEMA.fields]
+
+
+def test_score_shares_match_the_producer(spark):
+    n = 200_000
+    scored = apply_rules(synthetic_transactions(spark, n, seed=11))
+    shares = {r.risk_score: r.n / n for r in scored.groupBy("risk_score").agg(F.count("*").alias("n")).collect()}
+    expected = {0: 0.72, 1: 0.175, 2: 0.005, 4: 0.025, 6: 0.075}
+    for score, share in expected.items():
+        assert shares.get(score, 0.0) == pytest.approx(share, abs=0.006)
+    assert shares.get(3, 0.0) < 0.001
+    alerts = scored.filter("risk_score >= 3")
+    assert alerts.filter("hour > 5").count() == 0
+    assert alerts.agg(F.avg("amount")).first()[0] == pytest.approx(6000, rel=0.02)
+    mismatched = scored.filter(F.col("hour") != F.substring("timestamp", 12, 2).cast("int")).count()
+    assert mismatched == 0
