@@ -76,10 +76,19 @@ def hour_field_mismatch(transactions: DataFrame) -> DataFrame:
 def duplicate_payloads(messages: DataFrame) -> DataFrame:
     """``value_text, n_records, first_seen``: payloads carried by two or more
     distinct records. A record landed twice (same partition and offset) counts
-    once; bytes compare exactly."""
-    records = messages.filter(F.col("value").isNotNull()).select("topic", "partition", "offset", "value", "timestamp")
-    distinct = records.dropDuplicates(["topic", "partition", "offset"])
-    grouped = distinct.groupBy("value").agg(
+    once; bytes compare exactly.
+
+    Records are first reduced to one row per (value, record) by a hash
+    aggregate, spread evenly by the record key; the count per value then runs
+    with map-side partial counts, so one payload re-sent very often still
+    costs one row per map task.
+    """
+    records = (
+        messages.filter(F.col("value").isNotNull())
+        .groupBy("value", "topic", "partition", "offset")
+        .agg(F.min("timestamp").alias("timestamp"))
+    )
+    grouped = records.groupBy("value").agg(
         F.count(F.lit(1)).alias("n_records"), F.min("timestamp").alias("first_seen")
     )
     return grouped.filter(F.col("n_records") >= 2).select(
@@ -91,13 +100,19 @@ def offset_gaps(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     """``partition, gap_start, gap_end, n_missing``: runs of offsets missing
     between a partition's smallest and largest present offset.
 
-    Offsets are cut into blocks of ``block`` values. Gaps inside a block come
-    from the next present offset in the same block (a window over at most
-    ``block`` rows); gaps that cross block edges come from each block's first
-    and last offset (a window over one row per block). A busy partition is thus
-    spread over many tasks.
+    Offsets are cut into blocks of ``block`` values and shuffled once by
+    (partition, block); that partitioning serves the de-duplication, the window
+    that finds gaps inside a block (at most ``block`` rows per group) and the
+    per-block first and last offsets. Gaps that cross block edges come from a
+    window over one row per block. A busy topic partition is thus spread over
+    many tasks.
     """
-    offs = messages.select("partition", "offset").distinct().withColumn("blk", F.floor(F.col("offset") / block))
+    offs = (
+        messages.select("partition", "offset")
+        .withColumn("blk", F.floor(F.col("offset") / block))
+        .repartition("partition", "blk")
+        .dropDuplicates(["partition", "blk", "offset"])
+    )
     in_block = Window.partitionBy("partition", "blk").orderBy("offset")
     inner = (
         offs.withColumn("nxt", F.lead("offset").over(in_block))

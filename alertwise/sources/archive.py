@@ -51,20 +51,21 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     """One row per part file: its header line, header field count (0 without a
     header), number of data lines, and whether every data line fits the header.
 
-    Field counts are aggregated as integers (a hash aggregate with map-side
-    partial results, so a file holding most of the lines does not load one
-    task); headers are the files' first lines, joined on afterwards.
+    One aggregation with map-side partial results does it all, so a file holding
+    most of the lines does not load one task: field counts reduce to a min and a
+    max, and the header (the file's only line 1) to a list of at most one line.
     """
     parts = part_file_lines(lines)
-    stats = parts.groupBy("file_name").agg(
+    per_file = parts.groupBy("file_name").agg(
         F.count_if(F.col("is_data")).alias("n_rows"),
         F.min("n_fields").alias("min_fields"),
         F.max("n_fields").alias("max_fields"),
+        F.collect_list(F.when(F.col("line_no") == 1, F.col("line"))).alias("headers"),
     )
-    headers = parts.filter(F.col("line_no") == 1).select("file_name", F.col("line").alias("header"))
-    n_columns = F.when(F.col("header").isNotNull(), F.size(tokens(F.col("header")))).otherwise(F.lit(0))
+    header = F.col("header")
+    n_columns = F.when(header.isNotNull(), F.size(tokens(header))).otherwise(F.lit(0))
     return (
-        stats.join(headers, "file_name", "left")
+        per_file.select("file_name", "n_rows", "min_fields", "max_fields", F.get(F.col("headers"), 0).alias("header"))
         .withColumn("n_columns", n_columns.cast("int"))
         .withColumn(
             "readable",
