@@ -12,6 +12,7 @@ from alertwise.sources.archive import (
 )
 from alertwise.schema import ALERT_LINES_SCHEMA, ARCHIVED_ALERT_SCHEMA
 
+# Alert files below are made up for the test.
 HEADER = "tx_id,user_id,amount,category,store,payment_method,hour,timestamp,risk_score,risk_level,triggered_rules,processed_at"
 ROW = 'TX1,u001,4200.5,elektronika,Kraków,blik,3,2026-03-02T03:04:05,6,CRITICAL,"HIGH_AMOUNT, ELECTRONICS, NIGHT_TX, ELEC+HIGH_AMT",2026-03-02T12:00:00.123Z'
 REORDERED = "store,tx_id,amount,risk_level,hour"

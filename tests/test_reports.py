@@ -10,6 +10,7 @@ from alertwise.schema import ARCHIVED_ALERT_SCHEMA
 
 
 def _alerts(spark, rows):
+    """Alerts made up for the test: defaults plus the given overrides."""
     full = []
     for i, r in enumerate(rows):
         base = dict(tx_id=f"TX{i}", user_id="u001", amount=None, category="elektronika", store="Kraków",

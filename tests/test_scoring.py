@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from alertwise.operators.scoring import apply_rules, filter_alerts, flag_suspicious, score_alerts
 from alertwise.schema import ALERT_COLUMNS, TRANSACTION_SCHEMA
 
+# Transactions made up for the test.
 # amount, category, hour -> risk_score, risk_level, triggered_rules
 CASES = [
     (1000.00, "sport", 6, 0, "LOW", ""),
