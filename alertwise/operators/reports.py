@@ -324,3 +324,50 @@ def latest_alerts(alerts: DataFrame, k: int = 100) -> DataFrame:
 def preview(alerts: DataFrame, k: int = 5) -> DataFrame:
     """Any ``k`` alerts, for a quick look."""
     return alerts.limit(k)
+
+
+# ---- report bundles -----------------------------------------------------------
+
+
+def _persisted(alerts: DataFrame) -> DataFrame:
+    from pyspark import StorageLevel
+
+    return alerts.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def dashboard(alerts: DataFrame) -> dict[str, DataFrame]:
+    """Every dashboard report from one read of the archive.
+
+    The alerts are persisted once and shared by all reports; when there is no
+    alert at all, no report is produced and the result is empty.
+    """
+    shared = _persisted(alerts)
+    if not has_alerts(shared).first()[0]:
+        return {}
+    return {
+        "kpis": dashboard_kpis(shared),
+        "alerts_by_store": alerts_by_store(shared),
+        "alerts_by_level": alerts_by_level(shared),
+        "category_share": category_share(shared),
+        "amount_timeline": amount_timeline(shared),
+        "latest_alerts": latest_alerts(shared),
+    }
+
+
+def notebook(alerts: DataFrame) -> dict[str, DataFrame]:
+    """Every analysis-notebook report from one read of the archive (empty when
+    there are no alerts)."""
+    shared = _persisted(alerts)
+    if not has_alerts(shared).first()[0]:
+        return {}
+    return {
+        "summary": notebook_summary(shared),
+        "alerts_by_level": alerts_by_level(shared),
+        "alerts_by_category": alerts_by_category(shared),
+        "alerts_by_store": alerts_by_store(shared),
+        "category_share": category_share(shared),
+        "score_distribution": score_distribution(shared),
+        "alerts_by_hour": alerts_by_hour(shared),
+        "amount_histogram": amount_histogram(shared),
+        "correlation_matrix": correlation_matrix(shared),
+    }

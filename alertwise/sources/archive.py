@@ -138,6 +138,12 @@ def strict_file_report(lines: DataFrame) -> DataFrame:
     )
 
 
+def read_summary(lines: DataFrame) -> DataFrame:
+    """``n_files, n_rows``: part files the tolerant read takes rows from, and the rows."""
+    taken = file_layouts(lines).filter(F.col("readable") & (F.col("n_rows") > 0))
+    return taken.agg(F.count(F.lit(1)).alias("n_files"), F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"))
+
+
 def report_totals(report: DataFrame) -> DataFrame:
     """Number of files and of rows in a strict file report, as one row."""
     return report.agg(F.count("*").alias("n_files"), F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"))
@@ -200,3 +206,9 @@ def load_alert_archive(spark: SparkSession, path: Optional[str] = None, as_writt
 def load_alert_archive_strict(spark: SparkSession, path: Optional[str] = None) -> DataFrame:
     """Strictly read an archive folder: the per-file report, failing on an unreadable file."""
     return strict_file_report(folder_lines(spark, path))
+
+
+def read_alerts(spark: SparkSession, path: Optional[str] = None, strict: bool = False) -> DataFrame:
+    """The archive at ``path`` (default ``ALERTS_CSV_PATH``): typed alerts, or with
+    ``strict`` the per-file report that fails on an unreadable part file."""
+    return load_alert_archive_strict(spark, path) if strict else load_alert_archive(spark, path)

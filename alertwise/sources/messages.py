@@ -82,17 +82,29 @@ def kafka_source(
     topic: str = DEFAULT_TOPIC,
     starting_offsets: str = "latest",
     fail_on_data_loss: bool = False,
+    min_partitions: Optional[int] = None,
+    max_offsets_per_trigger: Optional[int] = None,
 ) -> DataFrame:
     """Streaming DataFrame over one Kafka topic, starting at the newest offsets and
-    carrying on past lost offsets. Needs the spark-sql-kafka connector on the classpath."""
-    return (
+    carrying on past lost offsets. Needs the spark-sql-kafka connector on the classpath.
+
+    ``min_partitions`` lets Spark split the offset range of a busy topic
+    partition over several tasks, so one hot partition does not bound the
+    micro-batch time; ``max_offsets_per_trigger`` caps a micro-batch's size
+    when catching up on a backlog.
+    """
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers(servers))
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
         .option("failOnDataLoss", str(fail_on_data_loss).lower())
-        .load()
     )
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    return reader.load()
 
 
 def message_file_source(

@@ -122,3 +122,32 @@ def run_alert_job(
 def write_alert_files(alerts: DataFrame, path: str) -> None:
     """Batch counterpart of the CSV sink: append alerts as CSV part files with headers."""
     alerts.write.mode("append").options(**CSV_WRITE_OPTIONS).csv(path)
+
+
+def main(argv: Optional[Sequence[str]] = None) -> None:
+    """Run the alert job against Kafka: ``spark-submit -m alertwise.streaming.alert_job``.
+
+    The broker list comes from ``KAFKA_BOOTSTRAP_SERVERS`` (default broker:9092)
+    and the alert folder from ``--output`` or ``ALERTS_CSV_PATH``.
+    """
+    import argparse
+    import os
+
+    from alertwise.session import build_session
+    from alertwise.sources.messages import kafka_source
+
+    parser = argparse.ArgumentParser(description="Score transaction messages and write alerts.")
+    parser.add_argument("--output", default=os.environ.get("ALERTS_CSV_PATH"), help="alert folder")
+    parser.add_argument("--checkpoint", help="checkpoint folder of the CSV query (default: <output>-checkpoint)")
+    parser.add_argument("--topic", default="transactions")
+    parser.add_argument("--min-partitions", type=int, default=None)
+    args = parser.parse_args(argv)
+    if not args.output:
+        parser.error("--output or ALERTS_CSV_PATH is required")
+    spark = build_session(app_name="alertwise-alert-job")
+    raw = kafka_source(spark, topic=args.topic, min_partitions=args.min_partitions)
+    run_alert_job(spark, raw, args.output, args.checkpoint or args.output.rstrip("/") + "-checkpoint")
+
+
+if __name__ == "__main__":
+    main()

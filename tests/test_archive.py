@@ -8,7 +8,7 @@ from alertwise.sources.archive import (
     load_alert_archive,
     load_alert_archive_strict,
     parse_alert_lines,
-    strict_file_report,
+    read_alerts,
 )
 from alertwise.schema import ALERT_LINES_SCHEMA, ARCHIVED_ALERT_SCHEMA
 
@@ -63,6 +63,13 @@ def test_strict_report(spark, archive_dir):
     assert (rows["part-00003-a-c000.csv"].n_rows, rows["part-00003-a-c000.csv"].n_columns) == (0, 0)
 
 
+def test_read_summary(spark, archive_dir):
+    from alertwise.sources.archive import folder_lines, read_summary
+
+    s = read_summary(folder_lines(spark, archive_dir)).first()
+    assert (s.n_files, s.n_rows) == (3, 5)
+
+
 def test_missing_or_empty_folder(spark, scratch):
     missing = load_alert_archive(spark, os.path.join(scratch, "nope"))
     assert missing.count() == 0 and missing.schema == ARCHIVED_ALERT_SCHEMA
@@ -73,6 +80,8 @@ def test_missing_or_empty_folder(spark, scratch):
 def test_environment_default(spark, archive_dir, monkeypatch):
     monkeypatch.setenv("ALERTS_CSV_PATH", archive_dir)
     assert load_alert_archive(spark).count() == 5
+    assert read_alerts(spark).count() == 5
+    assert read_alerts(spark, strict=True).count() == 5
 
 
 def test_quoting_rules(spark):

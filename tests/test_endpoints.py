@@ -53,6 +53,9 @@ def test_kafka_source_options(monkeypatch):
         "startingOffsets": "latest",
         "failOnDataLoss": "false",
     }
+    rec.options.clear()
+    messages.kafka_source(FakeSpark(), min_partitions=64, max_offsets_per_trigger=100000)
+    assert rec.options["minPartitions"] == "64" and rec.options["maxOffsetsPerTrigger"] == "100000"
 
 
 def test_publish_writes_unkeyed_json_to_topic(spark, monkeypatch):

@@ -119,3 +119,14 @@ def test_money_labels(spark):
 def test_has_alerts(spark):
     assert reports.has_alerts(_alerts(spark, [{}])).first().has_alerts is True
     assert reports.has_alerts(_alerts(spark, [])).first().has_alerts is False
+
+
+def test_report_bundles(spark):
+    df = _alerts(spark, [{"amount": float(a), "store": s} for a, s in [(10, "Kraków"), (20, "Gdańsk"), (30, "Kraków")]])
+    dash = reports.dashboard(df)
+    assert set(dash) == {"kpis", "alerts_by_store", "alerts_by_level", "category_share", "amount_timeline", "latest_alerts"}
+    assert dash["kpis"].first().n == 3
+    assert [(r.store, r.n) for r in dash["alerts_by_store"].collect()] == [("Kraków", 2), ("Gdańsk", 1)]
+    nb = reports.notebook(df)
+    assert nb["summary"].first().median_amount == 20.0 and nb["amount_histogram"].count() == 30
+    assert reports.dashboard(_alerts(spark, [])) == {} and reports.notebook(_alerts(spark, [])) == {}
