@@ -1,9 +1,10 @@
 """Split one CSV line into its fields with built-in Spark expressions.
 
 The dialect is the one Spark's CSV sink writes by default: comma separator,
-double quotes around fields that hold a comma or a quote, inner quotes escaped
-with a backslash, an unquoted empty field meaning null and ``""`` meaning the
-empty string. Working on lines as rows lets a folder of part files be parsed
+double quotes around fields that hold a comma or a quote, inside which every
+quote and backslash is escaped with a backslash; an unquoted field is taken as
+written (backslashes included); an unquoted empty field means null and ``""``
+the empty string. Working on lines as rows lets a folder of part files be parsed
 by every executor in parallel, with per-file header mapping done by a join
 instead of one reader per layout.
 """
@@ -23,10 +24,11 @@ def tokens(line: Column) -> Column:
 
 
 def field_value(token: Column) -> Column:
-    """Value of one raw token: quoted text unwrapped and unescaped, an empty
-    unquoted token null, anything else as written."""
+    """Value of one raw token: quoted text unwrapped and unescaped (a backslash
+    and the character after it stand for that character), an empty unquoted
+    token null, anything else as written."""
     quoted = token.startswith('"') & token.endswith('"') & (F.length(token) >= 2)
-    unwrapped = F.regexp_replace(F.regexp_extract(token, r'^"(.*)"$', 1), r'\\"', '"')
+    unwrapped = F.regexp_replace(F.regexp_extract(token, r'(?s)^"(.*)"$', 1), r"(?s)\\(.)", "$1")
     return F.when(quoted, unwrapped).when(token == F.lit(""), F.lit(None)).otherwise(token)
 
 

@@ -101,9 +101,10 @@ FROM n WHERE nxt - "offset" > 1
 """
 
 # The archive: CSV lines of part files parsed into typed alerts. Fields split on
-# commas outside double quotes; quoted fields lose their quotes and \" becomes ";
-# an unquoted empty field is null. Files with any data line whose field count
-# differs from the header's are skipped; columns map by header name.
+# commas outside double quotes; quoted fields lose their quotes and a backslash
+# followed by a character becomes that character; an unquoted empty field is
+# null. Files with any data line whose field count differs from the header's
+# are skipped; columns map by header name.
 ARCHIVE_CTE = r"""
 lines AS (
   SELECT file_name, line_no, line,
@@ -115,7 +116,7 @@ files AS (
   SELECT f.file_name, f.n_rows, f.min_fields, f.max_fields,
          COALESCE(len(h.toks), 0) AS n_columns,
          list_transform(h.toks, lambda x: CASE WHEN len(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
-                                           THEN replace(x[2:len(x) - 1], '\"', '"')
+                                           THEN regexp_replace(x[2:len(x) - 1], '\\(.)', '\1', 'g')
                                            WHEN x = '' THEN NULL ELSE x END) AS names
   FROM (SELECT file_name, COUNT(*) FILTER (WHERE is_data) AS n_rows,
                MIN(len(toks)) FILTER (WHERE is_data) AS min_fields,
@@ -129,7 +130,7 @@ good AS (
 raw AS (
   SELECT g.names,
          list_transform(l.toks, lambda x: CASE WHEN len(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
-                                           THEN replace(x[2:len(x) - 1], '\"', '"')
+                                           THEN regexp_replace(x[2:len(x) - 1], '\\(.)', '\1', 'g')
                                            WHEN x = '' THEN NULL ELSE x END) AS vals
   FROM lines l JOIN good g USING (file_name) WHERE l.is_data
 ),
