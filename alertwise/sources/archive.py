@@ -153,13 +153,14 @@ def empty_lines(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], ALERT_LINES_SCHEMA)
 
 
-def folder_lines(spark: SparkSession, path: Optional[str] = None) -> DataFrame:
+def folder_lines(spark: SparkSession, path: Optional[str] = None, include_empty: bool = True) -> DataFrame:
     """An archive folder on disk as a table of lines.
 
     ``path`` defaults to the ``ALERTS_CSV_PATH`` environment variable. File names
     are relative to the folder's parent (``alerts.csv/part-....csv``). A missing
     folder gives no lines. When the folder is a streaming file sink's output, only
-    the files recorded in its commit log are read.
+    the files recorded in its commit log are read. A zero-byte file appears as
+    one row with line 0 and no text, unless ``include_empty`` is off.
     """
     path = path or os.environ.get(ARCHIVE_PATH_ENV)
     if not path:
@@ -187,6 +188,8 @@ def folder_lines(spark: SparkSession, path: Optional[str] = None) -> DataFrame:
         (F.col("pos") + 1).cast("int").alias("line_no"),
         F.regexp_replace(F.col("line"), r"\r$", "").alias("line"),
     )
+    if not include_empty:
+        return lines
     # The text reader yields nothing for a zero-byte file. Such files are found by
     # comparing the file index (already held by the driver) with the files read.
     listed = spark.createDataFrame([(p,) for p in files.inputFiles()], "path string")
@@ -200,7 +203,8 @@ def folder_lines(spark: SparkSession, path: Optional[str] = None) -> DataFrame:
 
 def load_alert_archive(spark: SparkSession, path: Optional[str] = None, as_written: bool = False) -> DataFrame:
     """Tolerantly read an archive folder (default ``ALERTS_CSV_PATH``) into typed alerts."""
-    return parse_alert_lines(folder_lines(spark, path), as_written)
+    # Zero-byte files contribute no rows, so they need not be listed here.
+    return parse_alert_lines(folder_lines(spark, path, include_empty=False), as_written)
 
 
 def load_alert_archive_strict(spark: SparkSession, path: Optional[str] = None) -> DataFrame:

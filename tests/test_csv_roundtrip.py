@@ -28,3 +28,4 @@ def test_text_survives_write_and_read(spark, tmp_path_factory, values):
     back = load_alert_archive(spark, folder, as_written=True).collect()
     got = sorted(tuple(r) for r in back)
     assert got == sorted(rows)
+
