@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field after its leading comma: a quoted run (escapes allowed) or plain text.
-_FIELD = r',("(?:[^"\\]|\\.)*"|[^,]*)'
+_FIELD = r'(?s),("(?:[^"\\]|\\.)*"|[^,]*)'
 
 
 def tokens(line: Column) -> Column:

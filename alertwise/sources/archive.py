@@ -34,6 +34,10 @@ from alertwise.schema import ALERT_COLUMNS, ALERT_LINES_SCHEMA, ALERT_SCHEMA, AR
 ARCHIVE_PATH_ENV = "ALERTS_CSV_PATH"
 # Last path segment of a file that holds alerts.
 PART_FILE_PATTERN = r"(^|/)part-[^/]*\.csv$"
+# One CSV record: quoted runs (which may hold line breaks) or other characters,
+# up to a line break.
+_RECORD = r'(?s)((?:"(?:[^"\\]|\\.)*+"|[^\n])*+)\n'
+
 
 
 def part_file_lines(lines: DataFrame) -> DataFrame:
@@ -180,9 +184,12 @@ def folder_lines(spark: SparkSession, path: Optional[str] = None, include_empty:
     def relative(c):
         return F.regexp_extract(c, r".*/(" + re.escape(base) + r"/.*)$", 1)
 
-    text = F.col("value")
-    body = F.regexp_replace(text, r"\n$", "")
-    exploded = files.select(relative(F.col("file_path")).alias("file_name"), F.posexplode(F.split(body, "\n")).alias("pos", "line"))
+    # Records end at a line break outside double quotes, so a quoted value that
+    # holds a line break stays one record. Possessive quantifiers keep the match
+    # linear; an unmatched quote is then read as an ordinary character.
+    text = F.concat(F.regexp_replace(F.col("value"), r"\n$", ""), F.lit("\n"))
+    records = F.regexp_extract_all(text, F.lit(_RECORD), 1)
+    exploded = files.select(relative(F.col("file_path")).alias("file_name"), F.posexplode(records).alias("pos", "line"))
     lines = exploded.select(
         "file_name",
         (F.col("pos") + 1).cast("int").alias("line_no"),
