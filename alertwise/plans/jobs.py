@@ -253,7 +253,8 @@ def backfill_message_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return messages.message_file_source(spark, data_dir, name_glob="tx_messages.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    return messages.message_file_source(spark, data_dir, name_glob="tx_messages.parquet", spread_partitions=cores)
 
 
 def score_transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:

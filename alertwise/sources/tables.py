@@ -32,10 +32,13 @@ def spread(df: DataFrame) -> DataFrame:
     exchange of such a small input is cheap; a large input already has at least
     as many splits as cores and is returned unchanged, without a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the SparkContext leave the plan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_transactions(spark: SparkSession, path: str) -> DataFrame:
