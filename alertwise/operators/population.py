@@ -97,3 +97,18 @@ def suspicion_crosstab(transactions: DataFrame, threshold: int = ALERT_THRESHOLD
 def scored(transactions: DataFrame) -> DataFrame:
     """Transactions with every scoring column (see :func:`apply_rules`)."""
     return apply_rules(transactions)
+
+
+def alert_rate_by_hour(scored: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
+    """``hour, n_transactions, n_alerts, alert_rate`` per non-null hour field:
+    how strongly the night rule drives the alert load."""
+    return (
+        scored.filter(F.col("hour").isNotNull())
+        .groupBy("hour")
+        .agg(
+            F.count(F.lit(1)).alias("n_transactions"),
+            F.count_if(F.col("risk_score") >= F.lit(threshold)).alias("n_alerts"),
+        )
+        .withColumn("alert_rate", F.col("n_alerts") / F.col("n_transactions"))
+        .orderBy("hour")
+    )

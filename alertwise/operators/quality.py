@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from alertwise.functions.coerce import event_time
 from alertwise.functions.rules import DEFAULT_RULES, level_column, score_column, triggered_rules_column
 from alertwise.schema import ALERT_COLUMNS, TRANSACTION_COLUMNS
 from alertwise.sources.messages import parse_transactions, raw_fields
@@ -148,3 +149,34 @@ def alert_archive_consistency(alerts: DataFrame) -> DataFrame:
         | ~F.col("triggered_rules").eqNullSafe(F.col("expected_rules"))
     )
     return expected.filter(differs).select(*ALERT_COLUMNS, "expected_score", "expected_level", "expected_rules")
+
+
+def event_time_lag(messages: DataFrame) -> DataFrame:
+    """``lag_hours, n``: how many hours each message's event time lies before its
+    broker time (negative when the event claims to be later), per whole hour.
+
+    Event-time text is read as written (no zone) and compared with the broker
+    time's UTC wall clock; unreadable event times are left out. Late events are
+    scored like any other, so this shows how much a watermark would drop.
+    """
+    decoded = parse_transactions(
+        messages.select(F.col("timestamp").alias("_broker_time"), F.col("value").cast("string").alias("json")),
+        keep=("_broker_time",),
+    )
+    event = event_time(F.col("timestamp"))
+    # Both sides as seconds since the epoch without any time-zone rule: the
+    # broker time is an instant; the event's wall clock is counted as UTC.
+    event_seconds = (
+        F.unix_date(F.to_date(event)).cast("bigint") * 86400
+        + F.hour(event) * 3600
+        + F.minute(event) * 60
+        + F.second(event)
+    )
+    lag = F.floor((F.unix_seconds(F.col("_broker_time")) - event_seconds) / F.lit(3600)).cast("int")
+    return (
+        decoded.select(lag.alias("lag_hours"))
+        .filter(F.col("lag_hours").isNotNull())
+        .groupBy("lag_hours")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .orderBy("lag_hours")
+    )

@@ -169,6 +169,16 @@ def alerts_by_category(alerts: DataFrame) -> DataFrame:
     return count_by(alerts, "category")
 
 
+def alerts_by_user(alerts: DataFrame) -> DataFrame:
+    """``user_id, n, share``: alerts per user, largest first, with each user's share
+    of all alerts that name a user. Counting is a hash aggregate with map-side
+    partial counts, so a user owning a large part of the alerts costs one row per
+    map task."""
+    counts = alerts.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n")).scalar()
+    return counts.select("user_id", "n", (F.col("n") / total).alias("share")).orderBy(F.desc("n"), "user_id")
+
+
 def category_share(alerts: DataFrame) -> DataFrame:
     """``category, n, pct``: each category's count and percentage of all alerts
     with a category (the data behind the category pie charts)."""

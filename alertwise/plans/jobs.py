@@ -99,6 +99,10 @@ def alerts_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.alerts_by_category(archived_alerts(spark, data_dir))
 
 
+def alerts_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.alerts_by_user(archived_alerts(spark, data_dir))
+
+
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.category_share(archived_alerts(spark, data_dir))
 
@@ -194,6 +198,10 @@ def alert_rate_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return population.alert_rate_by_store(scoring.apply_rules(transactions(spark, data_dir)))
 
 
+def alert_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return population.alert_rate_by_hour(scoring.apply_rules(transactions(spark, data_dir)))
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return population.threshold_sweep(transactions(spark, data_dir))
 
@@ -237,6 +245,10 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.offset_gaps(raw_messages(spark, data_dir))
 
 
+def event_time_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.event_time_lag(raw_messages(spark, data_dir))
+
+
 def message_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = scoring.apply_rules(messages.decode_messages(raw_messages(spark, data_dir)))
     return population.score_distribution_all(scored)

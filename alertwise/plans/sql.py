@@ -54,6 +54,13 @@ SELECT store, COUNT(*) AS n_transactions, COUNT(*) FILTER (WHERE risk_score >= 3
 FROM scored WHERE store IS NOT NULL GROUP BY store
 """
 
+ALERT_RATE_BY_HOUR = f"""
+WITH {SCORED_TRANSACTIONS_CTE}
+SELECT hour, COUNT(*) AS n_transactions, COUNT(*) FILTER (WHERE risk_score >= 3) AS n_alerts,
+       (COUNT(*) FILTER (WHERE risk_score >= 3))::DOUBLE / COUNT(*) AS alert_rate
+FROM scored WHERE hour IS NOT NULL GROUP BY hour
+"""
+
 THRESHOLD_SWEEP = f"""
 WITH {SCORED_TRANSACTIONS_CTE}, t AS (SELECT range::INTEGER AS threshold FROM range(0, 8))
 SELECT t.threshold,
@@ -199,6 +206,10 @@ ARCHIVE_ALERTS_BY_LEVEL = _archive_count_by("risk_level")
 ARCHIVE_ALERTS_BY_CATEGORY = _archive_count_by("category")
 ARCHIVE_SCORE_DISTRIBUTION = _archive_count_by("risk_score")
 
+ARCHIVE_ALERTS_BY_USER = f"""WITH {ARCHIVE_CTE}, c AS (
+  SELECT user_id, COUNT(*) AS n FROM archive WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT user_id, n, n::DOUBLE / SUM(n) OVER () AS share FROM c"""
+
 ARCHIVE_ALERTS_BY_HOUR = f"""WITH {ARCHIVE_CTE}
 SELECT hour, COUNT(*) AS n, hour < 6 AS is_night FROM archive WHERE hour IS NOT NULL GROUP BY hour"""
 
@@ -276,6 +287,7 @@ REFERENCE_SQL = {
     "rule_hit_counts": RULE_HIT_COUNTS,
     "alert_rate_by_store": ALERT_RATE_BY_STORE,
     "threshold_sweep": THRESHOLD_SWEEP,
+    "alert_rate_by_hour": ALERT_RATE_BY_HOUR,
     "flag_suspicious": SUSPICIOUS_TRANSACTIONS,
     "suspicion_crosstab": SUSPICION_CROSSTAB,
     "hour_field_mismatch": HOUR_FIELD_MISMATCH,
@@ -294,6 +306,7 @@ REFERENCE_SQL = {
     "alerts_by_category": ARCHIVE_ALERTS_BY_CATEGORY,
     "score_distribution": ARCHIVE_SCORE_DISTRIBUTION,
     "alerts_by_hour": ARCHIVE_ALERTS_BY_HOUR,
+    "alerts_by_user": ARCHIVE_ALERTS_BY_USER,
     "category_share": ARCHIVE_CATEGORY_SHARE,
     "has_alerts": ARCHIVE_HAS_ALERTS,
     "amount_histogram": ARCHIVE_AMOUNT_HISTOGRAM,

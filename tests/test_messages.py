@@ -91,3 +91,26 @@ def test_publish_round_trip_keeps_values(spark, sf001):
     msgs = encode_json(txs).select("key", "value", F.lit("transactions").alias("topic"))
     back = decode_messages(msgs)
     assert back.exceptAll(txs).count() == 0 and txs.exceptAll(back).count() == 0
+
+
+def test_event_time_lag_brute_force(spark):
+    import datetime as dt
+
+    from alertwise.operators.quality import event_time_lag
+
+    broker = dt.datetime(2026, 3, 5, 12, 30, tzinfo=dt.timezone.utc)
+    # Event times made up for the test: on time, late by days, later than broker, unreadable.
+    events = ["2026-03-05T12:10:00", "2026-03-02T11:00:00", "2026-03-05T20:00:00", "n/a", "2026-02-30T10:00:00",
+              "2026-03-05 12:10:00"]
+    rows = [(None, json.dumps(dict(GOOD, timestamp=e)).encode(), "transactions", 0, i, broker, 0) for i, e in enumerate(events)]
+    msgs = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    got = {r.lag_hours: r.n for r in event_time_lag(msgs).collect()}
+    want = {}
+    for e in events:
+        try:
+            t = dt.datetime.strptime(e, "%Y-%m-%dT%H:%M:%S").replace(tzinfo=dt.timezone.utc)
+        except ValueError:
+            continue
+        h = int((broker - t).total_seconds() // 3600)
+        want[h] = want.get(h, 0) + 1
+    assert got == want
