@@ -296,7 +296,7 @@ def correlation_matrix(alerts: DataFrame, cols: Sequence[str] = ("amount", "hour
 def newest_order(df: DataFrame) -> list[Column]:
     """Newest first by processing time, then every other alert column ascending;
     nulls last throughout."""
-    order = [F.col("processed_at").desc_nulls_last()]
+    order = [F.col("processed_at").desc_nulls_last()] if "processed_at" in df.columns else []
     order += [F.col(c).asc_nulls_last() for c in ALERT_COLUMNS if c != "processed_at" and c in df.columns]
     return order
 

@@ -136,7 +136,11 @@ def amount_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.latest_alerts(archived_alerts(spark, data_dir))
+    """The newest alerts with the alert table's columns that the archive has: a
+    column no file names is left out rather than shown empty."""
+    lines = alert_lines(spark, data_dir)
+    present = archive.columns_present(lines)
+    return reports.latest_alerts(archive.parse_alert_lines(lines).select(*present))
 
 
 def preview_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

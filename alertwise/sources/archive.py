@@ -142,6 +142,18 @@ def strict_file_report(lines: DataFrame) -> DataFrame:
     )
 
 
+def columns_present(lines: DataFrame) -> list[str]:
+    """Alert columns named in the header of at least one readable part file.
+
+    The distinct header names form a small set (one entry per column name in
+    use), fetched with one aggregate job.
+    """
+    readable = file_layouts(lines).filter(F.col("readable") & F.col("header").isNotNull())
+    names = readable.select(F.explode(header_names(F.col("header"))).alias("name")).distinct()
+    found = {r.name for r in names.collect()}
+    return [c for c in ALERT_COLUMNS if c in found]
+
+
 def read_summary(lines: DataFrame) -> DataFrame:
     """``n_files, n_rows``: part files the tolerant read takes rows from, and the rows."""
     taken = file_layouts(lines).filter(F.col("readable") & (F.col("n_rows") > 0))

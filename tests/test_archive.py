@@ -96,3 +96,26 @@ def test_quoting_rules(spark):
     assert rows["TX1"].store == "a, b" and rows["TX1"].category == 'say "hi"' and rows["TX1"].risk_level is None
     assert rows["TX2"].store == "" and rows["TX2"].category == " x "
     assert len(rows) == 2
+
+
+def test_latest_alerts_leave_out_absent_columns(spark):
+    from alertwise.operators.reports import latest_alerts
+    from alertwise.sources.archive import columns_present
+
+    # Archive lines made up for the test: no file names triggered_rules or hour.
+    lines = spark.createDataFrame(
+        [
+            ("alerts.csv/part-1.csv", 1, "tx_id,user_id,amount,processed_at"),
+            ("alerts.csv/part-1.csv", 2, "TX1,u1,5.0,2026-03-02T12:00:00.000Z"),
+            ("alerts.csv/part-2.csv", 1, "store,tx_id"),
+            ("alerts.csv/part-2.csv", 2, "Kraków,TX2"),
+            ("alerts.csv/part-3.csv", 1, "tx_id,hour"),
+            ("alerts.csv/part-3.csv", 2, "TX3,4,extra"),
+        ],
+        ALERT_LINES_SCHEMA,
+    )
+    present = columns_present(lines)
+    assert present == ["tx_id", "user_id", "amount", "store", "processed_at"]
+    out = latest_alerts(parse_alert_lines(lines).select(*present))
+    assert out.columns == ["rank", "tx_id", "user_id", "amount", "store"]
+    assert [r.tx_id for r in out.collect()] == ["TX1", "TX2"]
