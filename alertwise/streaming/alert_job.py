@@ -125,7 +125,7 @@ def write_alert_files(alerts: DataFrame, path: str) -> None:
 
 
 def main(argv: Optional[Sequence[str]] = None) -> None:
-    """Run the alert job against Kafka: ``spark-submit -m alertwise.streaming.alert_job``.
+    """Run the alert job against Kafka (``spark-submit ... alertwise/streaming/alert_job.py``).
 
     The broker list comes from ``KAFKA_BOOTSTRAP_SERVERS`` (default broker:9092)
     and the alert folder from ``--output`` or ``ALERTS_CSV_PATH``.
