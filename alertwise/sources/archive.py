@@ -14,7 +14,13 @@ was already landed can be passed directly. Parsing then runs on every executor:
 
 Only files whose name is ``part-*.csv`` count, at any depth. Zero-byte and
 header-only files contribute nothing. Blank lines are skipped, as Spark's CSV
-reader skips them.
+reader skips them, and so are null lines of a landed table. When a folder is
+read, a quoted value may hold line breaks: files are cut into records at line
+breaks outside quotes.
+
+The archive is scanned twice, once for the per-file aggregate and once for the
+data lines; no data line is shuffled unless the per-file table is too large to
+broadcast.
 """
 
 from __future__ import annotations
@@ -39,7 +45,6 @@ PART_FILE_PATTERN = r"(^|/)part-[^/]*\.csv$"
 _RECORD = r'(?s)((?:"(?:[^"\\]|\\.)*+"|[^\n])*+)\n'
 
 
-
 def part_file_lines(lines: DataFrame) -> DataFrame:
     """Lines of part files only, with ``is_data`` (a non-blank line after the header)
     and ``n_fields`` (its field count)."""
