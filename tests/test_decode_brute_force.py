@@ -67,3 +67,26 @@ def test_decode_matches_plain_python(spark, data_root, folder):
     want = Counter(_norm(expected(v)) for v in values)
     got = Counter(_norm(tuple(r)) for r in jobs.decode_messages(spark, data_dir).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_field_type_errors_match_plain_python(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    values = [r.value for r in jobs.raw_messages(spark, data_dir).select("value").collect()]
+    want = Counter({k: 0 for k in ORDER})
+    for v in values:
+        if v is None:
+            continue
+        try:
+            obj = json.loads(bytes(v).decode("utf-8", errors="replace"), parse_float=Number, parse_int=Number,
+                             parse_constant=Number)
+        except ValueError:
+            continue
+        if not isinstance(obj, dict):
+            continue
+        decoded = dict(zip(ORDER, expected(v)))
+        for k in ORDER:
+            if obj.get(k) is not None and decoded[k] is None:
+                want[k] += 1
+    got = Counter({r.field: r.n_mistyped for r in jobs.field_type_errors(spark, data_dir).collect()})
+    assert got == want
