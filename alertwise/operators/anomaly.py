@@ -15,13 +15,13 @@ On Spark:
 * trees are grown in parallel with ``applyInPandas`` (one group per tree) and
   come back as a node table of at most ``trees * (2 * sample_size - 1)`` rows;
 * that node table, bounded by the parameters and not by the data, is broadcast
-  and every partition scores its rows with vectorised NumPy in ``mapInPandas``.
+  and a vectorised pandas UDF scores the feature columns batch by batch.
 """
 
 from __future__ import annotations
 
 import math
-from typing import Iterator, Sequence
+from typing import Sequence
 
 import numpy as np
 import pandas as pd
@@ -156,37 +156,32 @@ def score_isolation_forest(
         )
     shared = spark.sparkContext.broadcast(trees)
     norm = average_path(sample_size)
-    k = len(features)
-    names = [f"_f{i}" for i in range(k)]
-    keep = df.columns
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # Only the feature columns travel to Python (Arrow batches); every other
+    # column stays in the JVM and the score comes back as one new column.
+    @F.pandas_udf("double")
+    def forest_score(features: pd.DataFrame) -> pd.Series:
         forest_arrays = shared.value
-        for b in batches:
-            x = b[names].to_numpy(dtype=float)
-            total = np.zeros(len(b))
-            rows = np.arange(len(b))
-            for feat, thr, left, right, path in forest_arrays:
-                at = np.zeros(len(b), dtype=int)
-                while True:
-                    inner = feat[at] >= 0
-                    if not inner.any():
-                        break
-                    f = np.where(inner, feat[at], 0)
-                    v = x[rows, f]
-                    go_left = ~(v >= thr[at])
-                    nxt = np.where(go_left, left[at], right[at])
-                    at = np.where(inner, nxt, at)
-                total += path[at]
-            mean = total / max(len(forest_arrays), 1)
-            out = b.drop(columns=names)
-            out["anomaly_score"] = np.power(2.0, -mean / norm) if norm > 0 else 0.5
-            yield out
-
-    with_features = df.select("*", *_features(df, features))
-    out_schema = T.StructType(df.schema.fields + [T.StructField("anomaly_score", T.DoubleType())])
-    scored = with_features.mapInPandas(score, out_schema)
-    return scored.select(*keep, "anomaly_score", (F.col("anomaly_score") >= F.lit(threshold)).alias("is_anomaly"))
+        x = features.to_numpy(dtype=float)
+        rows = np.arange(len(x))
+        total = np.zeros(len(x))
+        for feat, thr, left, right, path in forest_arrays:
+            at = np.zeros(len(x), dtype=int)
+            while True:
+                inner = feat[at] >= 0
+                if not inner.any():
+                    break
+                v = x[rows, np.where(inner, feat[at], 0)]
+                go_left = ~(v >= thr[at])
+                at = np.where(inner, np.where(go_left, left[at], right[at]), at)
+            total += path[at]
+        mean = total / max(len(forest_arrays), 1)
+        return pd.Series(np.power(2.0, -mean / norm) if norm > 0 else np.full(len(x), 0.5))
+
+    score = forest_score(F.struct(*_features(df, features)))
+    return df.withColumn("anomaly_score", score).withColumn(
+        "is_anomaly", F.col("anomaly_score") >= F.lit(threshold)
+    )
 
 
 def isolation_forest_anomalies(

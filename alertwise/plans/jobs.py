@@ -335,4 +335,5 @@ def isolation_forest_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Isolation-forest anomaly score of every stored transaction (amount and hour)."""
     from alertwise.operators.anomaly import isolation_forest_anomalies as score
 
-    return score(transactions(spark, data_dir))
+    # Scoring runs in Python workers, so a single-split table is spread first.
+    return score(tables.spread(transactions(spark, data_dir)))
