@@ -28,6 +28,7 @@ from __future__ import annotations
 import os
 import re
 from typing import Optional
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -45,18 +46,18 @@ PART_FILE_PATTERN = r"(^|/)part-[^/]*\.csv$"
 _RECORD = r'(?s)((?:"(?:[^"\\]|\\.)*+"|[^\n])*+)\n'
 
 
-def part_file_lines(lines: DataFrame) -> DataFrame:
-    """Lines of part files only, with ``is_data`` (a non-blank line after the header)
-    and ``n_fields`` (its field count)."""
+def part_file_lines(lines: DataFrame, any_name: bool = False) -> DataFrame:
+    """Lines of part files only (of every file with ``any_name``), with ``is_data``
+    (a non-blank line after the header) and ``n_fields`` (its field count)."""
     is_data = (F.col("line_no") > 1) & F.col("line").isNotNull() & (F.col("line") != "")
+    kept = lines if any_name else lines.filter(F.col("file_name").rlike(PART_FILE_PATTERN))
     return (
-        lines.filter(F.col("file_name").rlike(PART_FILE_PATTERN))
-        .withColumn("is_data", is_data)
+        kept.withColumn("is_data", is_data)
         .withColumn("n_fields", F.when(is_data, F.size(tokens(F.col("line")))))
     )
 
 
-def file_layouts(lines: DataFrame) -> DataFrame:
+def file_layouts(lines: DataFrame, any_name: bool = False) -> DataFrame:
     """One row per part file: its header line, header field count (0 without a
     header), number of data lines, and whether every data line fits the header.
 
@@ -64,7 +65,7 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     most of the lines does not load one task: field counts reduce to a min and a
     max, and the header (the file's only line 1) to a list of at most one line.
     """
-    parts = part_file_lines(lines)
+    parts = part_file_lines(lines, any_name)
     per_file = parts.groupBy("file_name").agg(
         F.count_if(F.col("is_data")).alias("n_rows"),
         F.min("n_fields").alias("min_fields"),
@@ -114,14 +115,15 @@ def _typed(raw: DataFrame, as_written: bool = False) -> DataFrame:
     return cast.select(F.inline(F.array(row)))
 
 
-def parse_alert_lines(lines: DataFrame, as_written: bool = False) -> DataFrame:
+def parse_alert_lines(lines: DataFrame, as_written: bool = False, any_name: bool = False) -> DataFrame:
     """Tolerant read: the typed alerts of every readable part file, repeats kept.
 
-    With ``as_written`` the rows keep the alert job's layout (see :func:`_typed`).
+    With ``as_written`` the rows keep the alert job's layout (see :func:`_typed`);
+    with ``any_name`` files count whatever their name.
     """
-    layouts = file_layouts(lines).filter(F.col("readable") & (F.col("n_rows") > 0))
+    layouts = file_layouts(lines, any_name).filter(F.col("readable") & (F.col("n_rows") > 0))
     headers = layouts.select("file_name", header_names(F.col("header")).alias("names"))
-    data = part_file_lines(lines).filter("is_data").select("file_name", field_values(F.col("line")).alias("vals"))
+    data = part_file_lines(lines, any_name).filter("is_data").select("file_name", field_values(F.col("line")).alias("vals"))
     joined = data.join(headers, "file_name")
 
     def by_name(c: str):
@@ -130,12 +132,12 @@ def parse_alert_lines(lines: DataFrame, as_written: bool = False) -> DataFrame:
     return _typed(joined.select(*[by_name(c) for c in ALERT_COLUMNS]), as_written)
 
 
-def strict_file_report(lines: DataFrame) -> DataFrame:
+def strict_file_report(lines: DataFrame, any_name: bool = False) -> DataFrame:
     """Strict read: per part file its name, data line count and header field count.
 
     Evaluating the result fails, naming a file, if any part file is unreadable.
     """
-    layouts = file_layouts(lines)
+    layouts = file_layouts(lines, any_name)
     checked = F.when(
         ~F.col("readable"),
         F.raise_error(F.concat(F.lit("unreadable alert file: "), F.col("file_name"))),
@@ -198,8 +200,12 @@ def folder_lines(spark: SparkSession, path: Optional[str] = None, include_empty:
         raise
     base = os.path.basename(os.path.normpath(path))
 
-    def relative(c):
-        return F.regexp_extract(c, r".*/(" + re.escape(base) + r"/.*)$", 1)
+    def relative(uri):
+        # File paths come percent-encoded; '+' is protected so it stays a '+'.
+        c = F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))
+        inside = F.regexp_extract(c, r".*/(" + re.escape(base) + r"/.*)$", 1)
+        # A path naming one file: the file's own name.
+        return F.when(inside != "", inside).otherwise(F.regexp_extract(c, r"([^/]+)$", 1))
 
     # Records end at a line break outside double quotes, so a quoted value that
     # holds a line break stays one record. Possessive quantifiers keep the match
@@ -225,15 +231,39 @@ def folder_lines(spark: SparkSession, path: Optional[str] = None, include_empty:
     return lines.unionByName(empty)
 
 
+def names_one_file(spark: SparkSession, path: Optional[str]) -> bool:
+    """Whether ``path`` names a single file rather than a folder (from Spark's own
+    file listing, so any file system works)."""
+    path = path or os.environ.get(ARCHIVE_PATH_ENV)
+    if not path:
+        return False
+    try:
+        files = spark.read.text(path).inputFiles()
+    except AnalysisException:
+        return False
+    target = path.rstrip("/")
+    if "://" not in target and not target.startswith("/"):
+        target = os.path.abspath(target)
+    if len(files) != 1:
+        return False
+    listed = unquote(files[0]).rstrip("/")
+    return listed.endswith(target.split(":", 1)[-1].lstrip("/"))
+
+
 def load_alert_archive(spark: SparkSession, path: Optional[str] = None, as_written: bool = False) -> DataFrame:
-    """Tolerantly read an archive folder (default ``ALERTS_CSV_PATH``) into typed alerts."""
+    """Tolerantly read an archive folder (default ``ALERTS_CSV_PATH``) into typed alerts.
+
+    A path naming one file reads that file whatever its name; in a folder only
+    ``part-*.csv`` files count.
+    """
     # Zero-byte files contribute no rows, so they need not be listed here.
-    return parse_alert_lines(folder_lines(spark, path, include_empty=False), as_written)
+    lines = folder_lines(spark, path, include_empty=False)
+    return parse_alert_lines(lines, as_written, any_name=names_one_file(spark, path))
 
 
 def load_alert_archive_strict(spark: SparkSession, path: Optional[str] = None) -> DataFrame:
     """Strictly read an archive folder: the per-file report, failing on an unreadable file."""
-    return strict_file_report(folder_lines(spark, path))
+    return strict_file_report(folder_lines(spark, path), any_name=names_one_file(spark, path))
 
 
 def read_alerts(spark: SparkSession, path: Optional[str] = None, strict: bool = False) -> DataFrame:

@@ -119,3 +119,15 @@ def test_latest_alerts_leave_out_absent_columns(spark):
     out = latest_alerts(parse_alert_lines(lines).select(*present))
     assert out.columns == ["rank", "tx_id", "user_id", "amount", "store"]
     assert [r.tx_id for r in out.collect()] == ["TX1", "TX2"]
+
+
+def test_one_named_file(spark, archive_dir, scratch):
+    one = os.path.join(scratch, "exported alerts+1.txt")
+    _write(scratch, "exported alerts+1.txt", f"{HEADER}\n{ROW}\n")
+    rows = load_alert_archive(spark, one).collect()
+    assert [r.tx_id for r in rows] == ["TX1"]
+    report = load_alert_archive_strict(spark, one).collect()
+    assert [(r.file_name, r.n_rows, r.n_columns) for r in report] == [("exported alerts+1.txt", 1, 12)]
+    # A named part file inside a folder is also read on its own.
+    part = os.path.join(archive_dir, "part-00000-a-c000.csv")
+    assert load_alert_archive(spark, part).count() == 2
