@@ -59,3 +59,18 @@ def test_live_counts_equal_batch(spark, sf001, scratch):
     b = live.live_kpis(alert_stream(msgs)).first()
     assert (k.n, k.n_critical, k.n_high, k.max_amount) == (b.n, b.n_critical, b.n_high, b.max_amount)
     assert abs(k.mean_amount - b.mean_amount) < 1e-6
+
+
+def test_orphan_part_files_are_ignored(spark, sf001, scratch):
+    inbox, out, ckpt = (os.path.join(scratch, p) for p in ("inbox", "alerts.csv", "ckpt"))
+    msgs = read_messages(spark, os.path.join(sf001, "tx_messages.parquet"))
+    msgs.limit(3000).write.parquet(os.path.join(inbox, "a"))
+    run_alert_job(spark, message_file_source(spark, inbox + "/*"), out, ckpt, console=False,
+                  trigger={"availableNow": True})
+    before = load_alert_archive(spark, out, as_written=True).count()
+    # A part file no batch committed, made up for the test (as a crashed writer leaves it).
+    header = "tx_id,user_id,amount,category,store,payment_method,hour,timestamp,risk_score,risk_level,triggered_rules,processed_at"
+    with open(os.path.join(out, "part-99999-orphan-c000.csv"), "w", encoding="utf-8") as f:
+        f.write(header + "\nTX0,u0,5000.0,sport,Kraków,karta,2,2026-03-02T02:00:00,4,HIGH,\"HIGH_AMOUNT, NIGHT_TX\",2026-03-02T12:00:00.000Z\n")
+    assert before > 0
+    assert load_alert_archive(spark, out, as_written=True).count() == before
