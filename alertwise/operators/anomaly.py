@@ -1,9 +1,9 @@
 """Isolation-forest anomaly scores for transactions.
 
-Training follows the published method (Liu, Ting and Zhou, 2008): each tree is grown on its own random
-subsample of ``sample_size`` rows, splitting on a random feature at a random
-value until a row is isolated or the height limit log2(sample_size) is
-reached. Scoring gives each row 2^(-E[h(x)] / c(sample_size)), where h is the
+Training follows the published method (Liu, Ting and Zhou, 2008): each tree
+is grown on its own random subsample of ``sample_size`` rows, splitting on a
+random feature at a random value until a row is isolated or the height limit
+log2(sample_size) is reached. Scoring gives each row 2^(-E[h(x)] / c(sample_size)), where h is the
 path length in a tree; values near 1 are anomalies, values well below 0.5 are
 normal.
 
