@@ -44,6 +44,68 @@ def live_kpis(alerts: DataFrame) -> DataFrame:
     )
 
 
+# Breakdowns kept by the combined live query: report name -> alert column.
+LIVE_BREAKDOWNS = {
+    "store": "store",
+    "risk_level": "risk_level",
+    "category": "category",
+    "hour": "hour",
+    "risk_score": "risk_score",
+}
+_ALL = "all"
+
+
+def live_dashboard(alerts: DataFrame) -> DataFrame:
+    """Every live report in one streaming aggregation.
+
+    Each alert is counted once per breakdown (and once under ``all`` for the
+    headline figures) by grouping on (report, key): one query, one read of the
+    source and one state store serve all reports, instead of one query per
+    report. Use :func:`live_view` to cut a single report out of the result.
+    """
+    entries = [
+        F.struct(F.lit(name).alias("report"), F.col(column).cast("string").alias("key"))
+        for name, column in LIVE_BREAKDOWNS.items()
+    ] + [F.struct(F.lit(_ALL).alias("report"), F.lit("").alias("key"))]
+    exploded = alerts.select(
+        _clean_amount().alias("amount"), "risk_level", F.explode(F.array(*entries)).alias("e")
+    ).select("e.report", "e.key", "amount", "risk_level")
+    return (
+        exploded.filter(F.col("key").isNotNull())
+        .groupBy("report", "key")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("amount").alias("amount_sum"),
+            F.count("amount").alias("amount_n"),
+            F.max("amount").alias("max_amount"),
+            F.count_if(F.col("risk_level") == F.lit("CRITICAL")).alias("n_critical"),
+            F.count_if(F.col("risk_level") == F.lit("HIGH")).alias("n_high"),
+        )
+    )
+
+
+def live_view(dashboard: DataFrame, report: str) -> DataFrame:
+    """One report out of :func:`live_dashboard`'s result (a batch DataFrame):
+    ``kpis`` for the headline figures, else a breakdown name."""
+    if report == "kpis":
+        row = dashboard.filter(F.col("report") == F.lit(_ALL))
+        return row.select(
+            "n",
+            (F.col("amount_sum") / F.col("amount_n")).alias("mean_amount"),
+            "max_amount",
+            "n_critical",
+            "n_high",
+        )
+    column = LIVE_BREAKDOWNS[report]
+    types = {"hour": "int", "risk_score": "int"}
+    out = dashboard.filter(F.col("report") == F.lit(report)).select(
+        F.col("key").cast(types.get(column, "string")).alias(column), "n"
+    )
+    if column == "hour":
+        out = out.withColumn("is_night", F.col("hour") < F.lit(NIGHT_END_HOUR))
+    return out
+
+
 def start_live_report(
     report: DataFrame,
     path: str,

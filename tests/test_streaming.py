@@ -74,3 +74,22 @@ def test_orphan_part_files_are_ignored(spark, sf001, scratch):
         f.write(header + "\nTX0,u0,5000.0,sport,Kraków,karta,2,2026-03-02T02:00:00,4,HIGH,\"HIGH_AMOUNT, NIGHT_TX\",2026-03-02T12:00:00.000Z\n")
     assert before > 0
     assert load_alert_archive(spark, out, as_written=True).count() == before
+
+
+def test_one_live_query_serves_every_report(spark, sf001, scratch):
+    inbox = os.path.join(scratch, "inbox")
+    msgs = _land(spark, sf001, inbox, 3)
+    stream = alert_stream(message_file_source(spark, inbox + "/*", max_files_per_trigger=1))
+    out = os.path.join(scratch, "live-all")
+    q = live.start_live_report(live.live_dashboard(stream), out, out + "-ckpt", trigger={"availableNow": True})
+    q.awaitTermination()
+    result = spark.read.parquet(out)
+    batch = alert_stream(msgs)
+    for report in live.LIVE_BREAKDOWNS:
+        got = live.live_view(result, report)
+        want = live.live_counts(batch, live.LIVE_BREAKDOWNS[report])
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, report
+    k = live.live_view(result, "kpis").first()
+    b = live.live_kpis(batch).first()
+    assert (k.n, k.max_amount, k.n_critical, k.n_high) == (b.n, b.max_amount, b.n_critical, b.n_high)
+    assert abs(k.mean_amount - b.mean_amount) < 1e-6
