@@ -102,11 +102,11 @@ def offset_gaps(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     between a partition's smallest and largest present offset.
 
     Offsets are cut into blocks of ``block`` values and shuffled once by
-    (partition, block); that partitioning serves the de-duplication, the window
-    that finds gaps inside a block (at most ``block`` rows per group) and the
-    per-block first and last offsets. Gaps that cross block edges come from a
-    window over one row per block. A busy topic partition is thus spread over
-    many tasks.
+    (partition, block); that partitioning serves the de-duplication and one
+    window (at most ``block`` rows per group) that finds the gaps inside a block
+    and the block's first and last offsets. Gaps that cross block edges come
+    from a window over one row per block. A busy topic partition is thus spread
+    over many tasks.
     """
     offs = (
         messages.select("partition", "offset")
@@ -115,12 +115,17 @@ def offset_gaps(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
         .dropDuplicates(["partition", "blk", "offset"])
     )
     in_block = Window.partitionBy("partition", "blk").orderBy("offset")
-    inner = (
+    whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = (
         offs.withColumn("nxt", F.lead("offset").over(in_block))
-        .filter(F.col("nxt") - F.col("offset") > 1)
-        .select("partition", (F.col("offset") + 1).alias("gap_start"), (F.col("nxt") - 1).alias("gap_end"))
+        .withColumn("first", F.first("offset").over(whole_block))
+        .withColumn("last", F.last("offset").over(whole_block))
     )
-    edges = offs.groupBy("partition", "blk").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
+    inner = marked.filter(F.col("nxt") - F.col("offset") > 1).select(
+        "partition", (F.col("offset") + 1).alias("gap_start"), (F.col("nxt") - 1).alias("gap_end")
+    )
+    # One row per block, from the same windowed rows (so the same shuffle serves both).
+    edges = marked.filter(F.col("offset") == F.col("first")).select("partition", "blk", "first", "last")
     by_block = Window.partitionBy("partition").orderBy("blk")
     across = (
         edges.withColumn("next_first", F.lead("first").over(by_block))

@@ -21,7 +21,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """The schema's columns by name, cast only where the stored type differs."""
+    stored = {f.name: f.dataType for f in df.schema.fields}
+    return df.select(
+        *[F.col(f.name) if stored.get(f.name) == f.dataType else F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    )
 
 
 def spread(df: DataFrame) -> DataFrame:
