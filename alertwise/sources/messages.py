@@ -118,14 +118,15 @@ def message_file_source(
     columns in ``folder`` whose names match ``name_glob``. New files are picked up
     as they land; a stand-in for the topic that replays landed records.
 
-    ``spread_partitions`` deals each micro-batch's records round-robin over that
-    many tasks before parsing, for landed files too coarse to split well.
+    ``spread_partitions`` hash-partitions each micro-batch's records by
+    (partition, offset) over that many tasks before parsing, for landed files
+    too coarse to split well.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA).format("parquet").option("pathGlobFilter", name_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.load(folder)
-    return stream.repartition(spread_partitions) if spread_partitions else stream
+    return stream.repartition(spread_partitions, "partition", "offset") if spread_partitions else stream
 
 
 def publish_messages(df: DataFrame, servers: Optional[str] = None, topic: str = DEFAULT_TOPIC) -> None:

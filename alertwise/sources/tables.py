@@ -7,6 +7,7 @@ Parquet scan reads only those columns and later filters reach the scan.
 from __future__ import annotations
 
 import os
+from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +29,15 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Spread a scan over every core when it yields fewer splits than that.
 
     A small table written as one Parquet row group is read by a single task, and
-    the JSON or CSV parsing that follows would then run on one core. A round-robin
-    exchange of such a small input is cheap; a large input already has at least
-    as many splits as cores and is returned unchanged, without a shuffle.
+    the JSON or CSV parsing that follows would then run on one core. Such a small
+    input is hash-partitioned on ``keys`` (every column when none are given):
+    deterministic on a retry without the sort a round-robin exchange needs. A
+    large input already has at least as many splits as cores and is returned
+    unchanged, without a shuffle.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
@@ -42,7 +45,9 @@ def spread(df: DataFrame) -> DataFrame:
     except Exception:
         # Sessions without direct access to the SparkContext leave the plan as it is.
         return df
-    return df.repartition(cores) if splits < cores else df
+    if splits >= cores:
+        return df
+    return df.repartition(cores, *[F.col(k) for k in (keys or df.columns)])
 
 
 def read_transactions(spark: SparkSession, path: str) -> DataFrame:
@@ -52,9 +57,9 @@ def read_transactions(spark: SparkSession, path: str) -> DataFrame:
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """Landed topic records with the stream source's seven columns."""
-    return spread(_conform(spark.read.parquet(path), MESSAGE_SCHEMA))
+    return spread(_conform(spark.read.parquet(path), MESSAGE_SCHEMA), ("partition", "offset"))
 
 
 def read_alert_lines(spark: SparkSession, path: str) -> DataFrame:
     """Archived alert files as lines: file_name, line_no, line."""
-    return spread(_conform(spark.read.parquet(path), ALERT_LINES_SCHEMA))
+    return spread(_conform(spark.read.parquet(path), ALERT_LINES_SCHEMA), ("file_name", "line_no"))
