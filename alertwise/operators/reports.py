@@ -169,6 +169,10 @@ def alerts_by_category(alerts: DataFrame) -> DataFrame:
     return count_by(alerts, "category")
 
 
+def alerts_by_payment_method(alerts: DataFrame) -> DataFrame:
+    return count_by(alerts, "payment_method")
+
+
 def alerts_by_user(alerts: DataFrame) -> DataFrame:
     """``user_id, n, share``: alerts per user, largest first, with each user's share
     of all alerts that name a user. Counting is a hash aggregate with map-side

@@ -99,6 +99,10 @@ def alerts_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.alerts_by_category(archived_alerts(spark, data_dir))
 
 
+def alerts_by_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.alerts_by_payment_method(archived_alerts(spark, data_dir))
+
+
 def alerts_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.alerts_by_user(archived_alerts(spark, data_dir))
 

@@ -205,6 +205,7 @@ ARCHIVE_ALERTS_BY_STORE = _archive_count_by("store")
 ARCHIVE_ALERTS_BY_LEVEL = _archive_count_by("risk_level")
 ARCHIVE_ALERTS_BY_CATEGORY = _archive_count_by("category")
 ARCHIVE_SCORE_DISTRIBUTION = _archive_count_by("risk_score")
+ARCHIVE_ALERTS_BY_PAYMENT_METHOD = _archive_count_by("payment_method")
 
 ARCHIVE_ALERTS_BY_USER = f"""WITH {ARCHIVE_CTE}, c AS (
   SELECT user_id, COUNT(*) AS n FROM archive WHERE user_id IS NOT NULL GROUP BY user_id)
@@ -307,6 +308,7 @@ REFERENCE_SQL = {
     "score_distribution": ARCHIVE_SCORE_DISTRIBUTION,
     "alerts_by_hour": ARCHIVE_ALERTS_BY_HOUR,
     "alerts_by_user": ARCHIVE_ALERTS_BY_USER,
+    "alerts_by_payment_method": ARCHIVE_ALERTS_BY_PAYMENT_METHOD,
     "category_share": ARCHIVE_CATEGORY_SHARE,
     "has_alerts": ARCHIVE_HAS_ALERTS,
     "amount_histogram": ARCHIVE_AMOUNT_HISTOGRAM,
