@@ -183,6 +183,29 @@ def alerts_by_user(alerts: DataFrame) -> DataFrame:
     return counts.select("user_id", "n", (F.col("n") / total).alias("share")).orderBy(F.desc("n"), "user_id")
 
 
+def repeat_offender_users(alerts: DataFrame, min_days: int = 2) -> DataFrame:
+    """``user_id, n_alerts, n_days, first_day, last_day``: users with alerts on at
+    least ``min_days`` distinct event dates, most days first.
+
+    Alerts are counted per (user, day) first and then per user, both with
+    map-side partial counts, so a user owning a large share of the alerts
+    never lands whole in one task. Alerts without a readable event time count
+    in ``n_alerts`` but not as a day.
+    """
+    per_day = (
+        alerts.filter(F.col("user_id").isNotNull())
+        .groupBy("user_id", F.to_date(F.col("timestamp")).alias("day"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_user = per_day.groupBy("user_id").agg(
+        F.sum("n").alias("n_alerts"),
+        F.count("day").alias("n_days"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+    )
+    return per_user.filter(F.col("n_days") >= F.lit(min_days)).orderBy(F.desc("n_days"), F.desc("n_alerts"), "user_id")
+
+
 def category_share(alerts: DataFrame) -> DataFrame:
     """``category, n, pct``: each category's count and percentage of all alerts
     with a category (the data behind the category pie charts)."""
