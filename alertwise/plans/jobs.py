@@ -276,9 +276,17 @@ def backfill_message_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- streaming -------------------------------------------------------------------------
 
 
+def _cores(spark: SparkSession):
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return None
+
+
 def _message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    cores = spark.sparkContext.defaultParallelism
-    return messages.message_file_source(spark, data_dir, name_glob="tx_messages.parquet", spread_partitions=cores)
+    return messages.message_file_source(
+        spark, data_dir, name_glob="tx_messages.parquet", spread_partitions=_cores(spark)
+    )
 
 
 def score_transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
