@@ -79,6 +79,12 @@ def dashboard_kpis(alerts: DataFrame) -> DataFrame:
     )
 
 
+def alerts_exist(alerts: DataFrame) -> bool:
+    """Whether at least one alert exists: the check that gates every report
+    (stops at the first row found)."""
+    return not alerts.isEmpty()
+
+
 def has_alerts(alerts: DataFrame) -> DataFrame:
     """``has_alerts``: whether at least one alert exists (stops at the first row found)."""
     return alerts.limit(1).agg((F.count(F.lit(1)) > 0).alias("has_alerts"))
@@ -379,7 +385,7 @@ def dashboard(alerts: DataFrame) -> dict[str, DataFrame]:
     alert at all, no report is produced and the result is empty.
     """
     shared = _persisted(alerts)
-    if not has_alerts(shared).first()[0]:
+    if not alerts_exist(shared):
         return {}
     return {
         "kpis": dashboard_kpis(shared),
@@ -395,7 +401,7 @@ def notebook(alerts: DataFrame) -> dict[str, DataFrame]:
     """Every analysis-notebook report from one read of the archive (empty when
     there are no alerts)."""
     shared = _persisted(alerts)
-    if not has_alerts(shared).first()[0]:
+    if not alerts_exist(shared):
         return {}
     return {
         "summary": notebook_summary(shared),

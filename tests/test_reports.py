@@ -119,6 +119,8 @@ def test_money_labels(spark):
 def test_has_alerts(spark):
     assert reports.has_alerts(_alerts(spark, [{}])).first().has_alerts is True
     assert reports.has_alerts(_alerts(spark, [])).first().has_alerts is False
+    assert reports.alerts_exist(_alerts(spark, [{}])) is True
+    assert reports.alerts_exist(_alerts(spark, [])) is False
 
 
 def test_report_bundles(spark):
