@@ -168,7 +168,7 @@ archive AS (
     CASE WHEN TRY_CAST(score_text AS DOUBLE) = floor(TRY_CAST(score_text AS DOUBLE))
           AND abs(TRY_CAST(score_text AS DOUBLE)) < 2147483647 THEN CAST(TRY_CAST(score_text AS DOUBLE) AS INTEGER) END AS risk_score,
     risk_level, triggered_rules,
-    TRY_CAST(TRY_CAST(processed_text AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP) AS processed_at
+    TRY_CAST(processed_text AS TIMESTAMPTZ) AS processed_at
   FROM cols
 )
 """
