@@ -12,6 +12,11 @@ was already landed can be passed directly. Parsing then runs on every executor:
   order, or missing some, still line up;
 * the text fields are converted leniently: bad numbers and times become null.
 
+A folder on disk arrives one row per file, so its header and data records
+are together: :func:`parse_alert_files` checks and splits each file inside its
+own row, with no aggregation, join or shuffle. The line-table path above is
+for archives landed one row per line.
+
 Only files whose name is ``part-*.csv`` count, at any depth. Zero-byte and
 header-only files contribute nothing. Blank lines are skipped, as Spark's CSV
 reader skips them, and so are null lines of a landed table. When a folder is
@@ -35,7 +40,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertwise.functions.coerce import event_time, instant, whole_number
-from alertwise.functions.csvline import field_values, header_names, tokens
+from alertwise.functions.csvline import field_value, field_values, header_names, tokens
 from alertwise.schema import ALERT_COLUMNS, ALERT_LINES_SCHEMA, ALERT_SCHEMA, ARCHIVED_ALERT_SCHEMA
 
 ARCHIVE_PATH_ENV = "ALERTS_CSV_PATH"
@@ -176,18 +181,12 @@ def empty_lines(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], ALERT_LINES_SCHEMA)
 
 
-def folder_lines(spark: SparkSession, path: Optional[str] = None, include_empty: bool = True) -> DataFrame:
-    """An archive folder on disk as a table of lines.
-
-    ``path`` defaults to the ``ALERTS_CSV_PATH`` environment variable. File names
-    are relative to the folder's parent (``alerts.csv/part-....csv``). A missing
-    folder gives no lines. When the folder is a streaming file sink's output, only
-    the files recorded in its commit log are read. A zero-byte file appears as
-    one row with line 0 and no text, unless ``include_empty`` is off.
-    """
+def _folder_files(spark: SparkSession, path: Optional[str]):
+    """(files, base): each file of an archive folder as one row (file_path, value),
+    and the folder's own name; None when there is no such path."""
     path = path or os.environ.get(ARCHIVE_PATH_ENV)
     if not path:
-        return empty_lines(spark)
+        return None
     try:
         files = (
             spark.read.option("recursiveFileLookup", "true")
@@ -196,39 +195,99 @@ def folder_lines(spark: SparkSession, path: Optional[str] = None, include_empty:
         )
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-            return empty_lines(spark)
+            return None
         raise
-    base = os.path.basename(os.path.normpath(path))
-
-    def relative(uri):
-        # File paths come percent-encoded; '+' is protected so it stays a '+'.
-        c = F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))
-        inside = F.regexp_extract(c, r".*/(" + re.escape(base) + r"/.*)$", 1)
-        # A path naming one file: the file's own name.
-        return F.when(inside != "", inside).otherwise(F.regexp_extract(c, r"([^/]+)$", 1))
-
-    # Records end at a line break outside double quotes, so a quoted value that
-    # holds a line break stays one record. Possessive quantifiers keep the match
-    # linear; an unmatched quote is then read as an ordinary character.
-    text = F.concat(F.regexp_replace(F.col("value"), r"\n$", ""), F.lit("\n"))
-    records = F.regexp_extract_all(text, F.lit(_RECORD), 1)
-    exploded = files.select(relative(F.col("file_path")).alias("file_name"), F.posexplode(records).alias("pos", "line"))
-    lines = exploded.select(
-        "file_name",
-        (F.col("pos") + 1).cast("int").alias("line_no"),
-        F.regexp_replace(F.col("line"), r"\r$", "").alias("line"),
+    return files, os.path.basename(os.path.normpath(path))
+
+
+def _relative(uri, base: str):
+    """A file's name relative to the archive folder's parent (its own name when the
+    path named the file itself). File paths come percent-encoded; '+' is
+    protected so it stays a '+'."""
+    c = F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))
+    inside = F.regexp_extract(c, r".*/(" + re.escape(base) + r"/.*)$", 1)
+    return F.when(inside != "", inside).otherwise(F.regexp_extract(c, r"([^/]+)$", 1))
+
+
+def _records(text):
+    """A file's text cut into records at line breaks outside double quotes, with a
+    trailing carriage return removed from each. Possessive quantifiers keep the
+    match linear; an unmatched quote is then read as an ordinary character."""
+    body = F.concat(F.regexp_replace(text, r"\n$", ""), F.lit("\n"))
+    return F.transform(F.regexp_extract_all(body, F.lit(_RECORD), 1), lambda r: F.regexp_replace(r, r"\r$", ""))
+
+
+def _zero_byte_files(spark: SparkSession, files: DataFrame, base: str, seen: DataFrame) -> DataFrame:
+    """Files of the listing that produced no text (zero-byte files), as file names.
+
+    The text reader yields nothing for them; they are found by comparing the file
+    index (already held by Spark's driver) with the files read."""
+    listed = spark.createDataFrame([(p,) for p in files.inputFiles()], "path string")
+    return listed.select(_relative(F.col("path"), base).alias("file_name")).join(seen, "file_name", "left_anti")
+
+
+def folder_lines(spark: SparkSession, path: Optional[str] = None, include_empty: bool = True) -> DataFrame:
+    """An archive folder on disk as a table of lines (records).
+
+    ``path`` defaults to the ``ALERTS_CSV_PATH`` environment variable. File names
+    are relative to the folder's parent (``alerts.csv/part-....csv``). A missing
+    folder gives no lines. When the folder is a streaming file sink's output, only
+    the files recorded in its commit log are read. A quoted value may hold line
+    breaks, so a "line" here is a CSV record. A zero-byte file appears as one row
+    with line 0 and no text, unless ``include_empty`` is off.
+    """
+    found = _folder_files(spark, path)
+    if found is None:
+        return empty_lines(spark)
+    files, base = found
+    exploded = files.select(
+        _relative(F.col("file_path"), base).alias("file_name"), F.posexplode(_records(F.col("value"))).alias("pos", "line")
     )
+    lines = exploded.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
     if not include_empty:
         return lines
-    # The text reader yields nothing for a zero-byte file. Such files are found by
-    # comparing the file index (already held by the driver) with the files read.
-    listed = spark.createDataFrame([(p,) for p in files.inputFiles()], "path string")
-    empty = (
-        listed.select(relative(F.col("path")).alias("file_name"))
-        .join(lines.select("file_name").distinct(), "file_name", "left_anti")
-        .select("file_name", F.lit(0).alias("line_no"), F.lit(None).cast("string").alias("line"))
+    empty = _zero_byte_files(spark, files, base, lines.select("file_name").distinct())
+    return lines.unionByName(
+        empty.select("file_name", F.lit(0).alias("line_no"), F.lit(None).cast("string").alias("line"))
     )
-    return lines.unionByName(empty)
+
+
+def folder_files(spark: SparkSession, path: Optional[str] = None) -> DataFrame:
+    """An archive folder as one row per non-empty file: ``file_name, records``."""
+    found = _folder_files(spark, path)
+    if found is None:
+        return spark.createDataFrame([], "file_name string, records array<string>")
+    files, base = found
+    return files.select(_relative(F.col("file_path"), base).alias("file_name"), _records(F.col("value")).alias("records"))
+
+
+def _file_checks(files: DataFrame, any_name: bool) -> DataFrame:
+    """Per file: header, tokenised non-blank data records, field counts, readability.
+
+    Everything is computed inside the file's own row: no aggregation, no join."""
+    kept = files if any_name else files.filter(F.col("file_name").rlike(PART_FILE_PATTERN))
+    header = F.element_at(F.col("records"), 1)
+    data = F.filter(F.slice(F.col("records"), 2, F.greatest(F.size("records"), F.lit(1))), lambda r: r != "")
+    return (
+        kept.select("file_name", header.alias("header"), F.transform(data, lambda r: tokens(r)).alias("toks"))
+        .withColumn("n_columns", F.when(F.col("header").isNotNull(), F.size(tokens(F.col("header")))).otherwise(F.lit(0)).cast("int"))
+        .withColumn("n_rows", F.size("toks").cast("bigint"))
+        .withColumn("readable", F.forall("toks", lambda t: F.size(t) == F.col("n_columns")))
+    )
+
+
+def parse_alert_files(files: DataFrame, as_written: bool = False, any_name: bool = False) -> DataFrame:
+    """Tolerant read of an archive given as one row per file (``file_name, records``):
+    the same result as :func:`parse_alert_lines`, computed file by file in one pass."""
+    checked = _file_checks(files, any_name).filter(F.col("readable") & (F.col("n_rows") > 0))
+    rows = checked.select(
+        header_names(F.col("header")).alias("names"), F.explode("toks").alias("t")
+    ).select("names", F.transform("t", field_value).alias("vals"))
+
+    def by_name(c: str):
+        return F.get(F.col("vals"), (F.array_position(F.col("names"), F.lit(c)) - 1).cast("int")).alias(c)
+
+    return _typed(rows.select(*[by_name(c) for c in ALERT_COLUMNS]), as_written)
 
 
 def names_one_file(spark: SparkSession, path: Optional[str]) -> bool:
@@ -256,14 +315,29 @@ def load_alert_archive(spark: SparkSession, path: Optional[str] = None, as_writt
     A path naming one file reads that file whatever its name; in a folder only
     ``part-*.csv`` files count.
     """
-    # Zero-byte files contribute no rows, so they need not be listed here.
-    lines = folder_lines(spark, path, include_empty=False)
-    return parse_alert_lines(lines, as_written, any_name=names_one_file(spark, path))
+    # Each file is one row, so the file-by-file parse needs no shuffle; zero-byte
+    # files contribute no rows and need not be listed.
+    return parse_alert_files(folder_files(spark, path), as_written, any_name=names_one_file(spark, path))
 
 
 def load_alert_archive_strict(spark: SparkSession, path: Optional[str] = None) -> DataFrame:
     """Strictly read an archive folder: the per-file report, failing on an unreadable file."""
-    return strict_file_report(folder_lines(spark, path), any_name=names_one_file(spark, path))
+    any_name = names_one_file(spark, path)
+    found = _folder_files(spark, path)
+    if found is None:
+        return spark.createDataFrame([], "file_name string, n_rows bigint, n_columns int")
+    files, base = found
+    checks = _file_checks(folder_files(spark, path), any_name)
+    zero = _zero_byte_files(spark, files, base, checks.select("file_name"))
+    if not any_name:
+        zero = zero.filter(F.col("file_name").rlike(PART_FILE_PATTERN))
+    failing = F.raise_error(F.concat(F.lit("unreadable alert file: "), F.col("file_name")))
+    report = checks.select(
+        "file_name",
+        F.coalesce(F.when(~F.col("readable"), failing).cast("bigint"), F.col("n_rows")).alias("n_rows"),
+        "n_columns",
+    )
+    return report.unionByName(zero.select("file_name", F.lit(0).cast("bigint").alias("n_rows"), F.lit(0).alias("n_columns")))
 
 
 def read_alerts(spark: SparkSession, path: Optional[str] = None, strict: bool = False) -> DataFrame:

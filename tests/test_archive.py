@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from alertwise.sources.archive import (
     folder_lines,
@@ -131,3 +130,24 @@ def test_one_named_file(spark, archive_dir, scratch):
     # A named part file inside a folder is also read on its own.
     part = os.path.join(archive_dir, "part-00000-a-c000.csv")
     assert load_alert_archive(spark, part).count() == 2
+
+
+def test_folder_read_equals_line_table_read(spark, sf001, scratch):
+    lines = spark.read.parquet(os.path.join(sf001, "alert_lines.parquet"))
+    files = {}
+    for r in lines.collect():
+        files.setdefault(r.file_name, {})[r.line_no] = r.line
+    root = os.path.join(scratch, "copy")
+    for name, by_no in files.items():
+        text = "".join(by_no[k] + "\n" for k in sorted(by_no) if k > 0 and by_no[k] is not None)
+        _write(root, name, text)
+    folder = os.path.join(root, "alerts.csv")
+    from_folder = load_alert_archive(spark, folder)
+    from_table = parse_alert_lines(lines)
+    assert from_folder.count() == from_table.count() > 0
+    assert from_folder.exceptAll(from_table).count() == 0 and from_table.exceptAll(from_folder).count() == 0
+
+
+def test_folder_read_has_no_shuffle(spark, archive_dir):
+    plan = load_alert_archive(spark, archive_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
