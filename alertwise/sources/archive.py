@@ -209,6 +209,13 @@ def _relative(uri, base: str):
     return F.when(inside != "", inside).otherwise(F.regexp_extract(c, r"([^/]+)$", 1))
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """The same rows, computed once: a generator is a barrier the optimizer does
+    not inline through, so an expensive per-file column is not copied into
+    every expression (or per-record lambda) that reads it."""
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def _records(text):
     """A file's text cut into records at line breaks outside double quotes, with a
     trailing carriage return removed from each. Possessive quantifiers keep the
@@ -258,7 +265,9 @@ def folder_files(spark: SparkSession, path: Optional[str] = None) -> DataFrame:
     if found is None:
         return spark.createDataFrame([], "file_name string, records array<string>")
     files, base = found
-    return files.select(_relative(F.col("file_path"), base).alias("file_name"), _records(F.col("value")).alias("records"))
+    return _materialize(
+        files.select(_relative(F.col("file_path"), base).alias("file_name"), _records(F.col("value")).alias("records"))
+    )
 
 
 def _file_checks(files: DataFrame, any_name: bool) -> DataFrame:
@@ -268,11 +277,16 @@ def _file_checks(files: DataFrame, any_name: bool) -> DataFrame:
     kept = files if any_name else files.filter(F.col("file_name").rlike(PART_FILE_PATTERN))
     header = F.element_at(F.col("records"), 1)
     data = F.filter(F.slice(F.col("records"), 2, F.greatest(F.size("records"), F.lit(1))), lambda r: r != "")
-    return (
-        kept.select("file_name", header.alias("header"), F.transform(data, lambda r: tokens(r)).alias("toks"))
-        .withColumn("n_columns", F.when(F.col("header").isNotNull(), F.size(tokens(F.col("header")))).otherwise(F.lit(0)).cast("int"))
-        .withColumn("n_rows", F.size("toks").cast("bigint"))
-        .withColumn("readable", F.forall("toks", lambda t: F.size(t) == F.col("n_columns")))
+    split = _materialize(
+        kept.select(
+            "file_name",
+            header.alias("header"),
+            F.transform(data, lambda r: tokens(r)).alias("toks"),
+            F.when(header.isNotNull(), F.size(tokens(header))).otherwise(F.lit(0)).cast("int").alias("n_columns"),
+        )
+    )
+    return split.withColumn("n_rows", F.size("toks").cast("bigint")).withColumn(
+        "readable", F.forall("toks", lambda t: F.size(t) == F.col("n_columns"))
     )
 
 

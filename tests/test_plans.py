@@ -36,3 +36,18 @@ def test_population_views_are_single_aggregations(spark, sf001):
         plan = _plan(job(spark, sf001))
         assert plan.count("HashAggregate") == 2, job.__name__
         assert "Python" not in plan
+
+
+def test_folder_parse_splits_each_file_once(spark, tmp_path):
+    from alertwise.sources.archive import folder_files, parse_alert_files
+
+    folder = tmp_path / "alerts.csv"
+    folder.mkdir()
+    # A small archive file made up for the test.
+    (folder / "part-0.csv").write_text('tx_id,store\nTX1,"a,b"\nTX2,c\n', encoding="utf-8")
+    df = parse_alert_files(folder_files(spark, str(folder)))
+    optimized = df._jdf.queryExecution().optimizedPlan().toString()
+    # One split into records, one tokenisation of the data records and one of the
+    # header (for its field count, and for its names): nothing re-split per record.
+    assert optimized.count("regexp_extract_all") <= 4
+    assert sorted(r.tx_id for r in df.collect()) == ["TX1", "TX2"]
