@@ -264,7 +264,11 @@ def folder_files(spark: SparkSession, path: Optional[str] = None) -> DataFrame:
     found = _folder_files(spark, path)
     if found is None:
         return spark.createDataFrame([], "file_name string, records array<string>")
-    files, base = found
+    return _file_rows(*found)
+
+
+def _file_rows(files: DataFrame, base: str) -> DataFrame:
+    """``file_name, records`` for each file read, computed once per file."""
     return _materialize(
         files.select(_relative(F.col("file_path"), base).alias("file_name"), _records(F.col("value")).alias("records"))
     )
@@ -304,23 +308,23 @@ def parse_alert_files(files: DataFrame, as_written: bool = False, any_name: bool
     return _typed(rows.select(*[by_name(c) for c in ALERT_COLUMNS]), as_written)
 
 
-def names_one_file(spark: SparkSession, path: Optional[str]) -> bool:
-    """Whether ``path`` names a single file rather than a folder (from Spark's own
-    file listing, so any file system works)."""
-    path = path or os.environ.get(ARCHIVE_PATH_ENV)
-    if not path:
-        return False
-    try:
-        files = spark.read.text(path).inputFiles()
-    except AnalysisException:
+def _one_file(files: DataFrame, path: str) -> bool:
+    """Whether the listing behind ``files`` is the single file that ``path`` names."""
+    listed = files.inputFiles()
+    if len(listed) != 1:
         return False
     target = path.rstrip("/")
     if "://" not in target and not target.startswith("/"):
         target = os.path.abspath(target)
-    if len(files) != 1:
-        return False
-    listed = unquote(files[0]).rstrip("/")
-    return listed.endswith(target.split(":", 1)[-1].lstrip("/"))
+    return unquote(listed[0]).rstrip("/").endswith(target.split(":", 1)[-1].lstrip("/"))
+
+
+def names_one_file(spark: SparkSession, path: Optional[str]) -> bool:
+    """Whether ``path`` names a single file rather than a folder (from Spark's own
+    file listing, so any file system works)."""
+    path = path or os.environ.get(ARCHIVE_PATH_ENV)
+    found = _folder_files(spark, path)
+    return found is not None and _one_file(found[0], path)
 
 
 def load_alert_archive(spark: SparkSession, path: Optional[str] = None, as_written: bool = False) -> DataFrame:
@@ -331,17 +335,23 @@ def load_alert_archive(spark: SparkSession, path: Optional[str] = None, as_writt
     """
     # Each file is one row, so the file-by-file parse needs no shuffle; zero-byte
     # files contribute no rows and need not be listed.
-    return parse_alert_files(folder_files(spark, path), as_written, any_name=names_one_file(spark, path))
+    path = path or os.environ.get(ARCHIVE_PATH_ENV)
+    found = _folder_files(spark, path)
+    if found is None:
+        return spark.createDataFrame([], ALERT_SCHEMA if as_written else ARCHIVED_ALERT_SCHEMA)
+    files, base = found
+    return parse_alert_files(_file_rows(files, base), as_written, any_name=_one_file(files, path))
 
 
 def load_alert_archive_strict(spark: SparkSession, path: Optional[str] = None) -> DataFrame:
     """Strictly read an archive folder: the per-file report, failing on an unreadable file."""
-    any_name = names_one_file(spark, path)
+    path = path or os.environ.get(ARCHIVE_PATH_ENV)
     found = _folder_files(spark, path)
     if found is None:
         return spark.createDataFrame([], "file_name string, n_rows bigint, n_columns int")
     files, base = found
-    checks = _file_checks(folder_files(spark, path), any_name)
+    any_name = _one_file(files, path)
+    checks = _file_checks(_file_rows(files, base), any_name)
     zero = _zero_byte_files(spark, files, base, checks.select("file_name"))
     if not any_name:
         zero = zero.filter(F.col("file_name").rlike(PART_FILE_PATTERN))
