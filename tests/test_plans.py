@@ -1,7 +1,5 @@
 """Plan shapes that the jobs rely on to scale."""
 
-import re
-
 from alertwise.plans import jobs
 
 

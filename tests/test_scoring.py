@@ -1,6 +1,5 @@
 import math
 
-import pytest
 from pyspark.sql import functions as F
 
 from alertwise.operators.scoring import apply_rules, filter_alerts, flag_suspicious, score_alerts

@@ -1,7 +1,5 @@
 import os
 
-from pyspark.sql import functions as F
-
 from alertwise.operators import reports
 from alertwise.sources.archive import load_alert_archive
 from alertwise.sources.messages import message_file_source
