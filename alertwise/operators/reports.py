@@ -189,6 +189,19 @@ def alerts_by_user(alerts: DataFrame) -> DataFrame:
     return counts.select("user_id", "n", (F.col("n") / total).alias("share")).orderBy(F.desc("n"), "user_id")
 
 
+def alerts_by_day(alerts: DataFrame) -> DataFrame:
+    """``day, risk_level, n``: alerts per event date and level, oldest first; the
+    daily trend behind the amount timeline. Alerts without a readable event time
+    or level are left out."""
+    return (
+        alerts.select(F.to_date(F.col("timestamp")).alias("day"), "risk_level")
+        .filter(F.col("day").isNotNull() & F.col("risk_level").isNotNull())
+        .groupBy("day", "risk_level")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .orderBy("day", "risk_level")
+    )
+
+
 def repeat_offender_users(alerts: DataFrame, min_days: int = 2) -> DataFrame:
     """``user_id, n_alerts, n_days, first_day, last_day``: users with alerts on at
     least ``min_days`` distinct event dates, most days first.

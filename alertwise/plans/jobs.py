@@ -107,6 +107,10 @@ def alerts_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.alerts_by_user(archived_alerts(spark, data_dir))
 
 
+def alerts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.alerts_by_day(archived_alerts(spark, data_dir))
+
+
 def repeat_offender_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.repeat_offender_users(archived_alerts(spark, data_dir))
 

@@ -211,6 +211,10 @@ ARCHIVE_ALERTS_BY_USER = f"""WITH {ARCHIVE_CTE}, c AS (
   SELECT user_id, COUNT(*) AS n FROM archive WHERE user_id IS NOT NULL GROUP BY user_id)
 SELECT user_id, n, n::DOUBLE / SUM(n) OVER () AS share FROM c"""
 
+ARCHIVE_ALERTS_BY_DAY = f"""WITH {ARCHIVE_CTE}
+SELECT CAST(timestamp AS DATE) AS day, risk_level, COUNT(*) AS n
+FROM archive WHERE timestamp IS NOT NULL AND risk_level IS NOT NULL GROUP BY 1, 2"""
+
 ARCHIVE_REPEAT_OFFENDER_USERS = f"""WITH {ARCHIVE_CTE}
 SELECT user_id, COUNT(*) AS n_alerts, COUNT(DISTINCT CAST(timestamp AS DATE)) AS n_days,
        MIN(CAST(timestamp AS DATE)) AS first_day, MAX(CAST(timestamp AS DATE)) AS last_day
@@ -316,6 +320,7 @@ REFERENCE_SQL = {
     "alerts_by_user": ARCHIVE_ALERTS_BY_USER,
     "alerts_by_payment_method": ARCHIVE_ALERTS_BY_PAYMENT_METHOD,
     "repeat_offender_users": ARCHIVE_REPEAT_OFFENDER_USERS,
+    "alerts_by_day": ARCHIVE_ALERTS_BY_DAY,
     "category_share": ARCHIVE_CATEGORY_SHARE,
     "has_alerts": ARCHIVE_HAS_ALERTS,
     "amount_histogram": ARCHIVE_AMOUNT_HISTOGRAM,
