@@ -77,3 +77,14 @@ def test_scoring_has_no_shuffle_and_no_python(spark):
     plan = score_alerts(_frame(spark, CASES))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "Python" not in plan
+
+
+def test_step_by_step_helpers_match_apply_rules(spark):
+    from alertwise.operators.scoring import risk_level, risk_score, stamp_processed_at, triggered_rules
+
+    df = _frame(spark, CASES)
+    stepwise = stamp_processed_at(triggered_rules(risk_level(risk_score(df))), F.lit(None).cast("timestamp"))
+    whole = apply_rules(df, clock=F.lit(None).cast("timestamp")).drop(
+        "rule_high_amount", "rule_electronics", "rule_night", "rule_electronics_high"
+    )
+    assert stepwise.exceptAll(whole).count() == 0 and whole.exceptAll(stepwise).count() == 0
