@@ -4,8 +4,9 @@ Two classifiers look at different views of a document: one at its words and
 characters, the other at its metadata and layout (source, language, length, lines).
 In each round both label those documents of an unlabelled pool that they are surest
 about, and these become training rows for the other one. Both are then calibrated on
-labelled documents that neither was trained on, and the mean of their log odds scores
-every document.
+labelled documents that neither was trained on. As the views say different things about
+a document, their evidence adds up: the sum of both log odds, less the odds that any
+document has, scores every document.
 
 Missing metadata is a value of its own; null and empty texts count as empty and are
 scored like any other. Without labels of both kinds every score is one half.
@@ -67,6 +68,8 @@ def views(batch: pa.RecordBatch) -> np.ndarray:
 class TwoViews:
     text: logistic.Logistic
     page: logistic.Logistic
+    #: Log odds of good quality before a document is looked at.
+    prior: float = 0.0
 
     def log_odds(self, x: np.ndarray) -> np.ndarray:
         """Calibrated log odds of good quality: by text, by metadata."""
@@ -99,7 +102,8 @@ def co_train(x: np.ndarray, y: np.ndarray, pool: np.ndarray, rounds: int = ROUND
     for model, half in zip(models, halves):
         if held.any():
             model.scale, model.shift = logistic.calibrate(model.logits(x[held][:, half]).astype(np.float64), np.eye(2)[y[held]])
-    return TwoViews(*models)
+    good = float(y.mean())
+    return TwoViews(*models, prior=float(np.log(good / (1 - good))))
 
 
 def fit(documents: DataFrame, labels: DataFrame) -> TwoViews:
@@ -121,7 +125,7 @@ def score(documents: DataFrame, model: TwoViews, min_score: float = 0.5) -> Data
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for s in tx.slices(batches):
             z = model.log_odds(views(s))
-            text, page, both = (1 / (1 + np.exp(-np.clip(v, -50, 50))) for v in (z[:, 0], z[:, 1], z.mean(1)))
+            text, page, both = (1 / (1 + np.exp(-np.clip(v, -50, 50))) for v in (z[:, 0], z[:, 1], z.sum(1) - model.prior))
             yield tx.batch_of(schema, [s.column("doc_id"), text, page, both, both >= min_score])
 
     return documents.select(*COLUMNS).withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(rows, schema)

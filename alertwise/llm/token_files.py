@@ -37,17 +37,17 @@ _MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 
 def pack(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """Ids as a list ranked by frequency, control bytes and data bytes."""
-    distinct, which, times = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.lexsort((distinct, -times))
-    rank = np.empty(len(distinct), np.uint32)
-    rank[order] = np.arange(len(distinct), dtype=np.uint32)
-    places = rank[which]
+    times = np.bincount(ids)  # as long as the vocabulary at most
+    ranked = np.argsort(-times, kind="stable")[: np.count_nonzero(times)]
+    rank = np.zeros(len(times), np.uint32)
+    rank[ranked] = np.arange(len(ranked), dtype=np.uint32)
+    places = rank[ids]
     length = 1 + (places > 0xFF).astype(np.uint8) + (places > 0xFFFF) + (places > 0xFFFFFF)
     codes = np.zeros(-(-len(places) // 4) * 4, np.uint8)
     codes[: len(places)] = length - 1
     control = (codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(1).astype(np.uint8)
     data = places.astype("<u4").view(np.uint8).reshape(-1, 4)[np.arange(4) < length[:, None]]
-    return distinct[order].astype("<u4").tobytes(), control.tobytes(), data.tobytes()
+    return ranked.astype("<u4").tobytes(), control.tobytes(), data.tobytes()
 
 
 def unpack(ranked: bytes, control: bytes, data: bytes, n: int) -> np.ndarray:
