@@ -12,13 +12,25 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# ISO date and time with an optional fraction and zone.
+INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?$"
+
+# Decimal numbers, and the names a double's special values are written by. A plain
+# cast would also take Java's type suffixes, as in "4d".
+NUMBER_PATTERN = r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|[+-]?Infinity)\s*$"
+
 # Event-time layout written by the producer: ISO date and time, no zone, no fraction.
 EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
 
 
+def number(c: Column) -> Column:
+    """Text to double; null when not written as a number."""
+    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
+
+
 def to_double(c: Column) -> Column:
     """Text to double; null when not a number. NaN counts as not a number."""
-    d = c.try_cast("double")
+    d = number(c)
     return F.when(~F.isnan(d), d)
 
 
@@ -33,7 +45,7 @@ def whole_number(d: Column) -> Column:
 def to_int(c: Column) -> Column:
     """Text to int via double, so '4' and '4.0' both give 4; null for non-numbers,
     fractions and values outside the int range."""
-    return whole_number(c.try_cast("double"))
+    return whole_number(number(c))
 
 
 def event_time(c: Column) -> Column:
@@ -47,8 +59,12 @@ def event_time(c: Column) -> Column:
 
 
 def instant(c: Column) -> Column:
-    """ISO-8601 instant text (as the CSV sink writes processed_at) to a timestamp; else null."""
-    return c.try_cast("timestamp")
+    """ISO-8601 date and time (as the CSV sink writes processed_at) to a timestamp; else null.
+
+    Text without a zone is in UTC, whatever the session's zone.
+    """
+    zone = F.regexp_extract(c, INSTANT_PATTERN, 2)
+    return F.when(c.rlike(INSTANT_PATTERN), F.concat(c, F.when(zone == "", "Z").otherwise("")).try_cast("timestamp"))
 
 
 def money_whole(c: Column) -> Column:

@@ -15,7 +15,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field after its leading comma: a quoted run (escapes allowed) or plain text.
-_FIELD = r'(?s),("(?:[^"\\]|\\.)*"|[^,]*)'
+# The quantifiers are possessive: without them the matcher recurses for every
+# character, and a long quoted field overflows its stack.
+_FIELD = r'(?s),("(?:[^"\\]++|\\.)*+"|[^,]*)'
 
 
 def tokens(line: Column) -> Column:

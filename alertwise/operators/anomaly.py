@@ -155,7 +155,9 @@ def score_isolation_forest(
             )
         )
     shared = spark.sparkContext.broadcast(trees)
-    norm = average_path(sample_size)
+    # A small table gives trees fewer rows than asked for; their leaves tell how many.
+    held = nodes.loc[nodes["feature"] < 0].groupby("tree")["size"].sum().mean() if len(nodes) else sample_size
+    norm = average_path(held) or 1.0
 
     # Only the feature columns travel to Python (Arrow batches); every other
     # column stays in the JVM and the score comes back as one new column.

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertwise.functions.rules import ALERT_THRESHOLD, DEFAULT_RULES, Rule, score_column
-from alertwise.operators.scoring import apply_rules, flag_suspicious
+from alertwise.operators.quality import written_time
+from alertwise.operators.scoring import flag_suspicious
 
 # Thresholds compared by the sweep: every score the rules can reach, and one above.
 SWEEP_THRESHOLDS = tuple(range(0, 8))
@@ -94,9 +95,28 @@ def suspicion_crosstab(transactions: DataFrame, threshold: int = ALERT_THRESHOLD
     return marked.groupBy("suspicious", "is_alert").agg(F.count(F.lit(1)).alias("n")).orderBy("suspicious", "is_alert")
 
 
-def scored(transactions: DataFrame) -> DataFrame:
-    """Transactions with every scoring column (see :func:`apply_rules`)."""
-    return apply_rules(transactions)
+def alert_geography_drift(scored: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
+    """Per store, rows, alerts and alert share in each half of the period, and the change of the share.
+
+    The period runs from the first to the last date written in any row; a date nearer to
+    the last one is in the second half. Rows without a store or a readable date don't count.
+    """
+    dated = scored.select("store", F.to_date(written_time(F.col("timestamp"))).alias("day"), (F.col("risk_score") >= threshold).alias("alert"))
+    period = dated.agg(F.min("day").alias("from"), F.max("day").alias("to"))  # one row
+    second = F.datediff("to", "day") < F.datediff("day", "from")
+    halves = dated.filter(F.col("store").isNotNull() & F.col("day").isNotNull()).crossJoin(F.broadcast(period)).withColumn("second", second)
+    counts = halves.groupBy("store").agg(
+        F.count_if(~F.col("second")).alias("n_first"),
+        F.count_if(~F.col("second") & F.col("alert")).alias("alerts_first"),
+        F.count_if(F.col("second")).alias("n_second"),
+        F.count_if(F.col("second") & F.col("alert")).alias("alerts_second"),
+    )
+    share = lambda half: F.try_divide(f"alerts_{half}", f"n_{half}")
+    return counts.select(
+        "store", "n_first", "alerts_first", share("first").alias("share_first"),
+        "n_second", "alerts_second", share("second").alias("share_second"),
+        (share("second") - share("first")).alias("share_change"),
+    )
 
 
 def alert_rate_by_hour(scored: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:

@@ -9,13 +9,13 @@ differently.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertwise.functions.coerce import event_time
-from alertwise.functions.rules import DEFAULT_RULES, level_column, score_column, triggered_rules_column
+from alertwise.functions.rules import ALERT_THRESHOLD, DEFAULT_RULES, ELECTRONICS, level_column, score_column, triggered_rules_column
 from alertwise.schema import ALERT_COLUMNS, TRANSACTION_COLUMNS
-from alertwise.sources.messages import parse_transactions, raw_fields
+from alertwise.sources.messages import parse_transactions, raw_fields, value_text
 
 # Offsets per block when looking for gaps; bounds the rows one window group sorts.
 OFFSET_BLOCK = 1 << 20
@@ -60,20 +60,38 @@ def field_type_errors(messages: DataFrame) -> DataFrame:
 _EVENT_TEXT = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:?\d{2})?$"
 
 
+def written_time(text: Column) -> Column:
+    """The date and time written in an event-time text, its zone and fraction ignored; null when unreadable."""
+    wall = F.concat_ws("T", F.regexp_extract(text, _EVENT_TEXT, 1), F.regexp_extract(text, _EVENT_TEXT, 2))
+    # A zone-free cast checks that the date and time exist (no 30 February, no 25:00).
+    return F.when(text.rlike(_EVENT_TEXT), wall.try_cast("timestamp_ntz"))
+
+
 def hour_field_mismatch(transactions: DataFrame) -> DataFrame:
     """Transactions whose ``hour`` field differs from the hour written in their
     event-time text, with that hour as ``ts_hour``. Unreadable times and null
     hours are skipped; the zone is ignored."""
-    ts = F.col("timestamp")
-    date_part = F.regexp_extract(ts, _EVENT_TEXT, 1)
-    time_part = F.regexp_extract(ts, _EVENT_TEXT, 2)
-    # A zone-free cast checks that the date and time exist (no 30 February, no 25:00).
-    valid = ts.rlike(_EVENT_TEXT) & F.concat(date_part, F.lit("T"), time_part).try_cast("timestamp_ntz").isNotNull()
-    ts_hour = F.when(valid, F.substring(time_part, 1, 2).cast("int"))
-    out = transactions.withColumn("ts_hour", ts_hour)
+    out = transactions.withColumn("ts_hour", F.hour(written_time(F.col("timestamp"))))
     return out.filter(F.col("hour").isNotNull() & F.col("ts_hour").isNotNull() & (F.col("hour") != F.col("ts_hour")))
 
 
+def missed_alerts_by_spelling(messages: DataFrame) -> DataFrame:
+    """Messages that would be alerts had their category been spelt ``elektronika``.
+
+    The category is compared without case and surrounding blanks; ``risk_score`` is the
+    message's own score and ``corrected_score`` the one with the right spelling.
+    """
+    text = messages.select(F.col("partition").alias("_p"), F.col("offset").alias("_o"), value_text(messages).alias("json"))
+    parsed = parse_transactions(text, keep=("_p", "_o"))
+    spelt = F.lower(F.regexp_replace("category", r"(?U)^\s+|\s+$", "")) == ELECTRONICS
+    corrected = parsed.withColumns({"_written": F.col("category"), "risk_score": score_column()}).withColumn(
+        "category", F.when(spelt, ELECTRONICS).otherwise(F.col("category"))
+    )
+    scored = corrected.withColumn("corrected_score", score_column()).withColumn("category", F.col("_written"))
+    missed = scored.filter((F.col("risk_score") < ALERT_THRESHOLD) & (F.col("corrected_score") >= ALERT_THRESHOLD))
+    return missed.select(F.col("_p").alias("partition"), F.col("_o").alias("offset"), *TRANSACTION_COLUMNS, "risk_score", "corrected_score")
+
+
 def duplicate_payloads(messages: DataFrame) -> DataFrame:
     """``value_text, n_records, first_seen``: payloads carried by two or more
     distinct records. A record landed twice (same partition and offset) counts
@@ -86,7 +104,7 @@ def duplicate_payloads(messages: DataFrame) -> DataFrame:
     """
     records = (
         messages.filter(F.col("value").isNotNull())
-        .groupBy("value", "topic", "partition", "offset")
+        .groupBy("value", "partition", "offset")
         .agg(F.min("timestamp").alias("timestamp"))
     )
     grouped = records.groupBy("value").agg(

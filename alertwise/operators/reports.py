@@ -385,45 +385,37 @@ def preview(alerts: DataFrame, k: int = 5) -> DataFrame:
 # ---- report bundles -----------------------------------------------------------
 
 
-def _persisted(alerts: DataFrame) -> DataFrame:
-    from pyspark import StorageLevel
-
-    return alerts.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def dashboard(alerts: DataFrame) -> dict[str, DataFrame]:
     """Every dashboard report from one read of the archive.
 
-    The alerts are persisted once and shared by all reports; when there is no
-    alert at all, no report is produced and the result is empty.
+    Persist ``alerts`` before, and release them once the reports are written. When
+    there is no alert at all, no report is produced and the result is empty.
     """
-    shared = _persisted(alerts)
-    if not alerts_exist(shared):
+    if not alerts_exist(alerts):
         return {}
     return {
-        "kpis": dashboard_kpis(shared),
-        "alerts_by_store": alerts_by_store(shared),
-        "alerts_by_level": alerts_by_level(shared),
-        "category_share": category_share(shared),
-        "amount_timeline": amount_timeline(shared),
-        "latest_alerts": latest_alerts(shared),
+        "kpis": dashboard_kpis(alerts),
+        "alerts_by_store": alerts_by_store(alerts),
+        "alerts_by_level": alerts_by_level(alerts),
+        "category_share": category_share(alerts),
+        "amount_timeline": amount_timeline(alerts),
+        "latest_alerts": latest_alerts(alerts),
     }
 
 
 def notebook(alerts: DataFrame) -> dict[str, DataFrame]:
     """Every analysis-notebook report from one read of the archive (empty when
-    there are no alerts)."""
-    shared = _persisted(alerts)
-    if not alerts_exist(shared):
+    there are no alerts); see :func:`dashboard`."""
+    if not alerts_exist(alerts):
         return {}
     return {
-        "summary": notebook_summary(shared),
-        "alerts_by_level": alerts_by_level(shared),
-        "alerts_by_category": alerts_by_category(shared),
-        "alerts_by_store": alerts_by_store(shared),
-        "category_share": category_share(shared),
-        "score_distribution": score_distribution(shared),
-        "alerts_by_hour": alerts_by_hour(shared),
-        "amount_histogram": amount_histogram(shared),
-        "correlation_matrix": correlation_matrix(shared),
+        "summary": notebook_summary(alerts),
+        "alerts_by_level": alerts_by_level(alerts),
+        "alerts_by_category": alerts_by_category(alerts),
+        "alerts_by_store": alerts_by_store(alerts),
+        "category_share": category_share(alerts),
+        "score_distribution": score_distribution(alerts),
+        "alerts_by_hour": alerts_by_hour(alerts),
+        "amount_histogram": amount_histogram(alerts),
+        "correlation_matrix": correlation_matrix(alerts),
     }

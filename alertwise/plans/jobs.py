@@ -9,6 +9,8 @@ checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+from typing import Optional
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,12 +77,33 @@ def level_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.level_kpis(archived_alerts(spark, data_dir))
 
 
+def _written_reports(spark: SparkSession, alerts: DataFrame, build, headline: str) -> Optional[DataFrame]:
+    """Write all reports that ``build`` makes of the alerts, each to its own folder, and
+    return the one named ``headline``; None when there are no alerts to report on."""
+    shared = alerts.persist()
+    try:
+        path = new_work_dir(spark, "reports")
+        found = build(shared)
+        for name, report in found.items():
+            report.write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{headline}") if found else None
+    finally:
+        shared.unpersist()
+
+
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.dashboard_kpis(archived_alerts(spark, data_dir))
+    """Write every dashboard report from one read of the archive; return the headline figures."""
+    alerts = archived_alerts(spark, data_dir)
+    return _written_reports(spark, alerts, reports.dashboard, "kpis") or reports.dashboard_kpis(alerts)
 
 
 def notebook_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.notebook_summary(archived_alerts(spark, data_dir))
+    """Write every notebook report, with the numbers of files and rows read, from one
+    read of the archive; return the summary."""
+    lines = alert_lines(spark, data_dir)
+    alerts = archive.parse_alert_lines(lines)
+    build = lambda shared: (found := reports.notebook(shared)) and {"files": archive.read_summary(lines), **found}
+    return _written_reports(spark, alerts, build, "summary") or reports.notebook_summary(alerts)
 
 
 def money_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,6 +175,8 @@ def latest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     column no file names is left out rather than shown empty."""
     lines = alert_lines(spark, data_dir)
     present = archive.columns_present(lines)
+    if not present:
+        return reports.latest_alerts(archive.parse_alert_lines(lines).limit(0))
     return reports.latest_alerts(archive.parse_alert_lines(lines).select(*present))
 
 
@@ -226,6 +251,18 @@ def hour_field_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.hour_field_mismatch(transactions(spark, data_dir))
 
 
+def alert_geography_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return population.alert_geography_drift(scoring.apply_rules(transactions(spark, data_dir)))
+
+
+def missed_alerts_by_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.missed_alerts_by_spelling(raw_messages(spark, data_dir))
+
+
+def alert_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return archive.file_report(alert_lines(spark, data_dir))
+
+
 def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages a publish of the stored transactions sends: key, value, topic."""
     return messages.messages_for_topic(transactions(spark, data_dir))
@@ -246,7 +283,10 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_unparsable_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.quarantine_unparsable(raw_messages(spark, data_dir))
+    """Write the messages that yield no transaction to their own output, and return them."""
+    path = new_work_dir(spark, "quarantine")
+    quality.quarantine_unparsable(raw_messages(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def field_type_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,17 +320,10 @@ def backfill_message_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- streaming -------------------------------------------------------------------------
 
 
-def _cores(spark: SparkSession):
-    try:
-        return spark.sparkContext.defaultParallelism
-    except Exception:
-        return None
-
-
 def _message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return messages.message_file_source(
-        spark, data_dir, name_glob="tx_messages.parquet", spread_partitions=_cores(spark)
-    )
+    # A file source takes folders or patterns. This pattern names the table alone, which
+    # may be one file or a folder of part files.
+    return messages.message_file_source(spark, tables.table_path(data_dir, "tx_messages")[:-1] + "[t]")
 
 
 def score_transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,7 +335,6 @@ def score_transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         _message_stream(spark, data_dir),
         path=out,
         checkpoint=out + "-checkpoint",
-        console=False,
         trigger={"availableNow": True},
     )
     return archive.load_alert_archive(spark, out, as_written=True)
@@ -319,9 +351,12 @@ def console_alert_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def _live(spark: SparkSession, data_dir: str, report_of) -> DataFrame:
     out = new_work_dir(spark, "live-report")
     report = report_of(alert_job.alert_stream(_message_stream(spark, data_dir)))
-    q = live.start_live_report(report, out, out + "-checkpoint", trigger={"availableNow": True})
-    q.awaitTermination()
-    return spark.read.parquet(out)
+    q = live.start_live_report(report, out, out + "-checkpoint")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    return live.read_live_report(spark, out)
 
 
 def live_alert_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,5 +390,4 @@ def isolation_forest_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Isolation-forest anomaly score of every stored transaction (amount and hour)."""
     from alertwise.operators.anomaly import isolation_forest_anomalies as score
 
-    # Scoring runs in Python workers, so a single-split table is spread first.
-    return score(tables.spread(transactions(spark, data_dir)))
+    return score(transactions(spark, data_dir))

@@ -39,7 +39,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertwise.functions.coerce import event_time, instant, whole_number
+from alertwise.functions.coerce import event_time, instant, number, whole_number
 from alertwise.functions.csvline import field_value, field_values, header_names, tokens
 from alertwise.schema import ALERT_COLUMNS, ALERT_LINES_SCHEMA, ALERT_SCHEMA, ARCHIVED_ALERT_SCHEMA
 
@@ -48,7 +48,7 @@ ARCHIVE_PATH_ENV = "ALERTS_CSV_PATH"
 PART_FILE_PATTERN = r"(^|/)part-[^/]*\.csv$"
 # One CSV record: quoted runs (which may hold line breaks) or other characters,
 # up to a line break.
-_RECORD = r'(?s)((?:"(?:[^"\\]|\\.)*+"|[^\n])*+)\n'
+_RECORD = r'(?s)((?:"(?:[^"\\]++|\\.)*+"|[^\n"]++|")*+)\n'
 
 
 def part_file_lines(lines: DataFrame, any_name: bool = False) -> DataFrame:
@@ -102,9 +102,9 @@ def _typed(raw: DataFrame, as_written: bool = False) -> DataFrame:
     """
     cast = raw.select(
         *[F.col(c) for c in ALERT_COLUMNS],
-        F.col("amount").try_cast("double").alias("_amount"),
-        F.col("hour").try_cast("double").alias("_hour"),
-        F.col("risk_score").try_cast("double").alias("_score"),
+        number(F.col("amount")).alias("_amount"),
+        number(F.col("hour")).alias("_hour"),
+        number(F.col("risk_score")).alias("_score"),
     )
     amount = F.col("_amount") if as_written else F.when(~F.isnan("_amount"), F.col("_amount"))
     typed = {
@@ -142,16 +142,45 @@ def strict_file_report(lines: DataFrame, any_name: bool = False) -> DataFrame:
 
     Evaluating the result fails, naming a file, if any part file is unreadable.
     """
-    layouts = file_layouts(lines, any_name)
-    checked = F.when(
-        ~F.col("readable"),
-        F.raise_error(F.concat(F.lit("unreadable alert file: "), F.col("file_name"))),
+    return _fail_on_unreadable(file_layouts(lines, any_name)).select("file_name", "n_rows", "n_columns")
+
+
+def _fail_on_unreadable(layouts: DataFrame) -> DataFrame:
+    """The same rows; evaluating any part of them fails, naming a file, if one is unreadable.
+
+    The check is a filter, which no later selection of columns can drop.
+    """
+    failing = F.raise_error(F.concat(F.lit("unreadable alert file: "), F.col("file_name"))).cast("boolean")
+    return layouts.filter(F.when(F.col("readable"), F.lit(True)).otherwise(failing))
+
+
+def file_report(lines: DataFrame) -> DataFrame:
+    """``file_name, status, n_rows, n_bad_rows``: what the tolerant read makes of every file.
+
+    ``status`` is ``ignored`` for files not named ``part-*.csv``, ``empty`` without data
+    lines, ``unreadable`` when a line's number of fields differs from the header's, else
+    ``loaded``. A null line counts as an empty one, which has one field.
+    """
+    text = F.coalesce(F.col("line"), F.lit(""))
+    sizes = lines.select("file_name", "line_no", F.when(F.col("line_no") > 0, F.size(tokens(text))).alias("n_fields"))
+    # One row per file and number of fields, so that counts are all that is left to compare with the header.
+    counts = sizes.groupBy("file_name", "n_fields").agg(
+        F.count_if(F.col("line_no") > 1).alias("n"), F.count_if(F.col("line_no") == 1).alias("is_header")
+    )
+    per_file = counts.groupBy("file_name").agg(
+        F.sum("n").alias("n_rows"),
+        F.max(F.when(F.col("is_header") > 0, F.col("n_fields"))).alias("n_columns"),
+        F.collect_list(F.struct("n_fields", "n")).alias("by_size"),
     )
-    return layouts.select(
-        "file_name",
-        F.coalesce(checked.cast("bigint"), F.col("n_rows")).alias("n_rows"),
-        F.col("n_columns"),
+    bad = F.filter("by_size", lambda x: ~x["n_fields"].eqNullSafe(F.col("n_columns")))
+    report = per_file.withColumn("n_bad_rows", F.aggregate(bad, F.lit(0).cast("bigint"), lambda total, x: total + x["n"]))
+    status = (
+        F.when(~F.col("file_name").rlike(PART_FILE_PATTERN), "ignored")
+        .when(F.col("n_rows") == 0, "empty")
+        .when(F.col("n_bad_rows") > 0, "unreadable")
+        .otherwise("loaded")
     )
+    return report.select("file_name", status.alias("status"), "n_rows", "n_bad_rows")
 
 
 def columns_present(lines: DataFrame) -> list[str]:
@@ -161,7 +190,7 @@ def columns_present(lines: DataFrame) -> list[str]:
     use), fetched with one aggregate job.
     """
     readable = file_layouts(lines).filter(F.col("readable") & F.col("header").isNotNull())
-    names = readable.select(F.explode(header_names(F.col("header"))).alias("name")).distinct()
+    names = readable.select(F.explode(header_names(F.col("header"))).alias("name")).filter(F.col("name").isin(ALERT_COLUMNS)).distinct()
     found = {r.name for r in names.collect()}
     return [c for c in ALERT_COLUMNS if c in found]
 
@@ -186,7 +215,7 @@ def _folder_files(spark: SparkSession, path: Optional[str]):
     and the folder's own name; None when there is no such path."""
     path = path or os.environ.get(ARCHIVE_PATH_ENV)
     if not path:
-        return None
+        raise ValueError(f"name an archive folder, or set {ARCHIVE_PATH_ENV}")
     try:
         files = (
             spark.read.option("recursiveFileLookup", "true")
@@ -319,14 +348,6 @@ def _one_file(files: DataFrame, path: str) -> bool:
     return unquote(listed[0]).rstrip("/").endswith(target.split(":", 1)[-1].lstrip("/"))
 
 
-def names_one_file(spark: SparkSession, path: Optional[str]) -> bool:
-    """Whether ``path`` names a single file rather than a folder (from Spark's own
-    file listing, so any file system works)."""
-    path = path or os.environ.get(ARCHIVE_PATH_ENV)
-    found = _folder_files(spark, path)
-    return found is not None and _one_file(found[0], path)
-
-
 def load_alert_archive(spark: SparkSession, path: Optional[str] = None, as_written: bool = False) -> DataFrame:
     """Tolerantly read an archive folder (default ``ALERTS_CSV_PATH``) into typed alerts.
 
@@ -355,12 +376,7 @@ def load_alert_archive_strict(spark: SparkSession, path: Optional[str] = None) -
     zero = _zero_byte_files(spark, files, base, checks.select("file_name"))
     if not any_name:
         zero = zero.filter(F.col("file_name").rlike(PART_FILE_PATTERN))
-    failing = F.raise_error(F.concat(F.lit("unreadable alert file: "), F.col("file_name")))
-    report = checks.select(
-        "file_name",
-        F.coalesce(F.when(~F.col("readable"), failing).cast("bigint"), F.col("n_rows")).alias("n_rows"),
-        "n_columns",
-    )
+    report = _fail_on_unreadable(checks).select("file_name", "n_rows", "n_columns")
     return report.unionByName(zero.select("file_name", F.lit(0).cast("bigint").alias("n_rows"), F.lit(0).alias("n_columns")))
 
 

@@ -3,7 +3,7 @@
 Only a message's ``value`` bytes matter. They hold one UTF-8 JSON object with
 the eight transaction fields. Parsing is Spark's ``from_json`` in permissive
 mode: a field of the wrong type becomes null and the others survive; input
-that is not a JSON object gives all eight fields null, never an error.
+that is not exactly one JSON object gives all eight fields null, never an error.
 
 The struct is flattened with ``inline(array(...))`` rather than ``select("t.*")``:
 with the latter, Catalyst copies the parse into every field reference and into
@@ -17,6 +17,7 @@ from typing import Optional
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from alertwise.schema import (
     DEFAULT_TOPIC,
@@ -40,16 +41,27 @@ def decode_value(df: DataFrame) -> DataFrame:
     return df.select(value_text(df).alias("json"))
 
 
+def _one_object(text: Column, schema: T.StructType) -> Column:
+    """The JSON object that ``text`` holds, null for anything else or more.
+
+    ``from_json`` stops at the end of the first object and ignores what follows. So the
+    text is read as the first element of an array that a second, empty object closes:
+    only with exactly one value in the text does the array have two elements.
+    """
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    # The array is bound to a name so that it is parsed once for both uses.
+    return F.transform(F.array(both), lambda x: F.when(F.size(x) == 2, F.get(x, 0)))
+
+
 def parse_transactions(df: DataFrame, keep: tuple[str, ...] = (), text_column: str = "json") -> DataFrame:
     """Parse the JSON text column into the eight typed transaction columns.
 
     One output row per input row; ``keep`` names input columns carried along
     in front of the transaction fields.
     """
-    parsed = F.from_json(F.col(text_column), TRANSACTION_SCHEMA)
     # A null value yields a null struct; substitute an all-null struct so the row survives.
     empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in TRANSACTION_SCHEMA.fields])
-    rows = F.array(F.coalesce(parsed, empty))
+    rows = F.transform(_one_object(F.col(text_column), TRANSACTION_SCHEMA), lambda x: F.coalesce(x, empty))
     return df.select(*keep, F.inline(rows))
 
 
@@ -112,21 +124,15 @@ def message_file_source(
     folder: str,
     name_glob: str = "*.parquet",
     max_files_per_trigger: Optional[int] = None,
-    spread_partitions: Optional[int] = None,
 ) -> DataFrame:
     """Streaming DataFrame over landed messages: Parquet files with the Kafka source's
     columns in ``folder`` whose names match ``name_glob``. New files are picked up
     as they land; a stand-in for the topic that replays landed records.
-
-    ``spread_partitions`` hash-partitions each micro-batch's records by
-    (partition, offset) over that many tasks before parsing, for landed files
-    too coarse to split well.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA).format("parquet").option("pathGlobFilter", name_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.load(folder)
-    return stream.repartition(spread_partitions, "partition", "offset") if spread_partitions else stream
+    return reader.load(folder)
 
 
 def publish_messages(df: DataFrame, servers: Optional[str] = None, topic: str = DEFAULT_TOPIC) -> None:
@@ -154,6 +160,6 @@ def raw_fields(df: DataFrame, text_column: str = "json") -> DataFrame:
     raw text (``r``). A field present with a value has a non-null raw text."""
     return df.select(
         "*",
-        F.from_json(F.col(text_column), TRANSACTION_SCHEMA).alias("t"),
-        F.from_json(F.col(text_column), RAW_TRANSACTION_SCHEMA).alias("r"),
+        F.get(_one_object(F.col(text_column), TRANSACTION_SCHEMA), 0).alias("t"),
+        F.get(_one_object(F.col(text_column), RAW_TRANSACTION_SCHEMA), 0).alias("r"),
     )

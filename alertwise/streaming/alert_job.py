@@ -54,14 +54,16 @@ def console_sink(
     trigger: Optional[dict] = None,
     checkpoint: Optional[str] = None,
 ) -> StreamingQuery:
-    """Print up to ``num_rows`` alerts of each micro-batch, untruncated."""
-    writer = (
-        alerts.writeStream.outputMode("append")
-        .format("console")
-        .queryName(CONSOLE_QUERY_NAME)
-        .option("numRows", num_rows)
-        .option("truncate", str(truncate).lower())
-    )
+    """Print up to ``num_rows`` alerts of each micro-batch, untruncated.
+
+    Only the rows printed leave the executors, however large the batch is.
+    """
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch {batch_id}")
+        batch.show(num_rows, truncate=truncate)
+
+    writer = alerts.writeStream.outputMode("append").queryName(CONSOLE_QUERY_NAME).foreachBatch(show)
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
     return _with_trigger(writer, trigger).start()
@@ -105,17 +107,16 @@ def run_alert_job(
     """Run the alert job until either query stops (or, with an ``availableNow``
     trigger, until both have processed everything available)."""
     queries = start_sinks(alert_stream(raw), path, checkpoint, console=console, trigger=trigger)
-    if trigger and trigger.get("availableNow"):
+    to_the_end = bool(trigger and trigger.get("availableNow"))
+    try:
+        # Only this job's queries count: others of the session may have ended long ago.
+        running = list(queries)
+        while running and (to_the_end or len(running) == len(queries)):
+            running = [q for q in running if not q.awaitTermination(1)]
+    finally:
         for q in queries:
-            q.awaitTermination()
-    else:
-        spark.streams.awaitAnyTermination()
-    for q in queries:
-        if q.isActive:
-            q.stop()
-    for q in queries:
-        if q.exception() is not None:
-            raise q.exception()
+            if q.isActive:
+                q.stop()
     return queries
 
 

@@ -4,14 +4,15 @@ Each report is a streaming aggregation over the alert stream in complete
 output mode, refreshed on a processing-time trigger (5 seconds by default).
 There is no watermark: the keys (store, level, category, hour, score) have low
 cardinality, so the state stays small, and late events still count. Every
-refresh replaces the result folder with the current full result.
+refresh is written to a folder of its own, so readers always find a whole result;
+:func:`read_live_report` takes the newest.
 """
 
 from __future__ import annotations
 
 from typing import Optional
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -113,12 +114,19 @@ def start_live_report(
     name: Optional[str] = None,
     trigger: Optional[dict] = None,
 ) -> StreamingQuery:
-    """Keep ``report`` current in a Parquet folder, rewritten at each refresh."""
+    """Keep ``report`` current: each refresh becomes a new Parquet folder under ``path``."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(f"{path}/refresh={batch_id}")
 
     writer = report.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     if name:
         writer = writer.queryName(name)
     return writer.trigger(**(trigger or REFRESH)).start()
+
+
+def read_live_report(spark: SparkSession, path: str) -> DataFrame:
+    """The newest result of the live report kept under ``path``."""
+    refreshes = spark.read.parquet(path)
+    newest = refreshes.agg(F.max("refresh")).first()[0]
+    return refreshes.filter(F.col("refresh") == newest).drop("refresh")

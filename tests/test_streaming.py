@@ -47,13 +47,13 @@ def test_live_counts_equal_batch(spark, sf001, scratch):
     out = os.path.join(scratch, "live")
     q = live.start_live_report(live.live_counts(stream, "store"), out, out + "-ckpt", trigger={"availableNow": True})
     q.awaitTermination()
-    got = spark.read.parquet(out)
+    got = live.read_live_report(spark, out)
     want = reports.count_by(alert_stream(msgs), "store")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     out2 = os.path.join(scratch, "kpis")
     q = live.start_live_report(live.live_kpis(stream), out2, out2 + "-ckpt", trigger={"availableNow": True})
     q.awaitTermination()
-    k = spark.read.parquet(out2).first()
+    k = live.read_live_report(spark, out2).first()
     b = live.live_kpis(alert_stream(msgs)).first()
     assert (k.n, k.n_critical, k.n_high, k.max_amount) == (b.n, b.n_critical, b.n_high, b.max_amount)
     assert abs(k.mean_amount - b.mean_amount) < 1e-6
@@ -81,7 +81,7 @@ def test_one_live_query_serves_every_report(spark, sf001, scratch):
     out = os.path.join(scratch, "live-all")
     q = live.start_live_report(live.live_dashboard(stream), out, out + "-ckpt", trigger={"availableNow": True})
     q.awaitTermination()
-    result = spark.read.parquet(out)
+    result = live.read_live_report(spark, out)
     batch = alert_stream(msgs)
     for report in live.LIVE_BREAKDOWNS:
         got = live.live_view(result, report)
