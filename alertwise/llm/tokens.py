@@ -2,11 +2,14 @@
 
 Texts are split at spaces that every tokenizer file in use also splits at, so the
 pieces can be encoded one by one: long texts never reach the tokenizer whole, and a
-word that comes back is encoded once. Pieces go to the tokenizer in batches.
+word that comes back is encoded once. New pieces go to the tokenizer in batches. Where
+the tokenizer would leave a piece of plain letters whole, it goes straight to the
+tokenizer's vocabulary model, which saves most of the time per new word.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from functools import lru_cache
@@ -43,19 +46,29 @@ class _Pieces:
 
     def __init__(self, tokenizer, prefix: str, with_ids: bool):
         self.tokenizer, self.prefix, self.with_ids = tokenizer, prefix, with_ids
+        settings = json.loads(tokenizer.to_str())
+        split = settings["pre_tokenizer"] or {}
+        self.keeps_words = settings["normalizer"] is None and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
         self.clear()
 
     def clear(self) -> None:
         self.numbers, self.done = _Numbers(), 0
         self.lengths, self.starts, self.ids, self.used = np.zeros(1024, np.int64), np.zeros(1024, np.int64), np.zeros(4096, np.uint32), 0
 
+    def number(self, pieces: pa.Array) -> np.ndarray:
+        """The pieces' numbers; new ones are encoded."""
+        found = pieces.dictionary_encode()
+        numbers = np.fromiter(map(self.numbers.__getitem__, found.dictionary.to_numpy(zero_copy_only=False)), np.int64, len(found.dictionary))
+        self.learn()
+        return numbers[found.indices.to_numpy()]
+
     def learn(self) -> None:
         """Encode the pieces numbered since the last call."""
         new = _last(self.numbers, len(self.numbers) - self.done)
         if not new:
             return
-        found = self.tokenizer.encode_batch_fast([self.prefix + x for x in new], add_special_tokens=False)
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        ids = self._encode(new)
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         to = self.done + len(new)
         if to > len(self.lengths):
             self.lengths, self.starts = (np.concatenate([x, np.zeros(to, np.int64)]) for x in (self.lengths, self.starts))
@@ -64,11 +77,18 @@ class _Pieces:
             end = self.used + int(lengths.sum())
             if end > len(self.ids):
                 self.ids = np.concatenate([self.ids, np.zeros(end, np.uint32)])
-            self.ids[self.used : end] = np.fromiter(chain.from_iterable(x.ids for x in found), np.uint32, end - self.used)
+            self.ids[self.used : end] = np.fromiter(chain.from_iterable(ids), np.uint32, end - self.used)
             self.starts[self.done : to] = self.used + np.cumsum(lengths) - lengths
             self.used = end
         self.done = to
 
+    def _encode(self, pieces: list[str]) -> list[list[int]]:
+        whole = [self.keeps_words and x.isascii() and x.isalpha() for x in pieces]
+        others = iter(self.tokenizer.encode_batch_fast([self.prefix + x for x, w in zip(pieces, whole) if not w], add_special_tokens=False))
+        # Byte-level vocabularies spell a space as this letter.
+        model, prefix = self.tokenizer.model, self.prefix.replace(" ", "\u0120")
+        return [[t.id for t in model.tokenize(prefix + x)] if w else next(others).ids for x, w in zip(pieces, whole)]
+
 
 def _last(d: dict, n: int) -> list[str]:
     """The ``n`` keys added last, in order."""
@@ -102,15 +122,17 @@ class Encoder:
         raw, offsets = tx.utf8(texts)
         doubled = np.flatnonzero((raw[:-1] == 0x20) & _MAYBE_SPACE[raw[1:]])
         careful = np.searchsorted(doubled, offsets[:-1]) < np.searchsorted(doubled, offsets[1:])
-        first, later, counts = [], [], []
-        for text, slowly in zip(pc.fill_null(texts, "").to_pylist(), careful.tolist()):
-            parts = _CUT.split(text) if slowly else text.split(" ")
-            first.append(self.first.numbers[parts[0]])
-            counts.append(len(parts) - 1)
-            later.append(np.fromiter(map(self.later.numbers.__getitem__, parts[1:]), np.int64, len(parts) - 1))
-        self.first.learn()
-        self.later.learn()
-        return np.array(first, np.int64), np.concatenate([np.zeros(0, np.int64), *later]), np.array(counts, np.int64)
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        parts = pc.split_pattern(texts, " ").cast(pa.large_list(pa.large_string()))
+        if careful.any():
+            slowly = pa.array(map(_CUT.split, texts.filter(pa.array(careful)).to_pylist()), parts.type)
+            order = np.arange(len(texts))
+            order[careful] = len(texts) + np.arange(len(slowly))
+            parts = pa.concat_arrays([parts, slowly]).take(pa.array(order))
+        n = pc.list_value_length(parts).to_numpy()
+        pieces, is_first = parts.flatten(), np.zeros(int(n.sum()), bool)
+        is_first[np.cumsum(n) - n] = True
+        return self.first.number(pieces.filter(pa.array(is_first))), self.later.number(pieces.filter(pa.array(~is_first))), n - 1
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
