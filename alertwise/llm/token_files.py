@@ -79,7 +79,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """Per document: ``doc_id``, ``start`` (ids before it in the corpus), ``n_tokens`` and ``ids``, unsigned 32-bit little-endian."""
     schema = "doc_id long, start long, n_tokens long, ids binary"
     blocks = spark.read.schema(BLOCK).parquet(path)
-    # One row per file that was written.
+    # One row per file that was written, so small enough to broadcast, and the blocks stay where they are read.
     sizes = blocks.groupBy("shard").agg(F.sum("n_ids").alias("size"))
     before = F.sum("size").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
     shards = sizes.select("shard", F.coalesce(before, F.lit(0)).alias("before"))
@@ -96,4 +96,4 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 start = block["before"].as_py() + block["first"].as_py() + ends - lengths
                 yield tx.batch_of(schema, [block["doc_ids"].values, start, lengths, texts.cast(pa.binary())])
 
-    return blocks.join(shards, "shard").mapInArrow(rows, schema)
+    return blocks.join(F.broadcast(shards), "shard").mapInArrow(rows, schema)
