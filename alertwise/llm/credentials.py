@@ -17,7 +17,7 @@ counts as owned by nobody, which adds no owner. Each repeated row is reported.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertwise.session import new_work_dir
@@ -32,50 +32,57 @@ PATTERNS = {
 ASSIGNED = r"""(?i)^(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
 LEAST_ASSIGNED = 6
 KINDS = list(PATTERNS)
-SPAN = "array<struct<kind:int,start:int,end:int,value:string>>"
 
 
 def _matches(text: Column, kind: str) -> Column:
-    """Places and values of a pattern's leftmost matches that do not overlap."""
+    """A pattern's leftmost matches that do not overlap, in order, and how much text lies before each since the last one."""
     pattern = PATTERNS[kind]
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
-
-    def add(state: Column, x: Column) -> Column:
-        start = state["at"] + F.length(x["gap"])
-        end = start + F.coalesce(F.length(x["match"]), F.lit(0))
-        value = F.regexp_replace(x["match"], ASSIGNED, "") if kind == "assign" else x["match"]
-        span = F.struct(F.lit(KINDS.index(kind)).alias("kind"), start.alias("start"), end.alias("end"), value.alias("value"))
-        wanted = F.length(value) >= (LEAST_ASSIGNED if kind == "assign" else 1)
-        spans = F.when(wanted, F.concat(state["spans"], F.array(span).cast(SPAN))).otherwise(state["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
-
-    none = F.array().cast(SPAN)
-    spans = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), add)["spans"]
-    return F.when(text.rlike(pattern), spans).otherwise(none)
+    piece = lambda x: F.struct(F.lit(KINDS.index(kind)).alias("kind"), F.length(x["gap"]).alias("gap"), x["match"].alias("match"))
+    # What follows the last match is a gap without one.
+    found = F.transform(F.filter(pairs, lambda x: x["match"].isNotNull()), piece)
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast("array<struct<kind:int,gap:int,match:string>>"))
 
 
 def candidates(documents: DataFrame, repository: str, owner: str) -> DataFrame:
-    """Per document: ``doc_id``, its repository and owner, and all candidate spans."""
+    """Per document: ``doc_id``, its repository and owner, and the matches of all patterns."""
     text = F.coalesce("text", F.lit(""))
-    spans = F.concat(*[_matches(text, k) for k in KINDS])
-    looks_mixed = lambda s: (s["kind"] != KINDS.index("mixed")) | (s["value"].rlike("[0-9]") & s["value"].rlike("[a-z]") & s["value"].rlike("[A-Z]"))
     return documents.select(
-        "doc_id", F.expr(repository).cast("string").alias("repository"), F.expr(owner).cast("string").alias("owner"), F.filter(spans, looks_mixed).alias("spans")
+        "doc_id", F.expr(repository).cast("string").alias("repository"), F.expr(owner).cast("string").alias("owner"), F.concat(*[_matches(text, k) for k in KINDS]).alias("matches")
     )
 
 
+def placed(found: DataFrame) -> DataFrame:
+    """One row per candidate span of the rows of :func:`candidates`, with its place in the text and its secret value.
+
+    Lengths are added up by a window over each document's matches, so the time for a
+    document with very many of them grows in proportion.
+    """
+    size = F.length("match")
+    so_far = F.sum(F.col("gap") + size).over(Window.partitionBy("row", "kind").orderBy("pos"))
+    spans = found.select("row", "repository", "owner", F.posexplode("matches").alias("pos", "m")).select("row", "repository", "owner", "pos", "m.*")
+    spans = spans.withColumn("end", so_far.cast("int")).withColumn("start", F.col("end") - size)
+    is_kind = lambda k: F.col("kind") == KINDS.index(k)
+    spans = spans.withColumn("value", F.when(is_kind("assign"), F.regexp_replace("match", ASSIGNED, "")).otherwise(F.col("match")))
+    mixed = F.col("value").rlike("[0-9]") & F.col("value").rlike("[a-z]") & F.col("value").rlike("[A-Z]")
+    wanted = F.when(is_kind("assign"), F.length("value") >= LEAST_ASSIGNED).when(is_kind("mixed"), mixed).otherwise(True)
+    return spans.where(wanted).select("row", "repository", "owner", "kind", "start", "end", F.sha2("value", 256).alias("value_hash"))
+
+
 def find(documents: DataFrame, repository: str = "repository", owner: str = "owner") -> DataFrame:
     """One row per document with its secrets.
 
-    ``spans`` lists kind, start and end in order; ``copied`` counts those whose value
-    more than one owner has, ``live`` those that one owner alone has. ``repository``
-    and ``owner`` are SQL expressions over the documents' columns.
+    ``spans`` lists start, kind and end in order, with the numbers of owners and
+    repositories that have the same value: one owner for a live secret, several for a
+    copied example. ``repository`` and ``owner`` are SQL expressions over the
+    documents' columns.
     """
     spark = documents.sparkSession
     path = new_work_dir(spark, "secrets")
-    candidates(documents, repository, owner).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
-    found = spark.read.parquet(path)
-    each = found.select("row", "repository", "owner", F.explode("spans").alias("span")).withColumn("value_hash", F.sha2("span.value", 256))
+    candidates(documents, repository, owner).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{path}/matches")
+    found = spark.read.parquet(f"{path}/matches")
+    placed(found).write.parquet(f"{path}/spans")
+    each = spark.read.parquet(f"{path}/spans")
     spread = (
         each.select("value_hash", "repository", "owner")
         .distinct()
@@ -84,10 +91,10 @@ def find(documents: DataFrame, repository: str = "repository", owner: str = "own
     )
     judged = (
         each.join(spread, "value_hash")
-        .where((F.col("span.kind") != KINDS.index("mixed")) | (F.col("owners") <= 1))
+        .where((F.col("kind") != KINDS.index("mixed")) | (F.col("owners") <= 1))
         .groupBy("row")
         .agg(
-            F.sort_array(F.collect_list(F.struct("span.start", "span.kind", "span.end", "owners", "repositories"))).alias("spans"),
+            F.sort_array(F.collect_list(F.struct("start", "kind", "end", "owners", "repositories"))).alias("spans"),
         )
     )
     none = F.array().cast("array<struct<start:int,kind:int,end:int,owners:bigint,repositories:bigint>>")
