@@ -269,10 +269,10 @@ def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the stored transactions' alerts as CSV part files, read them back tolerantly."""
+    """Write the stored transactions' alerts as CSV part files and read them back."""
     path = new_work_dir(spark, "alerts-csv")
     alert_job.write_alert_files(batch_alerts(transactions(spark, data_dir)), path)
-    return archive.load_alert_archive(spark, path)
+    return archive.read_written_alerts(spark, path, as_written=False)
 
 
 # ---- the message feed ---------------------------------------------------------------
@@ -314,7 +314,7 @@ def backfill_message_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch re-run of the alert job over all landed messages into a new alert folder."""
     path = new_work_dir(spark, "alerts-backfill")
     alert_job.write_alert_files(alert_job.alert_stream(raw_messages(spark, data_dir)), path)
-    return archive.load_alert_archive(spark, path, as_written=True)
+    return archive.read_written_alerts(spark, path)
 
 
 # ---- streaming -------------------------------------------------------------------------
@@ -337,7 +337,7 @@ def score_transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         checkpoint=out + "-checkpoint",
         trigger={"availableNow": True},
     )
-    return archive.load_alert_archive(spark, out, as_written=True)
+    return archive.read_written_alerts(spark, out)
 
 
 def console_alert_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,9 @@ from alertwise.schema import ALERT_COLUMNS, ALERT_LINES_SCHEMA, ALERT_SCHEMA, AR
 ARCHIVE_PATH_ENV = "ALERTS_CSV_PATH"
 # Last path segment of a file that holds alerts.
 PART_FILE_PATTERN = r"(^|/)part-[^/]*\.csv$"
+# Stands for a quoted empty value while files are read, to tell it from a missing one:
+# two private-use characters, which no alert holds.
+_EMPTY = "\ue000\ue001"
 # One CSV record: quoted runs (which may hold line breaks) or other characters,
 # up to a line break.
 _RECORD = r'(?s)((?:"(?:[^"\\]++|\\.)*+"|[^\n"]++|")*+)\n'
@@ -364,6 +367,18 @@ def load_alert_archive(spark: SparkSession, path: Optional[str] = None, as_writt
     return parse_alert_files(_file_rows(files, base), as_written, any_name=_one_file(files, path))
 
 
+def read_written_alerts(spark: SparkSession, path: str, as_written: bool = True) -> DataFrame:
+    """Alerts of a folder that the alert job or a batch run of it filled by itself.
+
+    Its files all have the twelve columns in order, so Spark's CSV reader takes them
+    record by record, however large a file is. Archives of mixed origin need
+    :func:`load_alert_archive`.
+    """
+    text = ", ".join(f"`{c}` string" for c in ALERT_COLUMNS)
+    raw = spark.read.schema(text).csv(path, header=True, multiLine=True, lineSep="\n", emptyValue=_EMPTY)
+    return _typed(raw.select(*[F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)).alias(c) for c in ALERT_COLUMNS]), as_written)
+
+
 def load_alert_archive_strict(spark: SparkSession, path: Optional[str] = None) -> DataFrame:
     """Strictly read an archive folder: the per-file report, failing on an unreadable file."""
     path = path or os.environ.get(ARCHIVE_PATH_ENV)
