@@ -70,6 +70,12 @@ def test_near_duplicates(spark, documents):
     assert near_duplicates.classes(df.limit(0)).count() == 0
 
 
+def test_texts_on_one_template_stay_apart_below_the_threshold(spark):
+    # Made up: 300 words in common and 44 of their own, a similarity of 0.77.
+    df = spark.createDataFrame([(i, f"{prose(1, 300)} {prose(100 + i, 44)}") for i in range(30)], "doc_id long, text string")
+    assert all(r.doc_id == r.class_id for r in near_duplicates.classes(df).collect())
+
+
 def test_benchmark_passages_with_replaced_words(spark):
     item = prose(9, 40).split()
     swapped = [w if i not in (7, 20, 33) else "other" for i, w in enumerate(item)]
