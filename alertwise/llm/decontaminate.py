@@ -1,11 +1,10 @@
 """Find documents that contain benchmark passages, also with some words replaced.
 
-Words are compared in lower case without punctuation. Fixed masks over twelve
-neighbouring words leave some positions out, so a replaced word spoils only the masks
-that look at it. Where a masked hash of a document equals one of a benchmark item,
-both are laid side by side at that place and compared word by word: the overlap is
-reported when it has at least 13 words (or the whole item, if it is shorter) and at
-least 80 % of them agree.
+Words are compared in lower case without punctuation. Where a few neighbouring words
+of a document equal those of a benchmark item, both are laid side by side at that place
+and compared word by word over their whole length: the longest overlap is reported when
+it has at least 13 words (or the whole item, if it is shorter) of which at least 80 %
+agree, the first and the last among them.
 
 Items of five to eleven words are found by their first five words; shorter ones are
 too common to mean anything and are ignored, as are null texts. The benchmark is read
@@ -29,8 +28,12 @@ from alertwise.llm import text as tx
 #: 1: the word counts; 0: it is ignored.
 MASKS = ("111010110111", "110111011011", "101101111101")
 SHORT_MASK = "11111"
+#: Items with fewer words are found by the short mask alone.
+SHORT_ITEM = 12
 MIN_OVERLAP = 13
 MIN_AGREEMENT = 0.8
+#: Words compared at a time.
+COMPARED = 1 << 20
 #: Benchmark text sent to the executors at a time.
 BLOCK_BYTES = 16 << 20
 
@@ -81,9 +84,9 @@ def seeds(item_ids: np.ndarray, texts: pa.Array) -> Seeds:
     hashes, places, maybe = {}, {}, {}
     for mask in (*MASKS, SHORT_MASK):
         at, h = masked(words, mask)
-        if mask == SHORT_MASK:
-            first = (at == bounds[words.text[at]]) & (lengths[words.text[at]] < len(MASKS[0]))
-            at, h = at[first], h[first]
+        short = lengths[words.text[at]] < SHORT_ITEM
+        wanted = short & (at == bounds[words.text[at]]) if mask == SHORT_MASK else ~short
+        at, h = at[wanted], h[wanted]
         order = np.argsort(h, kind="stable")
         hashes[mask], places[mask] = h[order], at[order]
         maybe[mask] = np.zeros(1 << _FILTER_BITS, bool)
@@ -91,13 +94,16 @@ def seeds(item_ids: np.ndarray, texts: pa.Array) -> Seeds:
     return Seeds(item_ids, words.hash, words.text, bounds, hashes, places, maybe)
 
 
-def _stretch(equal: np.ndarray, at: int) -> tuple[int, int]:
-    """The best stretch around position ``at``: a word that agrees counts 1, another one takes off 2."""
-    gain = np.where(equal, 1, -2)
-    right = np.cumsum(gain[at:])
-    left = np.cumsum(gain[:at][::-1])
-    to = at + int(right.argmax()) + 1
-    return at - (int(left.argmax()) + 1 if len(left) and left.max() > 0 else 0), to
+def _longest(equal: np.ndarray) -> tuple[int, int]:
+    """The longest stretch that begins and ends with words that agree and has enough of them."""
+    loss = round(MIN_AGREEMENT / (1 - MIN_AGREEMENT))
+    # A stretch has enough if the balance at its end is not below the one at its start.
+    balance = np.concatenate([[0], np.cumsum(np.where(equal, 1, -loss))])
+    lowest = np.minimum.accumulate(np.where(equal, balance[:-1], len(equal) + 1))
+    ends = np.flatnonzero(equal) + 1
+    starts = np.searchsorted(-lowest, -balance[ends])
+    best = int((ends - starts).argmax())
+    return int(starts[best]), int(ends[best])
 
 
 def overlaps(texts: pa.Array, block: Seeds) -> list[tuple[int, int, int, int, int]]:
@@ -118,19 +124,27 @@ def overlaps(texts: pa.Array, block: Seeds) -> list[tuple[int, int, int, int, in
         hits.append(np.stack([at[of] - place, at[of], place], 1))
     if not hits:
         return []
-    hits = np.concatenate(hits)
-    # One look at each pair of text and item and each shift between them is enough for a run of hits.
-    key = np.stack([words.text[hits[:, 1]], block.item_of[hits[:, 2]], hits[:, 0]], 1)
-    _, one = np.unique(key, axis=0, return_index=True)
-    for (text, item, shift), (_, at, _) in zip(key[one], hits[one]):
-        start = max(bounds[text], block.bounds[item] + shift)
-        end = min(bounds[text + 1], block.bounds[item + 1] + shift)
-        equal = words.hash[start:end] == block.words[start - shift : end - shift]
-        a, b = _stretch(equal, at - start)
-        same, size = int(equal[a:b].sum()), b - a
-        needed = min(MIN_OVERLAP, int(block.bounds[item + 1] - block.bounds[item]))
-        if size >= needed and same >= MIN_AGREEMENT * size and size > found.get((text, item), (0, 0, 0))[1]:
-            found[text, item] = (int(start + a - bounds[text]), size, same)
+    shift, at, place = np.concatenate(hits).T
+    # Each pair of text and item is compared once for each shift between them.
+    text, item = words.text[at], block.item_of[place]
+    span = len(words.text) + len(block.words)
+    _, one = np.unique((text * len(block.item_ids) + item) * span + shift + len(block.words), return_index=True)
+    text, item, shift = text[one], item[one], shift[one]
+    start = np.maximum(bounds[text], block.bounds[item] + shift)
+    size = np.minimum(bounds[text + 1], block.bounds[item + 1] + shift) - start
+    needed = np.minimum(MIN_OVERLAP, np.diff(block.bounds)[item])
+    chunk = np.cumsum(size) // COMPARED
+    for part in np.split(np.arange(len(one)), np.flatnonzero(np.diff(chunk)) + 1):
+        ends = np.cumsum(size[part])
+        word = np.arange(ends[-1] if len(ends) else 0) + np.repeat(start[part] - ends + size[part], size[part])
+        equal = words.hash[word] == block.words[word - np.repeat(shift[part], size[part])]
+        sums = np.concatenate([[0], np.cumsum(equal)])
+        enough = sums[ends] - sums[ends - size[part]] >= MIN_AGREEMENT * needed[part]
+        for k, end in zip(part[enough], ends[enough]):
+            here = equal[end - size[k] : end]
+            a, b = _longest(here)
+            if b - a >= needed[k] and b - a > found.get((text[k], item[k]), (0, 0, 0))[1]:
+                found[text[k], item[k]] = (int(start[k] + a - bounds[text[k]]), b - a, int(here[a:b].sum()))
     return [(int(t), int(block.item_ids[i]), *v) for (t, i), v in sorted(found.items())]
 
 

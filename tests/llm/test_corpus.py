@@ -88,6 +88,13 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert decontaminate.find(df, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_passage_behind_a_long_gap():
+    item = prose(9, 51).split()
+    block = decontaminate.seeds(np.array([7]), pa.array([" ".join(item)]))
+    text = " ".join(item[:12] + ["other"] * 14 + item[26:])
+    assert decontaminate.overlaps(pa.array([text]), block) == [(0, 7, 26, 25, 25)]
+
+
 def test_mixing_meets_targets(spark, documents):
     names, model = mixing.fit(documents, documents.select("doc_id", F.col("source").alias("domain")))
     mixed, steps = mixing.mix(documents, names, model)
