@@ -4,7 +4,8 @@ Words are compared in lower case without punctuation. Where a few neighbouring w
 of a document equal those of a benchmark item, both are laid side by side at that place
 and compared word by word over their whole length: the longest overlap is reported when
 it has at least 13 words (or the whole item, if it is shorter) of which at least 80 %
-agree, the first and the last among them.
+agree, the first and the last among them. Every such overlap has four equal words in a
+row, or three on both sides of a replaced one, so none is missed.
 
 Items of five to eleven words are found by their first five words; shorter ones are
 too common to mean anything and are ignored, as are null texts. The benchmark is read
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from alertwise.llm import text as tx
 
 #: 1: the word counts; 0: it is ignored.
-MASKS = ("111010110111", "110111011011", "101101111101")
+MASKS = ("1111", "1110111")
 SHORT_MASK = "11111"
 #: Items with fewer words are found by the short mask alone.
 SHORT_ITEM = 12

@@ -88,6 +88,17 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert decontaminate.find(df, benchmark.limit(0)).count() == 0
 
 
+def test_no_benchmark_overlap_of_enough_equal_words_is_missed():
+    # Made up: every length from 13 to 30 words, with as many inner words replaced as the rule allows.
+    random = np.random.default_rng(5)
+    items = [prose(1000 + i, 13 + i % 18).replace(".", "").split() for i in range(900)] + [prose(999, 15).replace(".", "").split()]
+    replaced = [set(random.choice(np.arange(1, len(x) - 1), len(x) // 5, replace=False)) for x in items[:-1]] + [{3, 7, 11}]
+    texts = [" ".join(["before"] * 3 + ["other" if k in r else w for k, w in enumerate(x)] + ["after"] * 3) for x, r in zip(items, replaced)]
+    block = decontaminate.seeds(np.arange(len(items)), pa.array([" ".join(x) for x in items]))
+    got = {t: rest for t, i, *rest in decontaminate.overlaps(pa.array(texts), block) if t == i}
+    assert got == {i: [3, len(x), len(x) - len(r)] for i, (x, r) in enumerate(zip(items, replaced))}
+
+
 def test_benchmark_passage_behind_a_long_gap():
     item = prose(9, 51).split()
     block = decontaminate.seeds(np.array([7]), pa.array([" ".join(item)]))
