@@ -5,7 +5,8 @@ gives each one a probability per domain. Projected gradient descent then finds a
 for every document, 0 or more, such that the expected tokens of each domain (rate x
 tokens x probability, summed over the corpus) come closest to the targets in the least
 squares sense. Rates start at 1 and every step is one pass over a narrow table; only the
-domains' totals reach the driver.
+domains' totals reach the driver. Tokens are those of the tokenizer that will encode the
+corpus, as languages differ in how many a word takes.
 
 By default the token budget is the smallest at which no domain has to shrink, so scarce
 domains are repeated and nothing is thrown away.
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from alertwise.llm import logistic
 from alertwise.llm import text as tx
+from alertwise.llm.tokens import encoder
 from alertwise.session import new_work_dir
 
 #: Default targets are the domains' shares to this power: below 1, scarce domains gain.
@@ -50,16 +52,16 @@ def fit(documents: DataFrame, labels: DataFrame, rows: int = logistic.SAMPLE_ROW
     return names, logistic.fit(x, y, len(names))
 
 
-def posteriors(documents: DataFrame, model: logistic.Logistic) -> DataFrame:
-    """``doc_id``, number of words and a probability per domain."""
+def posteriors(documents: DataFrame, model: logistic.Logistic, tokenizer: str) -> DataFrame:
+    """``doc_id``, number of tokens and a probability per domain."""
     schema = "doc_id long, n_tokens long, membership array<double>"
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for s in tx.slices(batches):
-            words = tx.Bytes(s.column("text")).spans(tx.WHITE_SPACE)
+            n = encoder(tokenizer, False).count(s.column("text"))
             p = model.probabilities(logistic.features(s.column("text")))
             lists = pa.ListArray.from_arrays((np.arange(len(p) + 1) * p.shape[1]).astype(np.int32), p.ravel())
-            yield tx.batch_of(schema, [s.column("doc_id"), np.bincount(words.text, minlength=len(p)), lists])
+            yield tx.batch_of(schema, [s.column("doc_id"), n, lists])
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(rows, schema)
 
@@ -124,14 +126,14 @@ def solve(table: DataFrame, classes: int, targets: Optional[np.ndarray] = None,
     return steps
 
 
-def mix(documents: DataFrame, names: list[str], model: logistic.Logistic, targets: Optional[dict[str, float]] = None) -> tuple[DataFrame, np.ndarray]:
+def mix(documents: DataFrame, names: list[str], model: logistic.Logistic, tokenizer: str, targets: Optional[dict[str, float]] = None) -> tuple[DataFrame, np.ndarray]:
     """Per document: ``doc_id, n_tokens``, its most likely ``domain``, ``rate`` and whole ``copies``; and the gradient steps.
 
-    ``copies`` is the rate rounded up or down by a hash of the id, so that its mean is the rate.
+    ``tokenizer`` is a ``.json`` file that every executor has. ``copies`` is the rate rounded up or down by a hash of the id, so that its mean is the rate.
     """
     spark = documents.sparkSession
     path = new_work_dir(spark, "mixing")
-    posteriors(documents, model).write.parquet(path)
+    posteriors(documents, model, tokenizer).write.parquet(path)
     table = spark.read.parquet(path)
     steps = solve(table, len(names), [targets.get(n, 0.0) for n in names] if targets else None)
     schema = "doc_id long, n_tokens long, domain string, rate double, copies long"

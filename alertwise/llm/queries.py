@@ -31,7 +31,7 @@ def mix_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to repeat each document so that scarce languages gain weight."""
     documents = table(spark, data_dir, "documents")
     names, model = mixing.fit(documents, documents.select("doc_id", F.col("lang").alias("domain")))
-    return mixing.mix(documents, names, model)[0]
+    return mixing.mix(documents, names, model, tokenizer("byte_bpe_50k.json"))[0]
 
 
 def token_index(spark: SparkSession, data_dir: str) -> DataFrame:

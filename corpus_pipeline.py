@@ -30,7 +30,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def balance_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     names, model = mixing.fit(docs, docs.select("doc_id", F.col("lang").alias("domain")))
-    return mixing.repeat(docs, model, mixing.mix(docs, names, model)[1])
+    return mixing.repeat(docs, model, mixing.mix(docs, names, model, queries.tokenizer("byte_bpe_50k.json"))[1])
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

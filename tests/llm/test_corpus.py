@@ -108,7 +108,9 @@ def test_benchmark_passage_behind_a_long_gap():
 
 def test_mixing_meets_targets(spark, documents):
     names, model = mixing.fit(documents, documents.select("doc_id", F.col("source").alias("domain")))
-    mixed, steps = mixing.mix(documents, names, model)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    mixed, steps = mixing.mix(documents, names, model, path)
+    assert {r.doc_id: r.n_tokens for r in mixed.collect()} == {r.doc_id: r.n_tokens for r in tokens.count_tokens(documents, path).collect()}
     assert mixed.where("rate < 0 or copies < 0").isEmpty() and mixed.count() == documents.count()
     membership, n = np.eye(3)[[0] * 6 + [1] * 3 + [2]], 100.0
     rows = [(i, int(n), m.tolist()) for i, m in enumerate(membership)]
