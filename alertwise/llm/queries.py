@@ -1,18 +1,19 @@
 """The corpus jobs over a data folder.
 
 Each takes ``(spark, data_dir)``; the folder holds ``documents``, ``labels`` and
-``benchmark`` as ``<name>.parquet``. Tokenizer files are found in the folder that the
+``benchmark``, and ``embeddings``, as ``<name>.parquet``. Tokenizer files are found in the folder that the
 environment variable ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertwise.llm import credentials, decontaminate, mixing, near_duplicates, quality_classifier, quality_rules, token_files, tokens, toxicity
+from alertwise.llm import credentials, decontaminate, infill, mixing, near_duplicates, ngram_join, quality_classifier, quality_rules, token_files, tokens, toxicity, vector_codes
 from alertwise.session import new_work_dir
 from alertwise.sources.tables import table_path
 
@@ -90,3 +91,25 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     grammar = toxicity.fit(documents, table(spark, data_dir, "labels").where(~held_out))
     scored = toxicity.score(documents, grammar)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte codes of all vectors, with their errors, alone and summed by label."""
+    codes, books = vector_codes.encoded(spark, table(spark, data_dir, "embeddings"), keep=["label"])
+    by_label = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    found = codes.join(by_label, F.col("label").eqNullSafe(F.col("_label")))
+    return found.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of documents with mostly the same runs of four words that each document belongs to."""
+    return ngram_join.classes(table(spark, data_dir, "documents"))
+
+
+def infill_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for filling in the middle, with digests of the result and of the text restored from it."""
+    path = new_work_dir(spark, "frames")
+    infill.store(table(spark, data_dir, "documents")).write.parquet(path)
+    found = infill.digests(infill.rearrange(spark.read.parquet(path)))
+    return found.withColumnRenamed("n_units", "n")
