@@ -86,11 +86,12 @@ def _pieces(text: bytes) -> Iterator[bytes]:
 
 
 def elements(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """As :func:`_elements`, in memory that a long text's number of words bounds, not its length."""
-    lowered = pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
-    if len(lowered) > 1 or (pc.binary_length(lowered)[0].as_py() if len(lowered) else 0) <= PIECE_BYTES:
-        return _elements(lowered)
-    found = [np.unique(_elements(pa.array([x], pa.large_binary()).cast(pa.large_string()))[0]) for x in _pieces(lowered[0].as_py().encode())]
+    """As :func:`_elements`, with A to Z in lower case, in memory that a long text's number of words bounds, not its length."""
+    raw, offsets = tx.utf8(texts)
+    lowered = np.where((raw >= ord("A")) & (raw <= ord("Z")), raw | 0x20, raw).tobytes()
+    if len(texts) != 1 or len(raw) <= PIECE_BYTES:
+        return _elements(pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets.tobytes()), pa.py_buffer(lowered)))
+    found = [np.unique(_elements(pa.array([x], pa.large_binary()).cast(pa.large_string()))[0]) for x in _pieces(lowered)]
     h = np.concatenate(found)
     return h, np.zeros(len(h), np.int64)
 

@@ -95,3 +95,10 @@ def test_bitmaps_never_overstate_the_difference():
         b = np.concatenate([a[:both], r.integers(1, 2**63, m - both).astype(np.uint64)])
         x, y = ngram_join._bits(ngram_join.bitmaps(np.concatenate([a, b]), np.array([n, m])))
         assert np.bitwise_count(x ^ y).sum() <= n + m - 2 * both
+
+
+def test_part_of_a_column_has_the_elements_of_its_own_texts():
+    texts = pa.array(["A b c d e", "F g H i", None, "J k L m N"])
+    h, text = ngram_join.elements(texts.slice(1, 3))
+    alone = [ngram_join.elements(pa.array([t]))[0].tolist() for t in ("f g h i", "j k l m n")]
+    assert h.tolist() == alone[0] + alone[1] and text.tolist() == [0, 2, 2]
