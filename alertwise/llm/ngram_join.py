@@ -28,7 +28,6 @@ from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -135,18 +134,23 @@ def band(n: np.ndarray) -> np.ndarray:
     return np.floor(np.log(np.maximum(n, 1)) / np.log(100 / SIMILAR) + 1e-9).astype(np.int32)
 
 
+def width(band: np.ndarray) -> np.ndarray:
+    """Bits of a band's bitmaps: a power of two, at least 64, and at least four times the smallest sets' elements."""
+    return 64 << np.ceil(np.maximum(np.log2(100 / SIMILAR) * band - 4, 0)).astype(np.int64)
+
+
 def bitmaps(h: np.ndarray, n: np.ndarray) -> list[bytes]:
-    """Per set a bitmap of four or more bits per element, a power of two, at least 64.
+    """A bitmap per set, as long as its size band asks for.
 
     A bit says whether an odd number of elements fall on it. So two bitmaps differ in no more
     bits than the sets have elements that the other lacks, also after folding one in half.
     """
-    width = 64 << np.ceil(np.log2(np.maximum(n / 16, 1))).astype(np.int64)
-    begin = np.cumsum(width) - width
+    bits = width(band(n))
+    begin = np.cumsum(bits) - bits
     owner = np.repeat(np.arange(len(n)), n)
-    at = begin[owner] + (tx.mix(h, 31) & (width[owner] - 1).astype(np.uint64)).astype(np.int64)
-    bits = np.packbits((np.bincount(at, minlength=int(width.sum())) & 1).astype(np.uint8), bitorder="little").tobytes()
-    return [bits[a : a + w] for a, w in zip((begin // 8).tolist(), (width // 8).tolist())]
+    at = begin[owner] + (tx.mix(h, 31) & (bits[owner] - 1).astype(np.uint64)).astype(np.int64)
+    packed = np.packbits((np.bincount(at, minlength=int(bits.sum())) & 1).astype(np.uint8), bitorder="little").tobytes()
+    return [packed[a : a + w] for a, w in zip((begin // 8).tolist(), (bits // 8).tolist())]
 
 
 def signatures(documents: DataFrame, slots: np.ndarray, levels: np.ndarray) -> DataFrame:
@@ -168,11 +172,12 @@ def signatures(documents: DataFrame, slots: np.ndarray, levels: np.ndarray) -> D
     return documents.mapInArrow(rows, SIGNED)
 
 
-def _bits(bitmaps: list[bytes]) -> np.ndarray:
-    """Bitmaps as rows of 64-bit words, longer ones folded to the length of the shortest."""
-    width = min(map(len, bitmaps)) // 8
-    folded = [np.bitwise_xor.reduce(np.frombuffer(b, np.uint64).reshape(-1, width), axis=0) for b in bitmaps]
-    return np.stack(folded)
+def folded(bitmap: bytes, bits: int) -> bytes:
+    """A bitmap at a shorter length."""
+    while 8 * len(bitmap) > bits:
+        half = len(bitmap) // 2
+        bitmap = (int.from_bytes(bitmap[:half], "little") ^ int.from_bytes(bitmap[half:], "little")).to_bytes(half, "little")
+    return bitmap
 
 
 def may_be_similar(n: np.ndarray, m: np.ndarray, differing: np.ndarray) -> np.ndarray:
@@ -181,21 +186,78 @@ def may_be_similar(n: np.ndarray, m: np.ndarray, differing: np.ndarray) -> np.nd
     return 100 * overlap >= SIMILAR * (n + m - overlap)
 
 
-def tile_pairs(tile: pa.Table) -> pa.Table:
-    """Pairs ``a, b`` of a tile that are in different groups and may be similar."""
-    order = pc.sort_indices(tile.column("doc_id"))
-    tile = tile.take(order)
-    ids, group, n, upper, block = (tile.column(c).to_numpy() for c in ("doc_id", "component", "n_shingles", "upper", "block"))
-    bits = _bits(tile.column("bitmap").to_pylist())
-    low, high = tile.column("low")[0].as_py(), tile.column("high")[0].as_py()
-    found = []
-    for i in np.flatnonzero(~upper.astype(bool)):
-        other = np.flatnonzero((group != group[i]) & (upper | (ids > ids[i])) & ((block != block[i]) | (low == high)))
-        differing = np.bitwise_count(bits[other] ^ bits[i]).sum(1, dtype=np.int64)
-        b = ids[other[may_be_similar(n[i], n[other], differing)]]
-        found.append(np.stack([np.minimum(b, ids[i]), np.maximum(b, ids[i])]))
-    a, b = np.concatenate(found, 1) if found else np.zeros((2, 0), np.int64)
-    return pa.table({"a": a, "b": b})
+def likely(pairs: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` that may be similar by their sizes ``n_a, n_b`` and their bitmaps ``map_a, map_b``."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            differing = []
+            for x, y in zip(batch.column("map_a").to_pylist(), batch.column("map_b").to_pylist()):
+                bits = 8 * min(len(x), len(y))
+                differing.append((int.from_bytes(folded(x, bits), "little") ^ int.from_bytes(folded(y, bits), "little")).bit_count())
+            n, m = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
+            yield batch.select(["a", "b"]).filter(pa.array(may_be_similar(n, m, np.array(differing, np.int64))))
+
+    return pairs.mapInArrow(rows, "a long, b long")
+
+
+_TILE = ["key", "band", "low", "high"]
+
+
+def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Batches of sorted tiles, cut where a tile begins, with each row's distance to the end of its tile."""
+    waiting: list[pa.RecordBatch] = []
+
+    def ready(table: pa.Table, last: bool) -> tuple[pa.Table, np.ndarray]:
+        same = np.ones(max(table.num_rows - 1, 0), bool)
+        for c in _TILE:
+            x = table.column(c).to_numpy()
+            same &= x[1:] == x[:-1]
+        ends = np.append(np.flatnonzero(~same) + 1, table.num_rows)
+        if not last:
+            ends = ends[:-1]
+        rows = np.arange(ends[-1] if len(ends) else 0)
+        return table.slice(0, len(rows)), ends[np.searchsorted(ends, rows, side="right")] - rows
+
+    for batch in batches:
+        waiting.append(batch)
+        table = pa.Table.from_batches(waiting)
+        found = ready(table, False)
+        if len(found[1]):
+            yield found
+            waiting = table.slice(len(found[1])).combine_chunks().to_batches()
+    if waiting:
+        yield ready(pa.Table.from_batches(waiting), True)
+
+
+def tile_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs ``a, b`` inside sorted tiles that are in different groups and may be similar.
+
+    Every row is compared with the next one of its tile, then with the one after that, and so
+    on, for all tiles of a batch at once.
+    """
+    for table, left in whole_tiles(batches):
+        ids, group, n, block, tile_band, low, high = (table.column(c).to_numpy() for c in ("doc_id", "component", "n_shingles", "block", "band", "low", "high"))
+        upper = table.column("upper").to_numpy().astype(bool)
+        bits = width(np.maximum(tile_band, 0))
+        maps = [folded(m, w) for m, w in zip(table.column("bitmap").to_pylist(), bits.tolist())]
+        words = np.frombuffer(b"".join(maps), np.uint64)
+        begin = np.cumsum(bits // 64) - bits // 64
+        for length in np.unique(bits // 64):
+            rows, step = np.flatnonzero(bits // 64 == length), 1
+            place = np.zeros(len(ids), np.int64)
+            place[rows] = np.arange(len(rows))
+            matrix = words[begin[rows][:, None] + np.arange(length)]
+            while len(rows := rows[left[rows] > step]):
+                a, b = rows, rows + step
+                open_ = (group[a] != group[b]) & ~(upper[a] & upper[b]) & ((low[a] == high[a]) | (block[a] != block[b]))
+                a, b = a[open_], b[open_]
+                differing = np.bitwise_count(matrix[place[a]] ^ matrix[place[b]]).sum(1, dtype=np.int64)
+                chosen = may_be_similar(n[a], n[b], differing)
+                a, b = ids[a[chosen]], ids[b[chosen]]
+                if len(a):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+                step += 1
 
 
 def similar(pairs: DataFrame) -> DataFrame:
@@ -228,15 +290,16 @@ def classes(documents: DataFrame) -> DataFrame:
     copies = stored(signed.where("n_shingles > 0").groupBy("copy_a", "copy_b").agg(F.min("doc_id").alias("doc_id")), "copies")
 
     # Most elements are in one set only and go at once.
-    shared = signed.select("copy_a", F.explode("first").alias("key")).groupBy("key").agg(F.min("copy_a").alias("low"), F.max("copy_a").alias("high")).where("low <> high")
-    sharing = signed.select("doc_id", "n_shingles", "band", F.explode("first").alias("key")).join(shared.select("key"), "key")
+    shared = signed.select("copy_a", F.explode("first").alias("key")).groupBy("key").agg(F.min("copy_a").alias("low"), F.max("copy_a").alias("high"))
+    shared = stored(shared.where("low <> high").select("key"), "shared")
+    sharing = signed.select("doc_id", "n_shingles", "band", F.explode("first").alias("key")).join(shared, "key", "left_semi")
     members = stored(sharing.join(copies.select("doc_id").distinct(), "doc_id", "left_semi"), "members")
-    maps = signed.select("doc_id", "bitmap")
+    maps = signed.select("doc_id", "n_shingles", "bitmap")
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
         """Decide pairs on their sets; only the texts of their documents are read again."""
-        pairs = stored(pairs.distinct(), f"{name}-pairs")
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        pairs = stored(pairs, f"{name}-pairs")
+        ends = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), f"{name}-ends")
 
         def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for s in tx.slices(batches):
@@ -248,23 +311,23 @@ def classes(documents: DataFrame) -> DataFrame:
         side = lambda x: found.select(F.col("doc_id").alias(x), F.col("elements").alias(f"set_{x}"))
         return stored(similar(pairs.join(side("b"), "b").join(side("a"), "a")), name)
 
-    # Ids are in another order for each element, so a document meets different others.
-    picked = F.col("doc_id").bitwiseXOR(F.col("key"))
-    hubs = members.groupBy("key", "band").agg(F.min(picked).bitwiseXOR(F.col("key")).alias("hub"))
-    stars = members.join(hubs, ["key", "band"]).where("doc_id <> hub").select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"))
-    first = linked(stars, "first")
+    # The smallest id of a group of copies is the one that most of them meet, whatever element they share.
+    hubs = members.groupBy("key", "band").agg(F.min("doc_id").alias("a"))
+    stars = members.join(hubs, ["key", "band"]).where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct()
+    side = lambda x: maps.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("bitmap").alias(f"map_{x}"))
+    first = linked(likely(stars.join(side("b"), "b").join(side("a"), "a")), "first")
 
     groups = components(first, f"{work}/groups").withColumnRenamed("node", "doc_id")
     grouped = members.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     # A tile's second size band is the next larger one.
-    banded = grouped.select("key", "doc_id", "n_shingles", "component", F.explode(F.array(F.struct("band", F.lit(False).alias("upper")), F.struct((F.col("band") - 1).alias("band"), F.lit(True).alias("upper")))).alias("side"))
-    banded = stored(banded.select("key", "side.*", "doc_id", "n_shingles", "component"), "banded")
+    sides = F.array(F.struct("band", F.lit(False).alias("upper")), F.struct((F.col("band") - 1).alias("band"), F.lit(True).alias("upper")))
+    banded = stored(grouped.select("key", "doc_id", "component", F.explode(sides).alias("side")).select("key", "side.*", "doc_id", "component"), "banded")
     open_ = banded.groupBy("key", "band").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.min("upper").alias("upper"))
-    open_ = open_.where("low <> high and not upper").select("key", "band", F.ceil(F.col("n") / TILE).cast("int").alias("blocks"))
-    tiled = banded.join(open_, ["key", "band"]).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    open_ = stored(open_.where("low <> high and not upper").select("key", "band", F.ceil(F.col("n") / TILE).cast("int").alias("blocks")), "open")
+    tiled = banded.join(open_, ["key", "band"]).join(maps, "doc_id").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
     tiled = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tiled = tiled.select("key", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "upper", "doc_id", "n_shingles", "component")
-    pairs = tiled.join(maps, "doc_id").groupBy("key", "band", "low", "high").applyInArrow(tile_pairs, "a long, b long")
+    tiled = tiled.select("key", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "upper", "doc_id", "n_shingles", "component", "bitmap")
+    pairs = tiled.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(tile_pairs, "a long, b long").distinct()
     joined = components(first.unionByName(linked(pairs, "second")), f"{work}/all")
 
     of_copy = copies.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("copy_a", "copy_b", F.coalesce("component", "doc_id").alias("component_id"))

@@ -93,8 +93,9 @@ def test_bitmaps_never_overstate_the_difference():
     for n, m, both in [(10, 12, 9), (100, 110, 90), (900, 1000, 800), (500, 520, 0)]:
         a = r.integers(1, 2**63, n).astype(np.uint64)
         b = np.concatenate([a[:both], r.integers(1, 2**63, m - both).astype(np.uint64)])
-        x, y = ngram_join._bits(ngram_join.bitmaps(np.concatenate([a, b]), np.array([n, m])))
-        assert np.bitwise_count(x ^ y).sum() <= n + m - 2 * both
+        x, y = ngram_join.bitmaps(np.concatenate([a, b]), np.array([n, m]))
+        x, y = (np.frombuffer(ngram_join.folded(z, 8 * min(len(x), len(y))), np.uint8) for z in (x, y))
+        assert np.bitwise_count(x ^ y).sum() <= n + m - 2 * both and 8 * len(x) >= min(3 * n, 64)
 
 
 def test_part_of_a_column_has_the_elements_of_its_own_texts():
