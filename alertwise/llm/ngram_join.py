@@ -322,8 +322,11 @@ def classes(documents: DataFrame) -> DataFrame:
     # A tile's second size band is the next larger one.
     sides = F.array(F.struct("band", F.lit(False).alias("upper")), F.struct((F.col("band") - 1).alias("band"), F.lit(True).alias("upper")))
     banded = stored(grouped.select("key", "doc_id", "component", F.explode(sides).alias("side")).select("key", "side.*", "doc_id", "component"), "banded")
-    open_ = banded.groupBy("key", "band").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.min("upper").alias("upper"))
-    open_ = stored(open_.where("low <> high and not upper").select("key", "band", F.ceil(F.col("n") / TILE).cast("int").alias("blocks")), "open")
+    # Documents that have a passage in common share many elements; one tile serves all elements with the same members.
+    marks = [F.bit_xor(F.xxhash64("doc_id", "upper", F.lit(i))).alias(f"mark_{i}") for i in (0, 1)]
+    open_ = banded.groupBy("key", "band").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.min("upper").alias("upper"), *marks)
+    open_ = open_.where("low <> high and not upper").groupBy("band", "n", "mark_0", "mark_1").agg(F.min("key").alias("key"))
+    open_ = stored(open_.select("key", "band", F.ceil(F.col("n") / TILE).cast("int").alias("blocks")), "open")
     tiled = banded.join(open_, ["key", "band"]).join(maps, "doc_id").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
     tiled = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     tiled = tiled.select("key", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "upper", "doc_id", "n_shingles", "component", "bitmap")
