@@ -135,8 +135,11 @@ def band(n: np.ndarray) -> np.ndarray:
 
 
 def width(band: np.ndarray) -> np.ndarray:
-    """Bits of a band's bitmaps: a power of two, at least 64, and at least four times the smallest sets' elements."""
-    return 64 << np.ceil(np.maximum(np.log2(100 / SIMILAR) * band - 4, 0)).astype(np.int64)
+    """Bits of a band's bitmaps: a power of two, at least 64, and at least as many as the smallest sets have elements.
+
+    Sets that have little in common then differ in a third of the bits or more, twice what similar ones may.
+    """
+    return 64 << np.ceil(np.maximum(np.log2(100 / SIMILAR) * band - 6, 0)).astype(np.int64)
 
 
 def bitmaps(h: np.ndarray, n: np.ndarray) -> list[bytes]:
@@ -292,24 +295,24 @@ def classes(documents: DataFrame) -> DataFrame:
     # Most elements are in one set only and go at once.
     shared = signed.select("copy_a", F.explode("first").alias("key")).groupBy("key").agg(F.min("copy_a").alias("low"), F.max("copy_a").alias("high"))
     shared = stored(shared.where("low <> high").select("key"), "shared")
-    sharing = signed.select("doc_id", "n_shingles", "band", F.explode("first").alias("key")).join(shared, "key", "left_semi")
+    sharing = signed.select("doc_id", "band", F.explode("first").alias("key")).join(shared, "key", "left_semi")
     members = stored(sharing.join(copies.select("doc_id").distinct(), "doc_id", "left_semi"), "members")
     maps = signed.select("doc_id", "n_shingles", "bitmap")
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
         """Decide pairs on their sets; only the texts of their documents are read again."""
         pairs = stored(pairs, f"{name}-pairs")
-        ends = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), f"{name}-ends")
 
         def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for s in tx.slices(batches):
                 h, n = sets(s.column("text"), slots, levels)
                 ends = np.cumsum(n)
-                yield tx.batch_of("doc_id long, elements binary", [s.column("doc_id"), pa.array([h[e - k : e].tobytes() for e, k in zip(ends, n)], pa.binary())])
+                yield tx.batch_of("a long, b long, elements binary", [s.column("a"), s.column("b"), pa.array([h[e - k : e].tobytes() for e, k in zip(ends, n)], pa.binary())])
 
-        found = stored(texts.join(ends, "doc_id", "left_semi").mapInArrow(rows, "doc_id long, elements binary"), f"{name}-sets")
-        side = lambda x: found.select(F.col("doc_id").alias(x), F.col("elements").alias(f"set_{x}"))
-        return stored(similar(pairs.join(side("b"), "b").join(side("a"), "a")), name)
+        # The first documents of the pairs are few; the others' sets are sent to them.
+        with_sets = lambda ends, on: texts.join(ends, texts["doc_id"] == ends[on]).select("a", "b", "text").mapInArrow(rows, "a long, b long, elements binary")
+        of_a = with_sets(pairs.groupBy("a").agg(F.min("b").alias("b")), "a").select("a", F.col("elements").alias("set_a"))
+        return stored(similar(with_sets(pairs, "b").withColumnRenamed("elements", "set_b").join(of_a, "a")), name)
 
     # The smallest id of a group of copies is the one that most of them meet, whatever element they share.
     hubs = members.groupBy("key", "band").agg(F.min("doc_id").alias("a"))

@@ -95,7 +95,7 @@ def test_bitmaps_never_overstate_the_difference():
         b = np.concatenate([a[:both], r.integers(1, 2**63, m - both).astype(np.uint64)])
         x, y = ngram_join.bitmaps(np.concatenate([a, b]), np.array([n, m]))
         x, y = (np.frombuffer(ngram_join.folded(z, 8 * min(len(x), len(y))), np.uint8) for z in (x, y))
-        assert np.bitwise_count(x ^ y).sum() <= n + m - 2 * both and 8 * len(x) >= min(3 * n, 64)
+        assert np.bitwise_count(x ^ y).sum() <= n + m - 2 * both and 64 * len(x) >= 3 * n
 
 
 def test_part_of_a_column_has_the_elements_of_its_own_texts():
