@@ -1,7 +1,7 @@
 """Token ids of a corpus as compact files.
 
 Documents are stored in ascending order of ``doc_id``. Each row of a file is a block of
-about two megabytes of text: the block's distinct ids from the most to the least
+about four megabytes of text: the block's distinct ids from the most to the least
 frequent one, and every token as its place in that list. Places take one to four bytes
 each, the frequent ones one; their lengths stand apart in control bytes, two bits per
 token. Reading looks up each control byte in a table of four lengths, so no token is
@@ -64,7 +64,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int) -
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, first = TaskContext.get().partitionId(), 0
-        for s in tx.slices(batches, rows=20_000):
+        for s in tx.slices(batches, size=2 * tx.SLICE_BYTES, rows=20_000):
             ids, lengths = encoder(tokenizer, True).encode(s.column("text"), end_id)
             doc_ids = pa.ListArray.from_arrays(pa.array([0, s.num_rows], pa.int32()), s.column("doc_id"))
             packed = [pa.array([x], pa.binary()) for x in pack(ids)]
