@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertwise.functions.coerce import event_time
-from alertwise.operators import population, quality, reports, scoring
+from alertwise.operators import cleaning, customers, population, quality, reports, scoring
 from alertwise.schema import ALERT_COLUMNS
 from alertwise.session import new_work_dir
 from alertwise.sources import archive, messages, tables
-from alertwise.streaming import alert_job, live
+from alertwise.streaming import alert_job, bursts, history, live
 
 
 # ---- inputs ------------------------------------------------------------------
@@ -53,6 +53,14 @@ def load_alert_archive_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.strict_file_report(alert_lines(spark, data_dir))
 
 
+def compact_alert_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the archive's many small files as one table by event date, copies of a file
+    counting once, and return it."""
+    path = new_work_dir(spark, "alert-table")
+    archive.write_alert_table(archive.parse_alert_lines(alert_lines(spark, data_dir), copies=False), path)
+    return archive.read_alert_table(spark, path)
+
+
 def alert_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.alert_count(archived_alerts(spark, data_dir))
 
@@ -272,7 +280,11 @@ def alert_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored transactions' alerts as CSV part files and read them back."""
     path = new_work_dir(spark, "alerts-csv")
     alert_job.write_alert_files(batch_alerts(transactions(spark, data_dir)), path)
-    return archive.read_written_alerts(spark, path, as_written=False)
+    return archive.load_alert_archive(spark, path)
+
+
+def unusual_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.unusual_amounts(transactions(spark, data_dir))
 
 
 # ---- the message feed ---------------------------------------------------------------
@@ -289,6 +301,16 @@ def quarantine_unparsable_messages(spark: SparkSession, data_dir: str) -> DataFr
     return spark.read.parquet(path)
 
 
+def clean_transaction_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the messages' distinct transactions as a table, and records without any value to
+    an output of their own; return the table."""
+    path = new_work_dir(spark, "transactions")
+    records = raw_messages(spark, data_dir)
+    cleaning.useless_messages(records).write.parquet(f"{path}/set-aside")
+    cleaning.clean_transactions(records).write.parquet(f"{path}/transactions")
+    return spark.read.parquet(f"{path}/transactions")
+
+
 def field_type_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.field_type_errors(raw_messages(spark, data_dir))
 
@@ -348,6 +370,25 @@ def console_alert_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_job.alert_stream(raw_messages(spark, data_dir))
 
 
+def enrich_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed messages' alerts with their customers' history in the archive into a
+    folder; return its rows."""
+    path = new_work_dir(spark, "alerts-with-history")
+    known = history.store_history(spark, archived_alerts(spark, data_dir), f"{path}/customers")
+    enriched = history.with_history(alert_job.alert_stream(_message_stream(spark, data_dir)), known)
+    history.start_history_sink(enriched, f"{path}/alerts", f"{path}/checkpoint", {"availableNow": True}).awaitTermination()
+    return spark.read.schema(enriched.schema).parquet(f"{path}/alerts")
+
+
+def live_transaction_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed messages into the report of customers with several transactions
+    within an hour; return its final state."""
+    path = new_work_dir(spark, "bursts")
+    found = bursts.bursts(_message_stream(spark, data_dir))
+    bursts.start_burst_report(found, f"{path}/report", f"{path}/checkpoint", {"availableNow": True}).awaitTermination()
+    return bursts.read_bursts(spark, f"{path}/report")
+
+
 def _live(spark: SparkSession, data_dir: str, report_of) -> DataFrame:
     out = new_work_dir(spark, "live-report")
     report = report_of(alert_job.alert_stream(_message_stream(spark, data_dir)))

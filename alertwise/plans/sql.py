@@ -114,9 +114,8 @@ FROM n WHERE nxt - "offset" > 1
 # are skipped; columns map by header name.
 ARCHIVE_CTE = r"""
 lines AS (
-  SELECT file_name, line_no, line,
-         line_no > 1 AND line IS NOT NULL AND line <> '' AS is_data,
-         regexp_extract_all(',' || line, ',("(?:[^"\\]|\\.)*"|[^,]*)', 1) AS toks
+  SELECT file_name, line_no, line, line_no > 1 AS is_data,
+         regexp_extract_all(CASE WHEN line_no > 0 THEN ',' || COALESCE(line, '') END, ',("(?:[^"\\]|\\.)*"|[^,]*)', 1) AS toks
   FROM alert_lines WHERE regexp_matches(file_name, '(^|/)part-[^/]*\.csv$')
 ),
 files AS (

@@ -18,10 +18,11 @@ own row, with no aggregation, join or shuffle. The line-table path above is
 for archives landed one row per line.
 
 Only files whose name is ``part-*.csv`` count, at any depth. Zero-byte and
-header-only files contribute nothing. Blank lines are skipped, as Spark's CSV
-reader skips them, and so are null lines of a landed table. When a folder is
-read, a quoted value may hold line breaks: files are cut into records at line
-breaks outside quotes.
+header-only files contribute nothing. Every line after the header is data: a blank
+line has one field, so it makes a file of several columns unreadable instead of
+hiding damage, and a null line of a landed table counts as a blank one. When a
+folder is read, a quoted value may hold line breaks: files are cut into records at
+line breaks outside quotes.
 
 The archive is scanned twice, once for the per-file aggregate and once for the
 data lines; no data line is shuffled unless the per-file table is too large to
@@ -38,6 +39,7 @@ from urllib.parse import unquote
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from alertwise.functions.coerce import event_time, instant, number, whole_number
 from alertwise.functions.csvline import field_value, field_values, header_names, tokens
@@ -56,18 +58,22 @@ _RECORD = r'(?s)((?:"(?:[^"\\]++|\\.)*+"|[^\n"]++|")*+)\n'
 
 def part_file_lines(lines: DataFrame, any_name: bool = False) -> DataFrame:
     """Lines of part files only (of every file with ``any_name``), with ``is_data``
-    (a non-blank line after the header) and ``n_fields`` (its field count)."""
-    is_data = (F.col("line_no") > 1) & F.col("line").isNotNull() & (F.col("line") != "")
+    (a line after the header) and ``n_fields`` (its field count). Null lines become
+    blank ones, but for the one that stands for a zero-byte file. ``mark_0`` and
+    ``mark_1`` are hashes of the line as it is and its number."""
+    is_data = F.col("line_no") > 1
     kept = lines if any_name else lines.filter(F.col("file_name").rlike(PART_FILE_PATTERN))
     return (
-        kept.withColumn("is_data", is_data)
+        kept.withColumns({"is_data": is_data, **{f"mark_{i}": F.xxhash64("line_no", "line", F.lit(i)) for i in (0, 1)}})
+        .withColumn("line", F.when(F.col("line_no") > 0, F.coalesce("line", F.lit(""))))
         .withColumn("n_fields", F.when(is_data, F.size(tokens(F.col("line")))))
     )
 
 
 def file_layouts(lines: DataFrame, any_name: bool = False) -> DataFrame:
     """One row per part file: its header line, header field count (0 without a
-    header), number of data lines, and whether every data line fits the header.
+    header), number of data lines, whether every data line fits the header, and two
+    digests that copies of the file share, in whatever order its lines arrive.
 
     One aggregation with map-side partial results does it all, so a file holding
     most of the lines does not load one task: field counts reduce to a min and a
@@ -79,11 +85,13 @@ def file_layouts(lines: DataFrame, any_name: bool = False) -> DataFrame:
         F.min("n_fields").alias("min_fields"),
         F.max("n_fields").alias("max_fields"),
         F.collect_list(F.when(F.col("line_no") == 1, F.col("line"))).alias("headers"),
+        F.bit_xor("mark_0").alias("mark_0"),
+        F.bit_xor("mark_1").alias("mark_1"),
     )
     header = F.col("header")
     n_columns = F.when(header.isNotNull(), F.size(tokens(header))).otherwise(F.lit(0))
     return (
-        per_file.select("file_name", "n_rows", "min_fields", "max_fields", F.get(F.col("headers"), 0).alias("header"))
+        per_file.select("file_name", "n_rows", "min_fields", "max_fields", F.get(F.col("headers"), 0).alias("header"), "mark_0", "mark_1")
         .withColumn("n_columns", n_columns.cast("int"))
         .withColumn(
             "readable",
@@ -123,13 +131,17 @@ def _typed(raw: DataFrame, as_written: bool = False) -> DataFrame:
     return cast.select(F.inline(F.array(row)))
 
 
-def parse_alert_lines(lines: DataFrame, as_written: bool = False, any_name: bool = False) -> DataFrame:
+def parse_alert_lines(lines: DataFrame, as_written: bool = False, any_name: bool = False, copies: bool = True) -> DataFrame:
     """Tolerant read: the typed alerts of every readable part file, repeats kept.
 
     With ``as_written`` the rows keep the alert job's layout (see :func:`_typed`);
-    with ``any_name`` files count whatever their name.
+    with ``any_name`` files count whatever their name. Without ``copies``, files that
+    are equal line by line count once, whatever their names.
     """
     layouts = file_layouts(lines, any_name).filter(F.col("readable") & (F.col("n_rows") > 0))
+    if not copies:
+        one = F.min(F.struct("file_name", "header")).alias("one")
+        layouts = layouts.groupBy("mark_0", "mark_1", "n_rows").agg(one).select("one.*")
     headers = layouts.select("file_name", header_names(F.col("header")).alias("names"))
     data = part_file_lines(lines, any_name).filter("is_data").select("file_name", field_values(F.col("line")).alias("vals"))
     joined = data.join(headers, "file_name")
@@ -140,6 +152,22 @@ def parse_alert_lines(lines: DataFrame, as_written: bool = False, any_name: bool
     return _typed(joined.select(*[by_name(c) for c in ALERT_COLUMNS]), as_written)
 
 
+def write_alert_table(alerts: DataFrame, path: str) -> None:
+    """Write alerts as Parquet, a folder per ``event_date`` (the date of ``timestamp``, also when that is null).
+
+    Adaptive execution gathers the rows of a date before they are written and cuts dates
+    with many rows apart, so files are neither as small as the alert job's nor ever huge.
+    """
+    dated = alerts.withColumn("event_date", F.to_date("timestamp"))
+    dated.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(path)
+
+
+def read_alert_table(spark: SparkSession, path: str) -> DataFrame:
+    """The alerts that :func:`write_alert_table` wrote, with ``event_date`` last."""
+    schema = T.StructType([*ARCHIVED_ALERT_SCHEMA.fields, T.StructField("event_date", T.DateType())])
+    return spark.read.schema(schema).parquet(path)
+
+
 def strict_file_report(lines: DataFrame, any_name: bool = False) -> DataFrame:
     """Strict read: per part file its name, data line count and header field count.
 
@@ -307,12 +335,12 @@ def _file_rows(files: DataFrame, base: str) -> DataFrame:
 
 
 def _file_checks(files: DataFrame, any_name: bool) -> DataFrame:
-    """Per file: header, tokenised non-blank data records, field counts, readability.
+    """Per file: header, tokenised data records, field counts, readability.
 
     Everything is computed inside the file's own row: no aggregation, no join."""
     kept = files if any_name else files.filter(F.col("file_name").rlike(PART_FILE_PATTERN))
     header = F.element_at(F.col("records"), 1)
-    data = F.filter(F.slice(F.col("records"), 2, F.greatest(F.size("records"), F.lit(1))), lambda r: r != "")
+    data = F.slice(F.col("records"), 2, F.greatest(F.size("records"), F.lit(1)))
     split = _materialize(
         kept.select(
             "file_name",

@@ -4,8 +4,9 @@ Each report is a streaming aggregation over the alert stream in complete
 output mode, refreshed on a processing-time trigger (5 seconds by default).
 There is no watermark: the keys (store, level, category, hour, score) have low
 cardinality, so the state stays small, and late events still count. Every
-refresh is written to a folder of its own, so readers always find a whole result;
-:func:`read_live_report` takes the newest.
+refresh is written to a folder of its own and counts once its commit mark is there, so
+readers never see half a result; :func:`read_live_report` takes the newest. A running
+report removes its own refreshes but for the last few.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from alertwise.functions.rules import NIGHT_END_HOUR
 
 REFRESH = {"processingTime": "5 seconds"}
+#: Refreshes that stay, for readers that are still at an older one.
+KEPT_REFRESHES = 5
 
 
 def _clean_amount():
@@ -107,17 +110,47 @@ def live_view(dashboard: DataFrame, report: str) -> DataFrame:
     return out
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The path for Hadoop's file system interface, and the file system that it is on."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _finished(spark: SparkSession, path: str) -> dict[int, str]:
+    """Refreshes under ``path`` that have their commit mark, by number."""
+    marks, files = _file_system(spark, f"{path}/refresh=*/_SUCCESS")
+    folders = [m.getPath().getParent() for m in files.globStatus(marks) or []]
+    return {int(f.getName().split("=")[1]): f.toString() for f in folders}
+
+
+def finished_refreshes(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All finished refreshes under ``path``, with the column ``refresh`` for their numbers."""
+    folders = list(_finished(spark, path).values())
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
 def start_live_report(
     report: DataFrame,
     path: str,
     checkpoint: str,
     name: Optional[str] = None,
     trigger: Optional[dict] = None,
+    keep: int = KEPT_REFRESHES,
 ) -> StreamingQuery:
-    """Keep ``report`` current: each refresh becomes a new Parquet folder under ``path``."""
+    """Keep ``report`` current: each refresh becomes a new Parquet folder under ``path``.
+
+    The last ``keep`` refreshes stay. Only folders that this run wrote are removed; those of
+    an earlier run stay until someone clears them.
+    """
+    written: list[str] = []
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/refresh={batch_id}")
+        # A report has one row per key, so one file holds it.
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{path}/refresh={batch_id}")
+        written.append(f"{path}/refresh={batch_id}")
+        while len(written) > keep:
+            old, files = _file_system(batch.sparkSession, written.pop(0))
+            files.delete(old, True)
 
     writer = report.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     if name:
@@ -126,7 +159,8 @@ def start_live_report(
 
 
 def read_live_report(spark: SparkSession, path: str) -> DataFrame:
-    """The newest result of the live report kept under ``path``."""
-    refreshes = spark.read.parquet(path)
-    newest = refreshes.agg(F.max("refresh")).first()[0]
-    return refreshes.filter(F.col("refresh") == newest).drop("refresh")
+    """The newest finished result of the live report kept under ``path``; only its own files are read."""
+    finished = _finished(spark, path)
+    if not finished:
+        raise FileNotFoundError(f"no finished refresh in {path} yet")
+    return spark.read.parquet(finished[max(finished)])
