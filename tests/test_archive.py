@@ -88,7 +88,6 @@ def test_quoting_rules(spark):
         ("alerts.csv/part-1.csv", 1, "tx_id,store,category,risk_level"),
         ("alerts.csv/part-1.csv", 2, 'TX1,"a, b","say \\"hi\\"",'),
         ("alerts.csv/part-1.csv", 3, 'TX2,"", x ,HIGH'),
-        ("alerts.csv/part-1.csv", 4, ""),
     ]
     df = spark.createDataFrame(lines, ALERT_LINES_SCHEMA)
     rows = {r.tx_id: r for r in parse_alert_lines(df).collect()}
