@@ -3,8 +3,8 @@
 Texts are split at spaces that every tokenizer file in use also splits at, so the
 pieces can be encoded one by one: long texts never reach the tokenizer whole, and a
 word that comes back is encoded once. New pieces go to the tokenizer in batches. Where
-the tokenizer would leave a piece of plain letters whole, it goes straight to the
-tokenizer's vocabulary model, which saves most of the time per new word.
+the tokenizer would cut a piece into words, a mark and a line break anyway, these go
+straight to its vocabulary model, which saves most of the time per new word.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import os
 import re
 from functools import lru_cache
 from itertools import chain
-from typing import Iterator
+from typing import Iterator, Optional
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,12 @@ _MAYBE_SPACE = np.isin(np.arange(256), list({chr(c).encode()[0] for c in range(0
 _CUT = re.compile(r" (?=\S)")
 
 
+_MARKS = ".,;:!?\n"
+#: How byte-level vocabularies spell bytes: printable ones as themselves, the others as the letters from 256 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_SPELT = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
 class _Numbers(dict):
     """Numbers its keys in the order in which they are first asked for."""
 
@@ -49,6 +55,8 @@ class _Pieces:
         settings = json.loads(tokenizer.to_str())
         split = settings["pre_tokenizer"] or {}
         self.keeps_words = settings["normalizer"] is None and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
+        self.model, self.spelt_prefix = tokenizer.model, prefix.translate(_SPELT)
+        self.marks = {c: [t.id for t in self.model.tokenize(c.translate(_SPELT))] for c in _MARKS} if self.keeps_words else {}
         self.clear()
 
     def clear(self) -> None:
@@ -83,11 +91,31 @@ class _Pieces:
         self.done = to
 
     def _encode(self, pieces: list[str]) -> list[list[int]]:
-        whole = [self.keeps_words and x.isascii() and x.isalpha() for x in pieces]
-        others = iter(self.tokenizer.encode_batch_fast([self.prefix + x for x, w in zip(pieces, whole) if not w], add_special_tokens=False))
-        # Byte-level vocabularies spell a space as this letter.
-        model, prefix = self.tokenizer.model, self.prefix.replace(" ", "\u0120")
-        return [[t.id for t in model.tokenize(prefix + x)] if w else next(others).ids for x, w in zip(pieces, whole)]
+        ids = [self._plain(x) for x in pieces] if self.keeps_words else [None] * len(pieces)
+        others = iter(self.tokenizer.encode_batch_fast([self.prefix + x for x, i in zip(pieces, ids) if i is None], add_special_tokens=False))
+        return [next(others).ids if i is None else i for i in ids]
+
+    def _plain(self, piece: str) -> Optional[list[int]]:
+        """Ids of a word, perhaps with a mark behind it and another such word in the next line; None for other pieces."""
+        if piece.isalpha():
+            return self._word(self.spelt_prefix, piece)
+        head, line, tail = piece.partition("\n")
+        ids = self._marked(self.spelt_prefix, head)
+        if ids is None or not line:
+            return ids
+        more = self._marked("", tail)
+        return None if more is None else ids + self.marks["\n"] + more
+
+    def _marked(self, prefix: str, text: str) -> Optional[list[int]]:
+        if text.isalpha():
+            return self._word(prefix, text)
+        mark = self.marks.get(text[-1:])
+        return self._word(prefix, text[:-1]) + mark if mark and text[:-1].isalpha() else None
+
+    def _word(self, prefix: str, word: str) -> list[int]:
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(_SPELT)
+        return [t.id for t in self.model.tokenize(prefix + word)]
 
 
 def _last(d: dict, n: int) -> list[str]:
