@@ -26,7 +26,7 @@ from alertwise.llm import text as tx
 
 MAX_LENGTH = 2048
 #: Distinct pieces remembered by a Python worker.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 #: A space before any other white space belongs to it. First UTF-8 bytes of all white space, and of some other characters.
 _MAYBE_SPACE = np.isin(np.arange(256), list({chr(c).encode()[0] for c in range(0x3001) if chr(c).isspace()}))
