@@ -4,7 +4,8 @@ Texts are split at spaces that every tokenizer file in use also splits at, so th
 pieces can be encoded one by one: long texts never reach the tokenizer whole, and a
 word that comes back is encoded once. New pieces go to the tokenizer in batches. Where
 the tokenizer would cut a piece into words, a mark and a line break anyway, these go
-straight to its vocabulary model, which saves most of the time per new word.
+straight to its vocabulary model, which saves most of the time per new word. What is known
+is kept in flat arrays and found by hash, so that a million pieces take some 60 MB.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 from alertwise.llm import text as tx
 
 MAX_LENGTH = 2048
-#: Distinct pieces remembered by a Python worker.
-REMEMBERED = 300_000
+#: Distinct pieces remembered by a Python worker, and the bytes that their texts or their ids may take.
+REMEMBERED, REMEMBERED_BYTES = 1_000_000, 32 << 20
 
 #: A space before any other white space belongs to it. First UTF-8 bytes of all white space, and of some other characters.
 _MAYBE_SPACE = np.isin(np.arange(256), list({chr(c).encode()[0] for c in range(0x3001) if chr(c).isspace()}))
@@ -39,14 +40,6 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _SPELT = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
-class _Numbers(dict):
-    """Numbers its keys in the order in which they are first asked for."""
-
-    def __missing__(self, key: str) -> int:
-        self[key] = number = len(self)
-        return number
-
-
 class _Pieces:
     """Pieces seen so far: the lengths of their encodings and, if wanted, the ids."""
 
@@ -60,35 +53,44 @@ class _Pieces:
         self.clear()
 
     def clear(self) -> None:
-        self.numbers, self.done = _Numbers(), 0
-        self.lengths, self.starts, self.ids, self.used = np.zeros(1024, np.int64), np.zeros(1024, np.int64), np.zeros(4096, np.uint32), 0
+        self.hashes, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.known = pa.array([], pa.large_string())
+        self.lengths, self.starts, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def forget_if_full(self) -> None:
+        if len(self.known) > REMEMBERED or self.known.nbytes > REMEMBERED_BYTES or self.ids.nbytes > REMEMBERED_BYTES:
+            self.clear()
 
     def number(self, pieces: pa.Array) -> np.ndarray:
         """The pieces' numbers; new ones are encoded."""
         found = pieces.dictionary_encode()
-        numbers = np.fromiter(map(self.numbers.__getitem__, found.dictionary.to_numpy(zero_copy_only=False)), np.int64, len(found.dictionary))
-        self.learn()
+        distinct = found.dictionary
+        b = tx.Bytes(distinct)
+        h = b.hash(b.offsets[:-1], b.offsets[1:])
+        numbers, old = np.zeros(len(h), np.int64), np.zeros(len(h), bool)
+        if len(self.hashes):
+            place = np.minimum(np.searchsorted(self.hashes, h), len(self.hashes) - 1)
+            at = np.flatnonzero(self.hashes[place] == h)
+            numbers[at] = self.numbers[place[at]]
+            # Equal hashes are no proof: of two pieces that share one, the later is encoded anew each time.
+            old[at] = pc.equal(self.known.take(pa.array(numbers[at])), distinct.take(pa.array(at))).to_numpy(zero_copy_only=False)
+        new = np.flatnonzero(~old)
+        if len(new):
+            numbers[new] = len(self.known) + np.arange(len(new))
+            self._learn(distinct.take(pa.array(new)), h[new], numbers[new])
         return numbers[found.indices.to_numpy()]
 
-    def learn(self) -> None:
-        """Encode the pieces numbered since the last call."""
-        new = _last(self.numbers, len(self.numbers) - self.done)
-        if not new:
-            return
-        ids = self._encode(new)
+    def _learn(self, pieces: pa.Array, hashes: np.ndarray, numbers: np.ndarray) -> None:
+        ids = self._encode(pieces.to_pylist())
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        to = self.done + len(new)
-        if to > len(self.lengths):
-            self.lengths, self.starts = (np.concatenate([x, np.zeros(to, np.int64)]) for x in (self.lengths, self.starts))
-        self.lengths[self.done : to] = lengths
+        self.lengths = np.concatenate([self.lengths, lengths])
         if self.with_ids:
-            end = self.used + int(lengths.sum())
-            if end > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros(end, np.uint32)])
-            self.ids[self.used : end] = np.fromiter(chain.from_iterable(ids), np.uint32, end - self.used)
-            self.starts[self.done : to] = self.used + np.cumsum(lengths) - lengths
-            self.used = end
-        self.done = to
+            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum()))])
+        self.known = pa.concat_arrays([self.known, pieces])
+        order = np.argsort(hashes, kind="stable")
+        place = np.searchsorted(self.hashes, hashes[order], side="right")
+        self.hashes, self.numbers = np.insert(self.hashes, place, hashes[order]), np.insert(self.numbers, place, numbers[order])
 
     def _encode(self, pieces: list[str]) -> list[list[int]]:
         ids = [self._plain(x) for x in pieces] if self.keeps_words else [None] * len(pieces)
@@ -118,12 +120,6 @@ class _Pieces:
         return [t.id for t in self.model.tokenize(prefix + word)]
 
 
-def _last(d: dict, n: int) -> list[str]:
-    """The ``n`` keys added last, in order."""
-    keys = reversed(d)
-    return [next(keys) for _ in range(n)][::-1]
-
-
 @lru_cache(maxsize=2)
 def encoder(path: str, with_ids: bool) -> "Encoder":
     """The worker's encoder for a tokenizer file; a worker keeps what it has learnt for its next task."""
@@ -145,8 +141,7 @@ class Encoder:
     def _numbered(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Numbers of the texts' first pieces and of all later ones, and how many later ones each has."""
         for pieces in (self.first, self.later):
-            if len(pieces.numbers) > REMEMBERED:
-                pieces.clear()
+            pieces.forget_if_full()
         raw, offsets = tx.utf8(texts)
         doubled = np.flatnonzero((raw[:-1] == 0x20) & _MAYBE_SPACE[raw[1:]])
         careful = np.searchsorted(doubled, offsets[:-1]) < np.searchsorted(doubled, offsets[1:])
@@ -173,10 +168,10 @@ class Encoder:
         """All texts' ids in a row, each text's followed by ``end_id``, and the number of ids of each text."""
         first, later, n = self._numbered(texts)
         # Per text: its first piece, its later ones, and the end mark; all take their ids from one table.
-        ids = np.concatenate([self.later.ids[: self.later.used], self.first.ids[: self.first.used], [np.uint32(end_id)]])
+        ids = np.concatenate([self.later.ids, self.first.ids, [np.uint32(end_id)]])
         at = np.cumsum(n + 2) - (n + 2)
         starts, lengths = np.zeros((2, int((n + 2).sum())), np.int64)
-        starts[at], lengths[at] = self.first.starts[first] + self.later.used, self.first.lengths[first]
+        starts[at], lengths[at] = self.first.starts[first] + len(self.later.ids), self.first.lengths[first]
         starts[at + n + 1], lengths[at + n + 1] = len(ids) - 1, 1
         rest = np.ones(len(starts), bool)
         rest[at] = rest[at + n + 1] = False

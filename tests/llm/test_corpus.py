@@ -198,3 +198,19 @@ def test_pipeline_stages_keep_columns_and_take_empty_tables(spark, documents, la
     assert {r.doc_id for r in docs.collect()} == {i for i in range(2, 90) if i % 3}
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents.limit(0), scratch).count() == 0
+
+
+def test_encoder_with_little_memory_and_equal_hashes(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = [x or "" for x in ODD] + [prose(i) for i in range(20)]
+    expected = [x.ids + [2] for x in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    monkeypatch.setattr(tokens, "REMEMBERED", 50)
+    # Every hash is one of three, so that most pieces meet another one's.
+    hashed = tokens.tx.Bytes.hash
+    monkeypatch.setattr(tokens.tx.Bytes, "hash", lambda *args: hashed(*args) % np.uint64(3))
+    encoder = tokens.Encoder(path)
+    for part in (texts[:15], texts[15:], texts):
+        ids, lengths = encoder.encode(pa.array(part, pa.string()), 2)
+        assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == expected[texts.index(part[0]) :][: len(part)]
