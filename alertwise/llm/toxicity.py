@@ -11,8 +11,8 @@ documents have far more often; the other classes are closed lists. The weights o
 paths are fitted on the same labels and calibrated.
 
 Null and empty texts have no clauses; they get the score of a document without any
-finding. Without labels of both kinds every score is the share of toxic labels, or one
-half. Equal texts get equal scores.
+finding. A word outside such clauses counts for nothing. Without labels of both kinds every score is the share of toxic labels, or one
+half. An empty table gives an empty result. Equal texts get equal scores.
 """
 
 from __future__ import annotations
@@ -45,7 +45,6 @@ BEGINNINGS = (5, 6, 7, 8)
 #: A learnt insult is in at least so many toxic documents, and so many times as frequent there as elsewhere (natural logarithm).
 LEAST_DOCUMENTS, LEAST_LOG_ODDS = 4, 2.0
 LEXICON_ROWS = 3000
-MAX_LEXICON = 50_000
 CLAUSE_ENDS = np.isin(np.arange(256), list(b".,;:!?\n|()"))
 
 
@@ -73,7 +72,8 @@ def _applied(word_class: int) -> np.ndarray:
 MACHINE, _STATES = compose(_seen(INSULT), _seen(THREAT), _seen(TARGET), _applied(NEGATION), _applied(REPORT))
 #: The path a clause took, by its last state: insult or threat, with or without a target, negated, reported.
 PATHS = np.array([-1 if not (i or t) else 8 * (1 - i) + 4 * a + 2 * (n == 2) + (r == 2) for i, t, a, n, r in _STATES])
-N_FEATURES = 16 + 4
+#: Per path: the weight of its clauses, the greatest weight of a word in them, and their weight per clause of the text.
+N_FEATURES = 3 * 16
 
 
 @dataclass
@@ -110,7 +110,7 @@ def _prepared(texts: pa.Array) -> tuple[tx.Bytes, tx.Spans]:
 
 
 def findings(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
-    """One row per text: clauses per path, then weight, greatest weight and density of its insults, and its length."""
+    """One row per text: per path the sum of its clauses' insults and threats by weight, the greatest one, and the sum per clause."""
     b, words = _prepared(texts)
     classes, weights = np.zeros(len(words.text), np.int64), np.zeros(len(words.text))
     for at, keys in _keys(b, words):
@@ -132,13 +132,14 @@ def findings(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     text = words.text[spoken[first]]
 
     out = np.zeros((b.n_texts, N_FEATURES))
-    np.add.at(out, (text, PATHS[state]), 1.0)
-    insults = np.where(classes == INSULT, weights, 0.0)
-    out[:, 16] = np.bincount(words.text, weights=insults, minlength=b.n_texts)
-    np.maximum.at(out[:, 17], words.text, insults)
-    n = np.bincount(words.text, minlength=b.n_texts)
-    out[:, 18] = 100 * out[:, 16] / np.maximum(n, 20)
-    out[:, 19] = n / 100
+    if len(first):
+        weight = np.where(hit[spoken], weights[spoken], 0.0)
+        np.add.at(out, (text, PATHS[state]), np.add.reduceat(weight, first))
+        np.maximum.at(out, (text, 16 + PATHS[state]), np.maximum.reduceat(weight, first))
+    clauses = np.bincount(words.text[np.unique(clause, return_index=True)[1]], minlength=b.n_texts)
+    out[:, 32:] = 10 * out[:, :16] / np.maximum(clauses, 3)[:, None]
+    # A strong word says more than many weak ones, which may be learnt by chance.
+    out[:, 16:32] **= 2
     return np.log1p(out)
 
 
@@ -166,8 +167,6 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
         .where(F.col("toxic") >= LEAST_DOCUMENTS)
         .select("key", odds.alias("weight"))
         .where(F.col("weight") >= LEAST_LOG_ODDS)
-        .orderBy(F.desc("weight"), "key")
-        .limit(MAX_LEXICON)
         .toArrow()
     )
     table = {k: (INSULT, w) for k, w in zip(learnt.column("key").to_numpy().astype(np.int64).view(np.uint64).tolist(), learnt.column("weight").to_pylist())}
