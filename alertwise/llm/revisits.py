@@ -12,8 +12,8 @@ partition then needs only the last response of the ones before it. Page bodies a
 fetched by record id once the match is known.
 
 Captures without an address or a time match nothing and come back unresolved. Of
-captures with the same time the smaller ``record_id`` counts as the earlier one; exact
-repeats of a record are one record. An empty table gives an empty result.
+captures with the same time the smaller ``record_id`` counts as the earlier one. Rows that
+share a ``record_id`` are one record: the earliest of them. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -26,11 +26,15 @@ from alertwise.session import new_work_dir
 #: Headers of the stored response that a 304 response does not renew.
 KEPT_HEADERS = ["content-encoding", "content-length", "content-range", "content-type", "transfer-encoding"]
 
+#: Which of the rows that share a record id counts.
+FIRST = "struct(captured_at is null, captured_at, kind, url)"
+
 
 def canonical(url: Column) -> Column:
     """One spelling per page: no scheme, fragment, default port or last slash; the host in lower case."""
-    bare = F.regexp_replace(F.trim(url), r"(?i)^https?://|#.*$", "")
-    host = F.regexp_replace(F.lower(F.regexp_extract(bare, r"^[^/?]*", 0)), r":(?:80|443)$", "")
+    portless = F.regexp_replace(F.trim(url), r"(?i)^(http://[^/?#]*):80(?!\d)|^(https://[^/?#]*):443(?!\d)", "$1$2")
+    bare = F.regexp_replace(portless, r"(?i)^https?://|#.*$", "")
+    host = F.lower(F.regexp_extract(bare, r"^[^/?]*", 0))
     rest = F.regexp_replace(F.regexp_extract(bare, r"^[^/?]*(.*)$", 1), r"/+(?=$|\?)", "")
     return F.concat(host, rest)
 
@@ -68,6 +72,8 @@ def resolve(captures: DataFrame) -> DataFrame:
     order = ["address", "captured_at", "record_id"]
     headers = _lower_names(F.coalesce("headers", F.create_map().cast("map<string,string>")))
     narrow = captures.where(F.col("kind").isin("response", "revisit") & F.col("record_id").isNotNull()).select("record_id", "url", "captured_at", "kind", headers.alias("headers"))
+    fields = F.struct(*[c for c in narrow.columns if c != "record_id"])
+    narrow = narrow.groupBy("record_id").agg(F.min_by(fields, F.expr(FIRST)).alias("one")).select("record_id", "one.*")
     known = narrow.withColumn("address", F.when(F.col("captured_at").isNotNull(), canonical(F.col("url"))))
     # Missing addresses are many equal keys that match nothing: they need no place in the order.
     placed = known.where("address is not null").repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
@@ -92,7 +98,8 @@ def resolve(captures: DataFrame) -> DataFrame:
         F.when(F.col("outcome") == "resolved", F.col("found.record_id")).alias("response_id"),
         F.when(F.col("outcome") == "resolved", merged(F.col("found.headers"), F.col("headers"))).otherwise(F.col("headers")).alias("headers"),
     )
-    bodies = captures.where("kind = 'response'").select(F.col("record_id").alias("response_id"), "body")
+    responses = captures.where("kind = 'response'").groupBy(F.col("record_id").alias("response_id"))
+    bodies = responses.agg(F.min_by(F.struct("body"), F.expr(FIRST)).alias("one")).select("response_id", "one.body")
     resolved = judged.where("response_id is not null").join(bodies, "response_id")
     rest = judged.where("response_id is null").withColumn("body", F.lit(None).cast("string"))
     return resolved.select(rest.columns).unionByName(rest)
