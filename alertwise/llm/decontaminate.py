@@ -7,8 +7,10 @@ it has at least 13 words (or the whole item, if it is shorter) of which at least
 agree, the first and the last among them. Every such overlap has four equal words in a
 row, or three on both sides of a replaced one, so none is missed.
 
-Items of five to eleven words are found by their first five words; shorter ones are
-too common to mean anything and are ignored, as are null texts. The benchmark is read
+In items of five to eleven words three equal words in a row, or two on both sides of a
+replaced one, are enough to lay both side by side. Shorter items are too common to mean
+anything and are ignored, as are null texts. Repeated rows of either table are compared
+each on their own, and an empty one gives an empty result. The benchmark is read
 in blocks of bounded size, each of which is compared with all documents.
 """
 
@@ -28,9 +30,9 @@ from alertwise.llm import text as tx
 
 #: 1: the word counts; 0: it is ignored.
 MASKS = ("1111", "1110111")
-SHORT_MASK = "11111"
-#: Items with fewer words are found by the short mask alone.
-SHORT_ITEM = 12
+#: Those for items that have fewer words than ``SHORT_ITEM``, but ``MIN_WORDS`` or more.
+SHORT_MASKS = ("111", "11011")
+SHORT_ITEM, MIN_WORDS = 12, 5
 MIN_OVERLAP = 13
 MIN_AGREEMENT = 0.8
 #: Words compared at a time.
@@ -83,10 +85,10 @@ def seeds(item_ids: np.ndarray, texts: pa.Array) -> Seeds:
     words, bounds = normal_words(texts)
     lengths = np.diff(bounds)
     hashes, places, maybe = {}, {}, {}
-    for mask in (*MASKS, SHORT_MASK):
+    for mask in (*MASKS, *SHORT_MASKS):
         at, h = masked(words, mask)
-        short = lengths[words.text[at]] < SHORT_ITEM
-        wanted = short & (at == bounds[words.text[at]]) if mask == SHORT_MASK else ~short
+        n = lengths[words.text[at]]
+        wanted = (n >= MIN_WORDS) & (n < SHORT_ITEM) if mask in SHORT_MASKS else n >= SHORT_ITEM
         at, h = at[wanted], h[wanted]
         order = np.argsort(h, kind="stable")
         hashes[mask], places[mask] = h[order], at[order]
