@@ -12,11 +12,13 @@ By default the token budget is the smallest at which no domain has to shrink, so
 domains are repeated and nothing is thrown away.
 
 Null and empty texts have no tokens and keep a rate from their probabilities like any
-other. Without labelled documents there is one domain and every rate is 1.
+other. Without labelled documents there is one domain and every rate is 1. An empty table
+gives an empty result.
 """
 
 from __future__ import annotations
 
+import warnings
 from typing import Iterator, Optional
 
 import numpy as np
@@ -34,21 +36,22 @@ SMOOTHING = 0.7
 MAX_STEPS = 60
 #: Descent ends when every domain is this close to its target, as a share of the budget.
 CLOSE = 1e-3
-MAX_DOMAINS = 64
+#: Labelled documents per domain to learn from, where there are many domains.
+ROWS_PER_DOMAIN = 50
 #: The default budget is this much larger than needed, so that no rate ends just below 1.
 HEADROOM = 1.02
 
 
 def fit(documents: DataFrame, labels: DataFrame, rows: int = logistic.SAMPLE_ROWS) -> tuple[list[str], logistic.Logistic]:
-    """Domain names and their classifier, from at most ``rows`` rows of ``labels`` (``doc_id, domain``).
+    """Domain names, most frequent first, and their classifier.
 
-    The 64 most frequent domains are told apart; documents of others only train as the last of them.
+    It learns from ``rows`` rows of ``labels`` (``doc_id, domain``) at most, or 50 times the number of domains if
+    that is more. Every domain of the labels is told apart, so the model grows with their number: 32 kB each.
     """
     known = labels.where("domain is not null").select("doc_id", F.col("domain").cast("string").alias("domain"))
-    names = [r[0] for r in known.groupBy("domain").count().orderBy(F.desc("count"), "domain").limit(MAX_DOMAINS).collect()] or ["all"]
-    number = F.coalesce(F.array_position(F.lit(names), F.col("domain")).cast("long") - 1, F.lit(len(names) - 1))
-    number = F.when(number < 0, len(names) - 1).otherwise(number)
-    x, y = logistic.collect_features(logistic.sample(documents, known.select("doc_id", number.alias("label")), rows))
+    names = [r[0] for r in known.groupBy("domain").count().orderBy(F.desc("count"), "domain").collect()] or ["all"]
+    number = F.array_position(F.lit(names), F.col("domain")).cast("long") - 1
+    x, y = logistic.collect_features(logistic.sample(documents, known.select("doc_id", number.alias("label")), max(rows, ROWS_PER_DOMAIN * len(names))))
     return names, logistic.fit(x, y, len(names))
 
 
@@ -57,7 +60,7 @@ def posteriors(documents: DataFrame, model: logistic.Logistic, tokenizer: str) -
     schema = "doc_id long, n_tokens long, membership array<double>"
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for s in tx.slices(batches, size=4 * tx.SLICE_BYTES, rows=20_000):
+        for s in tx.slices(batches, size=4 << 20, rows=20_000):
             n = encoder(tokenizer, False).count(s.column("text"))
             # Features are wide, so they are made for fewer texts at a time than tokens are counted for.
             p = np.concatenate([model.probabilities(logistic.features(part.column("text"))) for part in tx.slices([s])])
@@ -122,16 +125,23 @@ def solve(table: DataFrame, classes: int, targets: Optional[np.ndarray] = None,
         price = (ahead - budget * targets) / have.max()
         steps = np.vstack([steps, price])
         now, ahead = _totals(table, classes, steps)
-        if np.abs(now - budget * targets).max() <= CLOSE * budget:
+        missed = np.abs(now - budget * targets).max() / budget
+        if missed <= CLOSE:
             break
+    else:
+        warnings.warn(f"a domain is still {missed:.1%} of all tokens away from its target after {MAX_STEPS} steps")
     return steps
 
 
 def mix(documents: DataFrame, names: list[str], model: logistic.Logistic, tokenizer: str, targets: Optional[dict[str, float]] = None) -> tuple[DataFrame, np.ndarray]:
     """Per document: ``doc_id, n_tokens``, its most likely ``domain``, ``rate`` and whole ``copies``; and the gradient steps.
 
+    Repeated rows are documents of their own. ``targets`` may leave out domains, which then get nothing, but not name unknown ones.
+
     ``tokenizer`` is a ``.json`` file that every executor has. ``copies`` is the rate rounded up or down by a hash of the id, so that its mean is the rate.
     """
+    if unknown := set(targets or ()) - set(names):
+        raise ValueError(f"targets for unknown domains: {sorted(unknown)}")
     spark = documents.sparkSession
     path = new_work_dir(spark, "mixing")
     posteriors(documents, model, tokenizer).write.parquet(path)

@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from alertwise.llm import text as tx
 from alertwise.llm.tokens import encoder
 
+#: Text per block.
+BLOCK_BYTES = 4 << 20
 BLOCK = "shard int, first long, n_ids long, doc_ids array<long>, lengths array<long>, ranked binary, control binary, data binary"
 
 #: For each control byte, the lengths of its four values.
@@ -64,7 +66,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int) -
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, first = TaskContext.get().partitionId(), 0
-        for s in tx.slices(batches, size=2 * tx.SLICE_BYTES, rows=20_000):
+        for s in tx.slices(batches, size=BLOCK_BYTES, rows=20_000):
             ids, lengths = encoder(tokenizer, True).encode(s.column("text"), end_id)
             doc_ids = pa.ListArray.from_arrays(pa.array([0, s.num_rows], pa.int32()), s.column("doc_id"))
             packed = [pa.array([x], pa.binary()) for x in pack(ids)]

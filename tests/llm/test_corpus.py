@@ -3,6 +3,7 @@
 import os
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -99,6 +100,16 @@ def test_no_benchmark_overlap_of_enough_equal_words_is_missed():
     assert got == {i: [3, len(x), len(x) - len(r)] for i, (x, r) in enumerate(zip(items, replaced))}
 
 
+def test_short_benchmark_items_with_every_allowed_replacement():
+    # Made up: items of 5 to 11 words, one for each choice of as many inner words as the rule allows.
+    cases = [(n, gone) for n in range(5, 12) for gone in combinations(range(1, n - 1), n // 5)]
+    items = [prose(2000 + i, n).replace(".", "").split() for i, (n, _) in enumerate(cases)]
+    texts = [" ".join(["before", *("other" if k in gone else w for k, w in enumerate(x)), "after"]) for x, (_, gone) in zip(items, cases)]
+    block = decontaminate.seeds(np.arange(len(items)), pa.array([" ".join(x) for x in items]))
+    got = {t: rest for t, i, *rest in decontaminate.overlaps(pa.array(texts), block) if t == i}
+    assert got == {i: [1, n, n - len(gone)] for i, (n, gone) in enumerate(cases)}
+
+
 def test_benchmark_passage_behind_a_long_gap():
     item = prose(9, 51).split()
     block = decontaminate.seeds(np.array([7]), pa.array([" ".join(item)]))
@@ -117,6 +128,17 @@ def test_mixing_meets_targets(spark, documents):
     table = spark.createDataFrame(rows, "doc_id long, n_tokens long, membership array<double>")
     found = mixing.rates(membership, mixing.solve(table, 3, [0.2, 0.3, 0.5], 1000.0))
     assert np.allclose(found @ membership * n, [200, 300, 500], atol=5)
+    with pytest.raises(ValueError, match="nowhere"):
+        mixing.mix(documents, names, model, path, {"nowhere": 1.0})
+
+
+def test_a_hundred_domains_are_told_apart(spark):
+    # Made up: each domain has a word of its own.
+    df = spark.createDataFrame([(i, f"{prose(i % 100, 3)} domain{i % 100} " * 5, f"d{i % 100}") for i in range(1000)], "doc_id long, text string, domain string")
+    names, model = mixing.fit(df, df.select("doc_id", "domain"))
+    rows = df.collect()
+    told = model.probabilities(logistic.features(pa.array([r.text for r in rows]))).argmax(1)
+    assert len(names) == 100 and np.mean([names[k] == r.domain for k, r in zip(told, rows)]) > 0.95
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -161,6 +183,10 @@ def test_toxicity_reads_clauses(spark):
     grammar = toxicity.fit(df, df.select("doc_id", "toxic"))
     got = dict(toxicity.score(df, grammar).collect())
     assert np.mean([(got[i] >= 0.5) == t for i, _, t in rows]) > 0.98 and 0 <= got[999] < 0.5
+    # An insult that nobody is given, or that someone else is said to have used, is no toxic clause unless the labels say so.
+    scores = grammar.scores(pa.array(["You are a zorgblat.", "He said you are a zorgblat.", "You are not a zorgblat."]))
+    assert scores[0] >= 0.5 > max(scores[1:])
+    assert toxicity.score(df.limit(0), grammar).count() == 0
     path = lambda *classes: toxicity.PATHS[[s := 0, *[s := toxicity.MACHINE[s, c] for c in classes]][-1]]
     assert path(toxicity.TARGET) == -1 and path(toxicity.INSULT) == 0 and path(toxicity.THREAT) == 8
     assert path(toxicity.NEGATION, toxicity.INSULT) == 2 and path(toxicity.INSULT, toxicity.NEGATION) == 0
@@ -180,7 +206,9 @@ def test_revisits(spark):
         (5, "http://a.example/x", 5, "revisit", None, None), (6, None, 30, "revisit", {}, None), (7, "http://a.example/x", 30, "revisit", {}, None),
     ]
     df = spark.createDataFrame(rows, "record_id long, url string, t long, kind string, headers map<string,string>, body string").withColumn("captured_at", F.timestamp_seconds("t"))
-    got = {r.record_id: r for r in revisits.resolve(df).collect()}
+    rows_found = revisits.resolve(df.unionByName(df)).collect()
+    got = {r.record_id: r for r in rows_found}
+    assert len(rows_found) == len(got) and revisits.resolve(df.limit(0)).count() == 0
     assert {k: (r.outcome, r.response_id, r.body) for k, r in got.items()} == {
         3: ("resolved", 1, "first"), 4: ("changed", None, None), 5: ("no response", None, None), 6: ("no response", None, None), 7: ("resolved", 2, "second"),
     }
