@@ -60,10 +60,10 @@ def posteriors(documents: DataFrame, model: logistic.Logistic, tokenizer: str) -
     schema = "doc_id long, n_tokens long, membership array<double>"
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for s in tx.slices(batches, size=4 << 20, rows=20_000):
-            n = encoder(tokenizer, False).count(s.column("text"))
+        for s in tx.slices(batches, size=2 << 20, rows=20_000):
+            n = encoder(tokenizer).count(s.column("text"))
             # Features are wide, so they are made for fewer texts at a time than tokens are counted for.
-            p = np.concatenate([model.probabilities(logistic.features(part.column("text"))) for part in tx.slices([s])])
+            p = np.concatenate([model.probabilities(logistic.features(part.column("text"))) for part in tx.slices([s], rows=64)])
             lists = pa.ListArray.from_arrays((np.arange(len(p) + 1) * p.shape[1]).astype(np.int32), p.ravel())
             yield tx.batch_of(schema, [s.column("doc_id"), n, lists])
 

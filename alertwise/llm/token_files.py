@@ -67,7 +67,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int) -
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, first = TaskContext.get().partitionId(), 0
         for s in tx.slices(batches, size=BLOCK_BYTES, rows=20_000):
-            ids, lengths = encoder(tokenizer, True).encode(s.column("text"), end_id)
+            ids, lengths = encoder(tokenizer).encode(s.column("text"), end_id)
             doc_ids = pa.ListArray.from_arrays(pa.array([0, s.num_rows], pa.int32()), s.column("doc_id"))
             packed = [pa.array([x], pa.binary()) for x in pack(ids)]
             yield tx.batch_of(BLOCK, [pa.array([shard], pa.int32()), [first], [len(ids)], doc_ids, [lengths], *packed])

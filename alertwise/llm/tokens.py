@@ -5,7 +5,7 @@ pieces can be encoded one by one: long texts never reach the tokenizer whole, an
 word that comes back is encoded once. New pieces go to the tokenizer in batches. Where
 the tokenizer would cut a piece into words, a mark and a line break anyway, these go
 straight to its vocabulary model, which saves most of the time per new word. What is known
-is kept in flat arrays and found by hash, so that a million pieces take some 60 MB.
+is kept in flat arrays and found by hash, so that 600,000 pieces take some 40 MB.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ from alertwise.llm import text as tx
 
 MAX_LENGTH = 2048
 #: Distinct pieces remembered by a Python worker, and the bytes that their texts or their ids may take.
-REMEMBERED, REMEMBERED_BYTES = 1_000_000, 32 << 20
+REMEMBERED, REMEMBERED_BYTES = 600_000, 32 << 20
+LEARNT_AT_ONCE = 20_000
 
 #: A space before any other white space belongs to it. First UTF-8 bytes of all white space, and of some other characters.
 _MAYBE_SPACE = np.isin(np.arange(256), list({chr(c).encode()[0] for c in range(0x3001) if chr(c).isspace()}))
@@ -41,10 +42,10 @@ _SPELT = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PR
 
 
 class _Pieces:
-    """Pieces seen so far: the lengths of their encodings and, if wanted, the ids."""
+    """Pieces seen so far: the lengths of their encodings, and the ids."""
 
-    def __init__(self, tokenizer, prefix: str, with_ids: bool):
-        self.tokenizer, self.prefix, self.with_ids = tokenizer, prefix, with_ids
+    def __init__(self, tokenizer, prefix: str):
+        self.tokenizer, self.prefix = tokenizer, prefix
         settings = json.loads(tokenizer.to_str())
         split = settings["pre_tokenizer"] or {}
         self.keeps_words = settings["normalizer"] is None and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
@@ -77,17 +78,21 @@ class _Pieces:
         new = np.flatnonzero(~old)
         if len(new):
             numbers[new] = len(self.known) + np.arange(len(new))
-            self._learn(distinct.take(pa.array(new)), h[new], numbers[new])
+            # Python's own strings and lists take far more memory than what is kept of them.
+            for part in np.split(new, np.arange(LEARNT_AT_ONCE, len(new), LEARNT_AT_ONCE)):
+                self._learn(distinct.take(pa.array(part)))
+            self._index(h[new], numbers[new])
         return numbers[found.indices.to_numpy()]
 
-    def _learn(self, pieces: pa.Array, hashes: np.ndarray, numbers: np.ndarray) -> None:
+    def _learn(self, pieces: pa.Array) -> None:
         ids = self._encode(pieces.to_pylist())
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         self.lengths = np.concatenate([self.lengths, lengths])
-        if self.with_ids:
-            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum()))])
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum()))])
         self.known = pa.concat_arrays([self.known, pieces])
+
+    def _index(self, hashes: np.ndarray, numbers: np.ndarray) -> None:
         order = np.argsort(hashes, kind="stable")
         place = np.searchsorted(self.hashes, hashes[order], side="right")
         self.hashes, self.numbers = np.insert(self.hashes, place, hashes[order]), np.insert(self.numbers, place, numbers[order])
@@ -120,23 +125,23 @@ class _Pieces:
         return [t.id for t in self.model.tokenize(prefix + word)]
 
 
-@lru_cache(maxsize=2)
-def encoder(path: str, with_ids: bool) -> "Encoder":
+@lru_cache(maxsize=1)
+def encoder(path: str) -> "Encoder":
     """The worker's encoder for a tokenizer file; a worker keeps what it has learnt for its next task."""
-    return Encoder(path, with_ids)
+    return Encoder(path)
 
 
 class Encoder:
     """A ``.json`` tokenizer file, applied piece by piece with the same result as to whole texts."""
 
-    def __init__(self, path: str, with_ids: bool = True):
+    def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self.first, self.later = _Pieces(tokenizer, "", with_ids), _Pieces(tokenizer, " ", with_ids)
+        self.first, self.later = _Pieces(tokenizer, ""), _Pieces(tokenizer, " ")
 
     def _numbered(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Numbers of the texts' first pieces and of all later ones, and how many later ones each has."""
@@ -193,7 +198,7 @@ def count_tokens(documents: DataFrame, tokenizer: str, max_length: int = MAX_LEN
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for s in tx.slices(batches):
-            n = encoder(tokenizer, False).count(s.column("text"))
+            n = encoder(tokenizer).count(s.column("text"))
             size = pc.fill_null(pc.binary_length(s.column("text")), 0).cast(pa.int64())
             yield tx.batch_of(schema, [s.column("doc_id"), size, n, n > max_length])
 
