@@ -8,6 +8,7 @@ first, so memory follows the slice size, or the longest single text.
 
 from __future__ import annotations
 
+import ctypes
 from dataclasses import dataclass
 from typing import Iterator, Optional
 
@@ -49,6 +50,13 @@ def _power(kind: str, n: int) -> np.ndarray:
     return _powers[kind][:n]
 
 
+def _give_back() -> None:
+    """Return freed memory to the system, which Python's and Arrow's allocators would keep for a worker's next task."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES, rows: int = 256) -> Iterator[pa.RecordBatch]:
     """The batches, cut where ``size`` bytes of ``column`` or ``rows`` rows are reached. A single longer text is a slice of its own."""
     for batch in batches:
@@ -60,6 +68,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             to = min(to, at + rows)
             yield batch.slice(at, to - at)
             at = to
+        _give_back()
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
