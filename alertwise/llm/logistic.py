@@ -121,19 +121,20 @@ def calibrate(z: np.ndarray, y: np.ndarray, steps: int = 200) -> tuple[float, np
     return a / spread, c
 
 
+def chosen(labels: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
+    """``doc_id, label`` of all labelled documents, or of the ``rows`` with the smallest hashes of their ids."""
+    known = labels.where(F.col("label").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", F.col("label").cast("long").alias("label"))
+    return known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows)
+
+
 def sample(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, columns: Sequence[str] = ("doc_id", "text")) -> DataFrame:
-    """Labelled documents (``columns`` and ``label``): all, or the ``rows`` with the smallest hashes of their ids.
+    """The :func:`chosen` documents (``columns`` and ``label``).
 
     The choice is made on the labels alone; only the ids chosen are sent to the
     executors, at most ``rows`` of them.
     """
-    chosen = (
-        labels.where(F.col("label").isNotNull() & F.col("doc_id").isNotNull())
-        .select("doc_id", F.col("label").cast("long").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "label")
-        .limit(rows)
-    )
-    return documents.select(*columns).join(F.broadcast(chosen.withColumnRenamed("doc_id", "_id")), F.col("doc_id") == F.col("_id")).select(*columns, "label")
+    few = F.broadcast(chosen(labels, rows).withColumnRenamed("doc_id", "_id"))
+    return documents.select(*columns).join(few, F.col("doc_id") == F.col("_id")).select(*columns, "label")
 
 
 def text_features(batch: pa.RecordBatch) -> np.ndarray:

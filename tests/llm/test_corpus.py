@@ -199,6 +199,24 @@ def test_co_training(spark, documents, labels):
     assert quality_classifier.fit(documents, labels.limit(0)).log_odds(np.zeros((1, quality_classifier.WIDTH))).sum() == 0
 
 
+def test_views_teach_each_other_over_all_documents(spark):
+    # Labelled texts say nothing, their sources all. Only the other documents connect words with sources.
+    row = lambda i, text, source: (i, text, source, "en", 40)
+    good, bad = "amber birch cedar dune", "umbra vexed wrack yodel"
+    rows = [row(i, prose(i % 7, 10), "good" if i % 2 else "bad") for i in range(200)]
+    rows += [row(i, f"{good if i % 2 else bad} {prose(i, 4)}", "good" if i % 2 else "bad") for i in range(200, 3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars long").repartition(7)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    unseen = spark.createDataFrame([row(1, good, None), row(2, bad, None), row(3, None, None)], docs.schema)
+    scores = lambda model: {r.doc_id: r.text_score for r in quality_classifier.score(unseen, model).collect()}
+    alone, together = (scores(quality_classifier.fit(docs, labels, rounds)) for rounds in (0, 2))
+    assert together[1] > 0.8 > alone[1] and together[2] < 0.2 < alone[2]
+    # Every document counts, wherever it is stored.
+    (n, means), _ = quality_classifier.teach(docs, quality_classifier.fit(docs, labels, 0))
+    assert n.sum() == 3000 and n.sum(1).tolist() == [1500, 1500]
+    assert np.allclose((n[..., None] * means).sum((0, 1)), logistic.features(pa.array([r[1] for r in rows])).sum(0), rtol=1e-3)
+
+
 def test_revisits(spark):
     rows = [
         (1, "http://A.example/x/", 10, "response", {"ETag": "v1", "Content-Length": "5"}, "first"), (2, "https://a.example:443/x#top", 20, "response", {"ETag": "v2"}, "second"),
