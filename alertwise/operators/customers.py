@@ -1,16 +1,18 @@
-"""What is usual for a customer."""
+"""What is usual for a customer, and what two people with one account do."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from alertwise.functions.spelling import known_spelling
 from alertwise.operators.quality import written_time
+from alertwise.schema import STORES
 
 
-def payments(transactions: DataFrame) -> DataFrame:
-    """``tx_id, user_id, event_time, amount`` of transactions with a customer, a readable time and a finite amount above 0."""
-    placed = transactions.select("tx_id", "user_id", written_time(F.col("timestamp")).alias("event_time"), "amount")
+def payments(transactions: DataFrame, *more: str) -> DataFrame:
+    """``tx_id, user_id, event_time, amount`` and columns ``more`` of transactions with a customer, a readable time and a finite amount above 0."""
+    placed = transactions.select("tx_id", "user_id", written_time(F.col("timestamp")).alias("event_time"), "amount", *more)
     return placed.where((F.col("amount") > 0) & (F.col("amount") < float("inf")) & F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
 
 
@@ -36,3 +38,26 @@ def unusual_amounts(transactions: DataFrame) -> DataFrame:
     mean = F.when(F.col("n_before") > 0, F.col("_total") / F.col("n_before"))
     found = found.withColumn("mean_before", mean)
     return found.select("tx_id", "user_id", "event_time", "amount", F.col("n_before").cast("long").alias("n_before"), "mean_before", (F.col("amount") / F.col("mean_before")).alias("times_usual"))
+
+
+def payments_in_two_cities(transactions: DataFrame) -> DataFrame:
+    """Payments whose customer also paid in another city in the same second or up to an hour before, with these ``other_stores``.
+
+    Stores count in any spelling; those that are no known city are left out.
+
+    Payments are ordered only within a customer's full hour. Of the hour before, the last payment
+    in each city says enough, so a customer with a large part of all payments spreads over as
+    many tasks as there are hours, and no pairs of payments are made.
+    """
+    cities = sorted(STORES)
+    placed = payments(transactions, "store").withColumn("store", known_spelling(F.col("store"), cities)).where(F.col("store").isin(cities))
+    # Seconds by the wall clock, which no time zone of the session can shift.
+    at = F.unix_date(F.to_date("event_time")).cast("long") * 86400 + F.hour("event_time") * 3600 + F.minute("event_time") * 60 + F.second("event_time")
+    placed = placed.withColumn("_at", at).withColumn("_hour", F.floor(F.col("_at") / 3600))
+    last_in = lambda city: F.max(F.when(F.col("store") == city, F.col("_at")))
+    before = placed.groupBy("user_id", (F.col("_hour") + 1).alias("_hour")).agg(*[last_in(c).alias(f"_before_{i}") for i, c in enumerate(cities)])
+    so_far = Window.partitionBy("user_id", "_hour").orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)
+    found = placed.join(before, ["user_id", "_hour"], "left").withColumns({f"_now_{i}": last_in(c).over(so_far) for i, c in enumerate(cities)})
+    paid = lambda i: F.col(f"_now_{i}").isNotNull() | F.coalesce(F.col(f"_before_{i}") >= F.col("_at") - 3600, F.lit(False))
+    others = F.array_compact(F.array(*[F.when(paid(i) & (F.col("store") != c), F.lit(c)) for i, c in enumerate(cities)]))
+    return found.withColumn("other_stores", others).where(F.size("other_stores") > 0).select("tx_id", "user_id", "event_time", "amount", "store", "other_stores")

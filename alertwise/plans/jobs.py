@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertwise.functions.coerce import event_time
-from alertwise.operators import cleaning, customers, population, quality, reports, scoring
+from alertwise.operators import cleaning, customers, erasure, population, quality, reports, scoring
 from alertwise.schema import ALERT_COLUMNS
 from alertwise.session import new_work_dir
 from alertwise.sources import archive, messages, tables
-from alertwise.streaming import alert_job, bursts, history, live
+from alertwise.streaming import alert_job, bursts, history, live, records
 
 
 # ---- inputs ------------------------------------------------------------------
@@ -287,6 +287,22 @@ def unusual_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.unusual_amounts(transactions(spark, data_dir))
 
 
+def payments_in_two_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.payments_in_two_cities(transactions(spark, data_dir))
+
+
+def erase_customer(spark: SparkSession, data_dir: str, customer: str = "u001") -> DataFrame:
+    """Write messages, stored transactions and archived alert files anew without the customer; return the receipt."""
+    # Read as they are, so that columns no other job knows of are searched and kept too.
+    stored = lambda name: spark.read.parquet(tables.table_path(data_dir, name))
+    flagged = {
+        "tx_messages": erasure.in_messages(stored("tx_messages"), customer),
+        "tx_history": erasure.in_texts(stored("tx_history"), customer),
+        "alert_lines": erasure.in_texts(stored("alert_lines"), customer, ["line"]),
+    }
+    return erasure.erase(spark, flagged, new_work_dir(spark, "without-customer"))
+
+
 # ---- the message feed ---------------------------------------------------------------
 
 
@@ -389,6 +405,22 @@ def live_transaction_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return bursts.read_bursts(spark, f"{path}/report")
 
 
+def alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed messages into notifications, one per customer, day and risk level; return those sent."""
+    path = new_work_dir(spark, "notifications")
+    found = records.notifications(_message_stream(spark, data_dir))
+    records.start_notifications(found, f"{path}/sent", f"{path}/checkpoint", {"availableNow": True}).awaitTermination()
+    return spark.read.schema(found.schema).parquet(f"{path}/sent")
+
+
+def live_alert_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed messages into a table of distinct alerts; return its final state."""
+    path = new_work_dir(spark, "live-alerts")
+    found = records.distinct_alerts(_message_stream(spark, data_dir))
+    records.start_alert_table(found, f"{path}/table", f"{path}/checkpoint", {"availableNow": True}).awaitTermination()
+    return records.read_alert_table(spark, f"{path}/table")
+
+
 def _live(spark: SparkSession, data_dir: str, report_of) -> DataFrame:
     out = new_work_dir(spark, "live-report")
     report = report_of(alert_job.alert_stream(_message_stream(spark, data_dir)))
