@@ -8,13 +8,21 @@ number of hashed darts, each dart belongs to one coordinate of the signature, an
 coordinate keeps its earliest dart. The work for a text is therefore its length
 plus a fixed number of darts, not length times signature size.
 
-Exact copies are folded into one representative first. Representatives that agree
-on a band of the signature are compared with one member picked by hash in that band,
+Texts with equal multisets are folded into one representative first. Representatives that
+agree on a band of the signature are compared with one member picked by hash in that band,
 never with all others. Copies of one original can differ more from each other than from
 it, so a second round compares those still apart with the member of the band that has
 the most links, which is the original or comes close to it. Signatures only sort out pairs
 that are clearly apart: the similarity of every other pair is computed from its texts, and
-0.8 or more makes a link. Classes are the connected components of all links.
+0.8 or more makes a link.
+
+This joins most copies at little cost, but can leave similar texts apart where many texts on
+one template crowd a band, or where two signatures agree on no band. So a last, exact step
+takes the representatives that still are in different classes. Two similar multisets share one of
+the first elements of each in a common order, rare ones first, if every occurrence of a
+shingle is an element of its own. All pairs that do are compared as in
+:mod:`alertwise.llm.ngram_join`, so no link between two classes is lost. Classes are the
+connected components of all links.
 
 Texts of one to four words are one shingle. Texts without letters or digits are
 copies only of equal texts; null counts as empty. Rows without ``doc_id`` cannot be
@@ -31,6 +39,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from alertwise.llm import ngram_join
 from alertwise.llm import text as tx
 from alertwise.llm.graph import components
 from alertwise.session import new_work_dir
@@ -124,11 +133,28 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return h[starts], np.diff(np.append(starts, len(h))).astype(np.float64), text[starts], digest, b.n_texts
 
 
-SIGNATURES = "doc_id long, copy_a long, copy_b long, bands array<long>, signature binary"
+def occurrences(element: np.ndarray, weight: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each occurrence of a shingle as an element of its own, with its text number: sets of them are as similar as the multisets."""
+    times = weight.astype(np.int64)
+    before = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    with np.errstate(over="ignore"):
+        return np.repeat(element, times) + before.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93), np.repeat(text, times)
+
+
+def elements(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The :func:`occurrences` of the texts' shingles."""
+    return occurrences(*shingles(texts)[:3])
+
 
+SIGNATURES = f"{ngram_join.SIGNED}, bands array<long>, signature binary"
 
-def signatures(documents: DataFrame) -> DataFrame:
-    """Per document: two hashes of its words, its band hashes, and a byte of each coordinate."""
+
+def signatures(documents: DataFrame, slots: np.ndarray, levels: np.ndarray) -> DataFrame:
+    """Per document: what the exact comparison finds candidates by, its band hashes, and a byte of each coordinate.
+
+    ``copy_a`` and ``copy_b`` are hashes of its multiset, or of the text where that is empty.
+    """
+    least = round(100 * MIN_SIMILARITY)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for s in tx.slices(batches):
@@ -142,12 +168,13 @@ def signatures(documents: DataFrame) -> DataFrame:
                 bands = tx.mix(bands + np.arange(BANDS, dtype=np.uint64), 13)
             counts = np.where(empty, 0, BANDS)
             lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), bands[~empty].ravel().view(np.int64))
-            copy_a, copy_b = digest.T.copy().view(np.int64)
+            h, size = ngram_join.ordered(*occurrences(element, weight, text), n, slots, levels)
+            copies = [np.where(empty, d.view(np.int64), found) for d, found in zip(digest.T.copy(), ngram_join.digests(h, size))]
+            exact = [ngram_join.band(size, least), ngram_join.first_elements(h, size, least), pa.array(ngram_join.bitmaps(h, size, least), pa.binary())]
             last_bytes = tx.packed((coordinates & np.uint64(0xFF)).astype(np.uint8))
-            yield tx.batch_of(SIGNATURES, [s.column("doc_id"), copy_a, copy_b, lists, last_bytes])
+            yield tx.batch_of(SIGNATURES, [s.column("doc_id"), size, *copies, *exact, lists, last_bytes])
 
-    rows_with_id = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(F.col("doc_id").isNotNull())
-    return rows_with_id.mapInArrow(rows, SIGNATURES)
+    return documents.mapInArrow(rows, SIGNATURES)
 
 
 def likely_pairs(pairs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -190,7 +217,9 @@ def classes(documents: DataFrame) -> DataFrame:
     """One row per document: ``doc_id`` and ``class_id``, the smallest id among its near duplicates."""
     spark = documents.sparkSession
     work = new_work_dir(spark, "near-duplicates")
-    signatures(documents).write.parquet(f"{work}/signatures")
+    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(F.col("doc_id").isNotNull())
+    slots, levels = ngram_join.common_slots(documents, elements)
+    signatures(documents, slots, levels).write.parquet(f"{work}/signatures")
     signed = spark.read.parquet(f"{work}/signatures")
 
     copies = signed.groupBy("copy_a", "copy_b").agg(F.min("doc_id").alias("doc_id"))
@@ -204,7 +233,7 @@ def classes(documents: DataFrame) -> DataFrame:
         likely = spark.read.parquet(f"{work}/{to}-likely")
         # Few documents have a likely partner; only their texts are sent on.
         ends = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(ends, "doc_id", "left_semi").write.parquet(f"{work}/{to}-texts")
+        documents.join(ends, "doc_id", "left_semi").write.parquet(f"{work}/{to}-texts")
         texts = spark.read.parquet(f"{work}/{to}-texts")
         text = lambda x: texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}"))
         similar_pairs(likely.join(text("a"), "a").join(text("b"), "b")).write.parquet(f"{work}/{to}")
@@ -220,7 +249,14 @@ def classes(documents: DataFrame) -> DataFrame:
     hubs = banded.join(nodes, "doc_id").groupBy("band").agg(F.max(F.struct("n_links", "doc_id", "component")).alias("hub"))
     hubs = hubs.select("band", F.col("hub.doc_id").alias("other"), F.col("hub.component").alias("hub_component"))
     apart = banded.join(nodes, "doc_id", "left").join(hubs, "band").where(F.coalesce("component", "doc_id") != F.col("hub_component"))
-    joined = components(first.unionByName(linked(apart, "second-links")), f"{work}/all")
+    links = first.unionByName(linked(apart, "second-links"))
+
+    stored, least = ngram_join.store_in(f"{work}/exact"), round(100 * MIN_SIMILARITY)
+    members = ngram_join.sharing(signed, copies, stored)
+    maps = signed.select("doc_id", "n_shingles", "bitmap")
+    rest = stored(ngram_join.apart(members, components(links, f"{work}/near"), maps, stored, least), "pairs")
+    rest = stored(ngram_join.linked(documents, rest, slots, levels, elements, least), "links")
+    joined = components(links.unionByName(rest), f"{work}/all")
 
     of_copy = copies.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("copy_a", "copy_b", F.coalesce("component", "doc_id").alias("class_id"))
     return signed.select("doc_id", "copy_a", "copy_b").join(of_copy, ["copy_a", "copy_b"]).select("doc_id", "class_id")

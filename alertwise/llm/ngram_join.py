@@ -20,11 +20,15 @@ With fewer than four words, the whole sequence is the one element. Documents wit
 words have an empty set and no links. Rows without ``doc_id`` cannot be named and are left
 out. Ids are expected to be unique; where rows share one, each gets its own row. An empty table
 gives an empty result.
+
+The steps take other elements and another least similarity too (``of`` and ``least``), so that other
+comparisons of sets can use them.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
+from functools import partial
+from typing import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +49,9 @@ TILE = 1024
 #: Longer texts are worked through in pieces of this many bytes.
 PIECE_BYTES = tx.SLICE_BYTES
 
+#: Gives the texts' elements and the text numbers they belong to.
+Elements = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
 SIGNED = "doc_id long, n_shingles long, copy_a long, copy_b long, band int, first array<long>, bitmap binary"
 
 
@@ -95,7 +102,7 @@ def elements(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return h, np.zeros(len(h), np.int64)
 
 
-def common_slots(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def common_slots(documents: DataFrame, of: Elements = elements) -> tuple[np.ndarray, np.ndarray]:
     """Counters that common elements fall into, and how common they are on a scale of doublings.
 
     A task reports only the counters that stand out in its documents.
@@ -105,7 +112,7 @@ def common_slots(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SLOTS, np.int64)
         for s in tx.slices(batches):
-            at, n = np.unique((elements(s.column("text"))[0] % np.uint64(SLOTS)).astype(np.int64), return_counts=True)
+            at, n = np.unique((of(s.column("text"))[0] % np.uint64(SLOTS)).astype(np.int64), return_counts=True)
             counts[at] += n
         at = np.flatnonzero(counts > 8 + 2 * counts.mean())
         yield tx.batch_of(schema, [at.astype(np.int32), counts[at]])
@@ -116,9 +123,13 @@ def common_slots(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return found.column("slot").to_numpy(), np.log2(np.maximum(n, 1)).astype(np.uint8) + np.uint8(1)
 
 
-def sets(texts: pa.Array, slots: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def sets(texts: pa.Array, slots: np.ndarray, levels: np.ndarray, of: Elements = elements) -> tuple[np.ndarray, np.ndarray]:
     """The texts' distinct elements in the common order, one text after another, and their numbers."""
-    h, text = elements(texts)
+    return ordered(*of(texts), len(texts), slots, levels)
+
+
+def ordered(h: np.ndarray, text: np.ndarray, n_texts: int, slots: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`sets`, of elements ``h`` that belong to the texts ``text``."""
     level = np.zeros(SLOTS, np.uint64)
     level[slots] = levels
     h = level[(h % np.uint64(SLOTS)).astype(np.int64)] << np.uint64(57) | h >> np.uint64(7)
@@ -126,29 +137,29 @@ def sets(texts: pa.Array, slots: np.ndarray, levels: np.ndarray) -> tuple[np.nda
     h, text = h[order], text[order]
     new = np.ones(len(h), bool)
     new[1:] = (h[1:] != h[:-1]) | (text[1:] != text[:-1])
-    return h[new], np.bincount(text[new], minlength=len(texts))
+    return h[new], np.bincount(text[new], minlength=n_texts)
 
 
-def band(n: np.ndarray) -> np.ndarray:
+def band(n: np.ndarray, least: int = SIMILAR) -> np.ndarray:
     """Size band: similar sets are in the same or in neighbouring ones."""
-    return np.floor(np.log(np.maximum(n, 1)) / np.log(100 / SIMILAR) + 1e-9).astype(np.int32)
+    return np.floor(np.log(np.maximum(n, 1)) / np.log(100 / least) + 1e-9).astype(np.int32)
 
 
-def width(band: np.ndarray) -> np.ndarray:
+def width(band: np.ndarray, least: int = SIMILAR) -> np.ndarray:
     """Bits of a band's bitmaps: a power of two, at least 64, and at least as many as the smallest sets have elements.
 
     Sets that have little in common then differ in a third of the bits or more, twice what similar ones may.
     """
-    return 64 << np.ceil(np.maximum(np.log2(100 / SIMILAR) * band - 6, 0)).astype(np.int64)
+    return 64 << np.ceil(np.maximum(np.log2(100 / least) * band - 6, 0)).astype(np.int64)
 
 
-def bitmaps(h: np.ndarray, n: np.ndarray) -> list[bytes]:
+def bitmaps(h: np.ndarray, n: np.ndarray, least: int = SIMILAR) -> list[bytes]:
     """A bitmap per set, as long as its size band asks for.
 
     A bit says whether an odd number of elements fall on it. So two bitmaps differ in no more
     bits than the sets have elements that the other lacks, also after folding one in half.
     """
-    bits = width(band(n))
+    bits = width(band(n, least), least)
     begin = np.cumsum(bits) - bits
     owner = np.repeat(np.arange(len(n)), n)
     at = begin[owner] + (tx.mix(h, 31) & (bits[owner] - 1).astype(np.uint64)).astype(np.int64)
@@ -156,21 +167,29 @@ def bitmaps(h: np.ndarray, n: np.ndarray) -> list[bytes]:
     return [packed[a : a + w] for a, w in zip((begin // 8).tolist(), (bits // 8).tolist())]
 
 
+def digests(h: np.ndarray, n: np.ndarray) -> list[np.ndarray]:
+    """Two hashes of each set."""
+    ends, found = np.cumsum(n), []
+    for salt in (32, 33):
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(tx.mix(h, salt), dtype=np.uint64)])
+        found.append((sums[ends] - sums[ends - n]).view(np.int64))
+    return found
+
+
+def first_elements(h: np.ndarray, n: np.ndarray, least: int = SIMILAR) -> pa.ListArray:
+    """The first elements of each set in the common order, as many as similar sets need to share one of them."""
+    length = np.where(n > 0, n - (least * n + 99) // 100 + 1, 0)
+    chosen = h[np.arange(len(h)) - np.repeat(np.cumsum(n) - n, n) < np.repeat(length, n)]
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(length)]).astype(np.int32), chosen.view(np.int64))
+
+
 def signatures(documents: DataFrame, slots: np.ndarray, levels: np.ndarray) -> DataFrame:
     """Per document what candidates are found by, see :data:`SIGNED`; ``first`` are the elements that similar sets share one of."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for s in tx.slices(batches):
             h, n = sets(s.column("text"), slots, levels)
-            begin = np.cumsum(n) - n
-            digests = []
-            for salt in (32, 33):
-                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(tx.mix(h, salt), dtype=np.uint64)])
-                digests.append((sums[begin + n] - sums[begin]).view(np.int64))
-            length = np.where(n > 0, n - (SIMILAR * n + 99) // 100 + 1, 0)
-            first = h[np.arange(len(h)) - np.repeat(begin, n) < np.repeat(length, n)]
-            lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(length)]).astype(np.int32), first.view(np.int64))
-            yield tx.batch_of(SIGNED, [s.column("doc_id"), n, *digests, band(n), lists, pa.array(bitmaps(h, n), pa.binary())])
+            yield tx.batch_of(SIGNED, [s.column("doc_id"), n, *digests(h, n), band(n), first_elements(h, n), pa.array(bitmaps(h, n), pa.binary())])
 
     return documents.mapInArrow(rows, SIGNED)
 
@@ -183,10 +202,10 @@ def folded(bitmap: bytes, bits: int) -> bytes:
     return bitmap
 
 
-def may_be_similar(n: np.ndarray, m: np.ndarray, differing: np.ndarray) -> np.ndarray:
+def may_be_similar(n: np.ndarray, m: np.ndarray, differing: np.ndarray, least: int = SIMILAR) -> np.ndarray:
     """Whether sets of ``n`` and ``m`` elements can be similar if at least ``differing`` elements are in one of them only."""
     overlap = np.minimum((n + m - differing) // 2, np.minimum(n, m))
-    return 100 * overlap >= SIMILAR * (n + m - overlap)
+    return 100 * overlap >= least * (n + m - overlap)
 
 
 def likely(pairs: DataFrame) -> DataFrame:
@@ -233,7 +252,7 @@ def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, n
         yield ready(pa.Table.from_batches(waiting), True)
 
 
-def tile_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def tile_pairs(batches: Iterator[pa.RecordBatch], least: int = SIMILAR) -> Iterator[pa.RecordBatch]:
     """Pairs ``a, b`` inside sorted tiles that are in different groups and may be similar.
 
     Every row is compared with the next one of its tile, then with the one after that, and so
@@ -242,7 +261,7 @@ def tile_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table, left in whole_tiles(batches):
         ids, group, n, block, tile_band, low, high = (table.column(c).to_numpy() for c in ("doc_id", "component", "n_shingles", "block", "band", "low", "high"))
         upper = table.column("upper").to_numpy().astype(bool)
-        bits = width(np.maximum(tile_band, 0))
+        bits = width(np.maximum(tile_band, 0), least)
         maps = [folded(m, w) for m, w in zip(table.column("bitmap").to_pylist(), bits.tolist())]
         words = np.frombuffer(b"".join(maps), np.uint64)
         begin = np.cumsum(bits // 64) - bits // 64
@@ -256,14 +275,14 @@ def tile_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 open_ = (group[a] != group[b]) & ~(upper[a] & upper[b]) & ((low[a] == high[a]) | (block[a] != block[b]))
                 a, b = a[open_], b[open_]
                 differing = np.bitwise_count(matrix[place[a]] ^ matrix[place[b]]).sum(1, dtype=np.int64)
-                chosen = may_be_similar(n[a], n[b], differing)
+                chosen = may_be_similar(n[a], n[b], differing, least)
                 a, b = ids[a[chosen]], ids[b[chosen]]
                 if len(a):
                     yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
                 step += 1
 
 
-def similar(pairs: DataFrame) -> DataFrame:
+def similar(pairs: DataFrame, least: int = SIMILAR) -> DataFrame:
     """The pairs ``a, b`` whose sorted sets ``set_a, set_b`` are similar."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -272,56 +291,37 @@ def similar(pairs: DataFrame) -> DataFrame:
             for i, (x, y) in enumerate(zip(batch.column("set_a"), batch.column("set_b"))):
                 x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
                 shared = np.count_nonzero(y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x)
-                linked[i] = 100 * shared >= SIMILAR * (len(x) + len(y) - shared)
+                linked[i] = 100 * shared >= least * (len(x) + len(y) - shared)
             yield batch.select(["a", "b"]).filter(pa.array(linked))
 
     return pairs.mapInArrow(rows, "a long, b long")
 
 
-def classes(documents: DataFrame) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
-    spark = documents.sparkSession
-    work = new_work_dir(spark, "ngram-join")
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(F.col("doc_id").isNotNull())
-    slots, levels = common_slots(texts)
+Store = Callable[[DataFrame, str], DataFrame]
+
+
+def store_in(work: str) -> Store:
+    """A function that writes a table to the folder ``work`` under a name and returns it, read back."""
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(f"{work}/{name}")
-        return spark.read.parquet(f"{work}/{name}")
+        return frame.sparkSession.read.parquet(f"{work}/{name}")
+
+    return stored
 
-    signed = stored(signatures(texts, slots, levels), "signed")
-    copies = stored(signed.where("n_shingles > 0").groupBy("copy_a", "copy_b").agg(F.min("doc_id").alias("doc_id")), "copies")
 
+def sharing(signed: DataFrame, copies: DataFrame, stored: Store) -> DataFrame:
+    """``doc_id, band, key`` for the first elements that documents with different sets share; of equal sets only the one in ``copies``."""
     # Most elements are in one set only and go at once.
     shared = signed.select("copy_a", F.explode("first").alias("key")).groupBy("key").agg(F.min("copy_a").alias("low"), F.max("copy_a").alias("high"))
     shared = stored(shared.where("low <> high").select("key"), "shared")
-    sharing = signed.select("doc_id", "band", F.explode("first").alias("key")).join(shared, "key", "left_semi")
-    members = stored(sharing.join(copies.select("doc_id").distinct(), "doc_id", "left_semi"), "members")
-    maps = signed.select("doc_id", "n_shingles", "bitmap")
+    members = signed.select("doc_id", "band", F.explode("first").alias("key")).join(shared, "key", "left_semi")
+    return stored(members.join(copies.select("doc_id").distinct(), "doc_id", "left_semi"), "members")
 
-    def linked(pairs: DataFrame, name: str) -> DataFrame:
-        """Decide pairs on their sets; only the texts of their documents are read again."""
-        pairs = stored(pairs, f"{name}-pairs")
-
-        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for s in tx.slices(batches):
-                h, n = sets(s.column("text"), slots, levels)
-                ends = np.cumsum(n)
-                yield tx.batch_of("a long, b long, elements binary", [s.column("a"), s.column("b"), pa.array([h[e - k : e].tobytes() for e, k in zip(ends, n)], pa.binary())])
-
-        # The first documents of the pairs are few; the others' sets are sent to them.
-        with_sets = lambda ends, on: texts.join(ends, texts["doc_id"] == ends[on]).select("a", "b", "text").mapInArrow(rows, "a long, b long, elements binary")
-        of_a = with_sets(pairs.groupBy("a").agg(F.min("b").alias("b")), "a").select("a", F.col("elements").alias("set_a"))
-        return stored(similar(with_sets(pairs, "b").withColumnRenamed("elements", "set_b").join(of_a, "a")), name)
-
-    # The smallest id of a group of copies is the one that most of them meet, whatever element they share.
-    hubs = members.groupBy("key", "band").agg(F.min("doc_id").alias("a"))
-    stars = members.join(hubs, ["key", "band"]).where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct()
-    side = lambda x: maps.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("bitmap").alias(f"map_{x}"))
-    first = linked(likely(stars.join(side("b"), "b").join(side("a"), "a")), "first")
 
-    groups = components(first, f"{work}/groups").withColumnRenamed("node", "doc_id")
-    grouped = members.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+def apart(members: DataFrame, groups: DataFrame, maps: DataFrame, stored: Store, least: int = SIMILAR) -> DataFrame:
+    """Pairs ``a, b`` of ``members`` that share an element, are in different groups (``node, component``) and may be similar."""
+    grouped = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     # A tile's second size band is the next larger one.
     sides = F.array(F.struct("band", F.lit(False).alias("upper")), F.struct((F.col("band") - 1).alias("band"), F.lit(True).alias("upper")))
     banded = stored(grouped.select("key", "doc_id", "component", F.explode(sides).alias("side")).select("key", "side.*", "doc_id", "component"), "banded")
@@ -333,8 +333,44 @@ def classes(documents: DataFrame) -> DataFrame:
     tiled = banded.join(open_, ["key", "band"]).join(maps, "doc_id").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
     tiled = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     tiled = tiled.select("key", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "upper", "doc_id", "n_shingles", "component", "bitmap")
-    pairs = tiled.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(tile_pairs, "a long, b long").distinct()
-    joined = components(first.unionByName(linked(pairs, "second")), f"{work}/all")
+    return tiled.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(partial(tile_pairs, least=least), "a long, b long").distinct()
+
+
+def linked(texts: DataFrame, pairs: DataFrame, slots: np.ndarray, levels: np.ndarray, of: Elements = elements, least: int = SIMILAR) -> DataFrame:
+    """The stored ``pairs`` whose sets are similar; only the texts of their documents are read again."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for s in tx.slices(batches):
+            h, n = sets(s.column("text"), slots, levels, of)
+            ends = np.cumsum(n)
+            yield tx.batch_of("a long, b long, elements binary", [s.column("a"), s.column("b"), pa.array([h[e - k : e].tobytes() for e, k in zip(ends, n)], pa.binary())])
+
+    # The first documents of the pairs are few; the others' sets are sent to them.
+    with_sets = lambda ends, on: texts.join(ends, texts["doc_id"] == ends[on]).select("a", "b", "text").mapInArrow(rows, "a long, b long, elements binary")
+    of_a = with_sets(pairs.groupBy("a").agg(F.min("b").alias("b")), "a").select("a", F.col("elements").alias("set_a"))
+    return similar(with_sets(pairs, "b").withColumnRenamed("elements", "set_b").join(of_a, "a"), least)
+
+
+def classes(documents: DataFrame) -> DataFrame:
+    """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
+    work = new_work_dir(documents.sparkSession, "ngram-join")
+    stored = store_in(work)
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(F.col("doc_id").isNotNull())
+    slots, levels = common_slots(texts)
+    signed = stored(signatures(texts, slots, levels), "signed")
+    copies = stored(signed.where("n_shingles > 0").groupBy("copy_a", "copy_b").agg(F.min("doc_id").alias("doc_id")), "copies")
+    members = sharing(signed, copies, stored)
+    maps = signed.select("doc_id", "n_shingles", "bitmap")
+
+    # The smallest id of a group of copies is the one that most of them meet, whatever element they share.
+    hubs = members.groupBy("key", "band").agg(F.min("doc_id").alias("a"))
+    stars = members.join(hubs, ["key", "band"]).where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct()
+    side = lambda x: maps.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("bitmap").alias(f"map_{x}"))
+    near_hubs = stored(likely(stars.join(side("b"), "b").join(side("a"), "a")), "first-pairs")
+    first = stored(linked(texts, near_hubs, slots, levels), "first")
+
+    others = stored(apart(members, components(first, f"{work}/groups"), maps, stored), "second-pairs")
+    joined = components(first.unionByName(stored(linked(texts, others, slots, levels), "second")), f"{work}/all")
 
     of_copy = copies.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("copy_a", "copy_b", F.coalesce("component", "doc_id").alias("component_id"))
     return signed.join(of_copy, ["copy_a", "copy_b"], "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
