@@ -5,9 +5,10 @@ see. A re-sent message would look like a second payment, so messages are reduced
 transactions first. Both steps keep state by event time and without a watermark: a message
 counts however late it comes, and neither the order of messages nor the cut of micro-batches
 changes the result. The state therefore grows with the stream; ``since`` bounds it where old
-events no longer matter.
+events no longer matter. It is kept on the executors' disks, not in their memory. The six windows
+of a customer that start within one clock hour share a row of it, so a transaction changes two rows at most.
 
-Each micro-batch writes only the windows that it changed, as a folder of its own with a commit
+Each micro-batch writes only the windows of the rows that it changed, as a folder of its own with a commit
 mark. Readers take the newest row of every customer and window.
 """
 
@@ -21,10 +22,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from alertwise.operators.quality import written_time
 from alertwise.schema import TRANSACTION_COLUMNS
+from alertwise.session import state_on_disk
 from alertwise.sources.messages import decode_messages
 from alertwise.streaming.live import REFRESH, finished_refreshes
 
-WINDOW, SLIDE = "1 hour", "10 minutes"
+#: Windows last an hour, and so many start in each clock hour.
+STARTS = 6
 MIN_TRANSACTIONS = 3
 
 
@@ -45,10 +48,17 @@ def bursts(messages: DataFrame, min_transactions: int = MIN_TRANSACTIONS, since:
     placed = distinct_transactions(messages).select("user_id", "amount", at.alias("event_time")).where("user_id is not null and event_time is not null")
     if since is not None:
         placed = placed.where(F.col("event_time") >= since)
-    counted = placed.groupBy("user_id", F.window("event_time", WINDOW, SLIDE).alias("w")).agg(
-        F.count("*").alias("n_transactions"), F.sum(F.when(~F.isnan("amount"), F.col("amount"))).alias("total_amount")
-    )
-    return counted.where(F.col("n_transactions") >= min_transactions).select("user_id", F.col("w.start").alias("window_start"), "n_transactions", "total_amount")
+    # Windows that start within an hour hold events of two hours.
+    placed = placed.select("user_id", "amount", "event_time", F.window("event_time", "2 hours", "1 hour")["start"].alias("hour"))
+    later = F.col("event_time") >= F.col("hour") + F.expr("interval 1 hour")
+    part = F.floor(F.minute("event_time") * STARTS / 60) + F.when(later, STARTS).otherwise(0)
+    placed = placed.select("user_id", "hour", F.when(~F.isnan("amount"), F.col("amount")).alias("amount"), part.alias("part")).where(F.col("part") < 2 * STARTS - 1)
+    inside = [F.col("part").between(i, i + STARTS - 1) for i in range(STARTS)]
+    counts = [F.count_if(x).alias(f"n_{i}") for i, x in enumerate(inside)] + [F.sum(F.when(x, F.col("amount"))).alias(f"total_{i}") for i, x in enumerate(inside)]
+    start = lambda i: F.col("hour") + F.expr(f"interval {60 // STARTS * i} minutes")
+    windows = F.array(*[F.struct(start(i).alias("window_start"), F.col(f"n_{i}").alias("n_transactions"), F.col(f"total_{i}").alias("total_amount")) for i in range(STARTS)])
+    enough = F.filter(windows, lambda w: w["n_transactions"] >= max(min_transactions, 1))
+    return placed.groupBy("user_id", "hour").agg(*counts).select("user_id", F.inline(enough))
 
 
 def start_burst_report(found: DataFrame, path: str, checkpoint: str, trigger: Optional[dict] = None) -> StreamingQuery:
@@ -58,7 +68,8 @@ def start_burst_report(found: DataFrame, path: str, checkpoint: str, trigger: Op
         batch.write.mode("overwrite").parquet(f"{path}/refresh={batch_id}")
 
     writer = found.writeStream.queryName("transaction-bursts").outputMode("update").option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(publish).trigger(**(trigger or REFRESH)).start()
+    with state_on_disk(found.sparkSession):
+        return writer.foreachBatch(publish).trigger(**(trigger or REFRESH)).start()
 
 
 def read_bursts(spark: SparkSession, path: str) -> DataFrame:

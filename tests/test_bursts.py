@@ -78,3 +78,16 @@ def test_any_order_and_any_batches_give_the_same_result(spark, scratch, order, f
 
 def test_nothing_arrived(spark, scratch):
     assert bursts.read_bursts(spark, f"{scratch}/none").count() == 0
+
+
+def test_state_is_small_and_on_disk(spark, scratch):
+    # Made up: forty payments of one customer, far apart.
+    start = dt.datetime(2026, 3, 2, 0, 20)
+    texts = [message("u1", (start + dt.timedelta(hours=5 * i)).isoformat()) for i in range(40)]
+    rows = [(None, t.encode(), "transactions", 0, i, start, 0) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{scratch}/in")
+    query = bursts.start_burst_report(bursts.bursts(message_file_source(spark, f"{scratch}/in")), f"{scratch}/out", f"{scratch}/checkpoint", {"availableNow": True})
+    query.awaitTermination()
+    operators = [o for p in query.recentProgress for o in p["stateOperators"]]
+    assert 40 < sum(o["numRowsUpdated"] for o in operators) <= 3 * 40
+    assert all(any(k.startswith("rocksdb") for k in o["customMetrics"]) for o in operators)
