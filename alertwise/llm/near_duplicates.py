@@ -253,7 +253,7 @@ def classes(documents: DataFrame) -> DataFrame:
 
     stored, least = ngram_join.store_in(f"{work}/exact"), round(100 * MIN_SIMILARITY)
     members = ngram_join.sharing(signed, copies, stored)
-    maps = signed.select("doc_id", "n_shingles", "bitmap")
+    maps = signed.select("doc_id", "copy_a", "n_shingles", "bitmap")
     rest = stored(ngram_join.apart(members, components(links, f"{work}/near"), maps, stored, least), "pairs")
     rest = stored(ngram_join.linked(documents, rest, slots, levels, elements, least), "links")
     joined = components(links.unionByName(rest), f"{work}/all")

@@ -14,6 +14,8 @@ A to Z in lower case. Documents with equal sets are folded into one first. Then:
   tiles. A tile holds documents of two neighbouring size bands, as sets that differ more in
   size can't be similar, and a bounded number of them. Its documents come as bitmaps. The bits
   in which two differ bound the overlap of their sets from above, which settles most pairs.
+  So does the place of the shared element in each set: a pair only has to be found at the
+  first element that both have, where all elements before it are in one of them only.
 * Whatever passes is decided by intersecting the sorted sets.
 
 With fewer than four words, the whole sequence is the one element. Documents without text or
@@ -46,6 +48,8 @@ SIMILAR = 85
 SLOTS = 1 << 20
 #: Documents on one side of a tile.
 TILE = 1024
+#: Bitmaps have eight bits an element up to this length, which tells pairs just below the least similarity apart.
+SHARP_BITS = 1 << 13
 #: Longer texts are worked through in pieces of this many bytes.
 PIECE_BYTES = tx.SLICE_BYTES
 
@@ -149,8 +153,10 @@ def width(band: np.ndarray, least: int = SIMILAR) -> np.ndarray:
     """Bits of a band's bitmaps: a power of two, at least 64, and at least as many as the smallest sets have elements.
 
     Sets that have little in common then differ in a third of the bits or more, twice what similar ones may.
+    Sets on one template differ in few, so bitmaps are eight times as long where that makes :data:`SHARP_BITS` at most.
     """
-    return 64 << np.ceil(np.maximum(np.log2(100 / least) * band - 6, 0)).astype(np.int64)
+    bits = 64 << np.ceil(np.maximum(np.log2(100 / least) * band - 6, 0)).astype(np.int64)
+    return np.maximum(bits, np.minimum(8 * bits, SHARP_BITS))
 
 
 def bitmaps(h: np.ndarray, n: np.ndarray, least: int = SIMILAR) -> list[bytes]:
@@ -256,11 +262,12 @@ def tile_pairs(batches: Iterator[pa.RecordBatch], least: int = SIMILAR) -> Itera
     """Pairs ``a, b`` inside sorted tiles that are in different groups and may be similar.
 
     Every row is compared with the next one of its tile, then with the one after that, and so
-    on, for all tiles of a batch at once.
+    on, for all tiles of a batch at once. A pair may be left to the tile of an earlier element that
+    both sets have: here it counts as similar only if it could be with no such element.
     """
     for table, left in whole_tiles(batches):
         ids, group, n, block, tile_band, low, high = (table.column(c).to_numpy() for c in ("doc_id", "component", "n_shingles", "block", "band", "low", "high"))
-        upper = table.column("upper").to_numpy().astype(bool)
+        upper, rest = table.column("upper").to_numpy().astype(bool), n - table.column("place").to_numpy()
         bits = width(np.maximum(tile_band, 0), least)
         maps = [folded(m, w) for m, w in zip(table.column("bitmap").to_pylist(), bits.tolist())]
         words = np.frombuffer(b"".join(maps), np.uint64)
@@ -274,6 +281,8 @@ def tile_pairs(batches: Iterator[pa.RecordBatch], least: int = SIMILAR) -> Itera
                 a, b = rows, rows + step
                 open_ = (group[a] != group[b]) & ~(upper[a] & upper[b]) & ((low[a] == high[a]) | (block[a] != block[b]))
                 a, b = a[open_], b[open_]
+                first_here = may_be_similar(n[a], n[b], n[a] + n[b] - 2 * np.minimum(rest[a], rest[b]), least)
+                a, b = a[first_here], b[first_here]
                 differing = np.bitwise_count(matrix[place[a]] ^ matrix[place[b]]).sum(1, dtype=np.int64)
                 chosen = may_be_similar(n[a], n[b], differing, least)
                 a, b = ids[a[chosen]], ids[b[chosen]]
@@ -311,11 +320,14 @@ def store_in(work: str) -> Store:
 
 
 def sharing(signed: DataFrame, copies: DataFrame, stored: Store) -> DataFrame:
-    """``doc_id, band, key`` for the first elements that documents with different sets share; of equal sets only the one in ``copies``."""
+    """``doc_id, copy_a, band, place, key`` for the first elements that documents with different sets share; of equal sets only the one in ``copies``.
+
+    ``place`` is the number of elements that the set has before ``key``.
+    """
     # Most elements are in one set only and go at once.
     shared = signed.select("copy_a", F.explode("first").alias("key")).groupBy("key").agg(F.min("copy_a").alias("low"), F.max("copy_a").alias("high"))
     shared = stored(shared.where("low <> high").select("key"), "shared")
-    members = signed.select("doc_id", "band", F.explode("first").alias("key")).join(shared, "key", "left_semi")
+    members = signed.select("doc_id", "copy_a", "band", F.posexplode("first").alias("place", "key")).join(shared, "key", "left_semi")
     return stored(members.join(copies.select("doc_id").distinct(), "doc_id", "left_semi"), "members")
 
 
@@ -324,15 +336,15 @@ def apart(members: DataFrame, groups: DataFrame, maps: DataFrame, stored: Store,
     grouped = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     # A tile's second size band is the next larger one.
     sides = F.array(F.struct("band", F.lit(False).alias("upper")), F.struct((F.col("band") - 1).alias("band"), F.lit(True).alias("upper")))
-    banded = stored(grouped.select("key", "doc_id", "component", F.explode(sides).alias("side")).select("key", "side.*", "doc_id", "component"), "banded")
-    # Documents that have a passage in common share many elements; one tile serves all elements with the same members.
-    marks = [F.bit_xor(F.xxhash64("doc_id", "upper", F.lit(i))).alias(f"mark_{i}") for i in (0, 1)]
+    banded = stored(grouped.select("key", "place", "doc_id", "copy_a", "component", F.explode(sides).alias("side")).select("key", "side.*", "place", "doc_id", "copy_a", "component"), "banded")
+    # Documents that have a passage in common share many elements; one tile serves all elements with the same members, the first of them.
+    marks = [F.bit_xor(F.xxhash64("doc_id", "copy_a", "upper", F.lit(i))).alias(f"mark_{i}") for i in (0, 1)]
     open_ = banded.groupBy("key", "band").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.min("upper").alias("upper"), *marks)
     open_ = open_.where("low <> high and not upper").groupBy("band", "n", "mark_0", "mark_1").agg(F.min("key").alias("key"))
     open_ = stored(open_.select("key", "band", F.ceil(F.col("n") / TILE).cast("int").alias("blocks")), "open")
-    tiled = banded.join(open_, ["key", "band"]).join(maps, "doc_id").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    tiled = banded.join(open_, ["key", "band"]).join(maps, ["doc_id", "copy_a"]).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
     tiled = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tiled = tiled.select("key", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "upper", "doc_id", "n_shingles", "component", "bitmap")
+    tiled = tiled.select("key", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "upper", "place", "doc_id", "n_shingles", "component", "bitmap")
     return tiled.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(partial(tile_pairs, least=least), "a long, b long").distinct()
 
 
@@ -360,7 +372,7 @@ def classes(documents: DataFrame) -> DataFrame:
     signed = stored(signatures(texts, slots, levels), "signed")
     copies = stored(signed.where("n_shingles > 0").groupBy("copy_a", "copy_b").agg(F.min("doc_id").alias("doc_id")), "copies")
     members = sharing(signed, copies, stored)
-    maps = signed.select("doc_id", "n_shingles", "bitmap")
+    maps = signed.select("doc_id", "copy_a", "n_shingles", "bitmap")
 
     # The smallest id of a group of copies is the one that most of them meet, whatever element they share.
     hubs = members.groupBy("key", "band").agg(F.min("doc_id").alias("a"))

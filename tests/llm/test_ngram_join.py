@@ -103,3 +103,26 @@ def test_part_of_a_column_has_the_elements_of_its_own_texts():
     h, text = ngram_join.elements(texts.slice(1, 3))
     alone = [ngram_join.elements(pa.array([t]))[0].tolist() for t in ("f g h i", "j k l m n")]
     assert h.tolist() == alone[0] + alone[1] and text.tolist() == [0, 2, 2]
+
+
+def tiles(common, own, places):
+    """A tile per place, each with the same 40 made-up sets that share ``common`` elements; the tile's element has that many before it."""
+    r = np.random.default_rng(5)
+    n, shared = common + own, r.integers(1, 2**63, common)
+    h = np.concatenate([np.append(shared, r.integers(1, 2**63, own)) for _ in range(40)]).astype(np.uint64)
+    size, ids, count = np.full(40, n), np.arange(40), len(places)
+    maps = ngram_join.bitmaps(h, size, 80)
+    columns = {"key": np.repeat(places, 40), "band": np.tile(ngram_join.band(size, 80), count), "low": np.zeros(40 * count, int), "high": np.zeros(40 * count, int)}
+    columns |= {"block": np.zeros(40 * count, int), "upper": np.zeros(40 * count, bool), "place": np.repeat(places, 40), "doc_id": np.tile(ids, count)}
+    return pa.RecordBatch.from_pydict(columns | {"n_shingles": np.tile(size, count), "component": np.tile(ids, count), "bitmap": maps * count})
+
+
+def test_sets_on_one_template_are_told_apart_by_their_bitmaps():
+    # Similar to 0.74, where 0.8 is asked for.
+    assert sum(b.num_rows for b in ngram_join.tile_pairs(iter([tiles(85, 15, [0])]), 80)) == 0
+
+
+def test_similar_sets_are_not_found_again_at_every_element_they_share():
+    found = lambda places: sum(b.num_rows for b in ngram_join.tile_pairs(iter([tiles(95, 5, places)]), 80))
+    assert found([0]) == found([11]) == 40 * 39 // 2
+    assert found(list(range(12, 21))) == 0
