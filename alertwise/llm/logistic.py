@@ -7,6 +7,7 @@ Arrow batches on the executors.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass, field
 from typing import Callable, Iterator, Sequence
 
@@ -89,10 +90,19 @@ def descend(x: np.ndarray, y: np.ndarray, ridge: float, steps: int) -> tuple[np.
     return w, b
 
 
+def _single(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The chosen rows in single precision, copied a few at a time."""
+    at = np.flatnonzero(chosen)
+    out = np.empty((len(at), x.shape[1]), np.float32)
+    for i in range(0, len(at), 128):
+        out[i : i + 128] = x[at[i : i + 128]]
+    return out
+
+
 def fit(x: np.ndarray, labels: np.ndarray, classes: int, ridge: float = 3e-5, steps: int = 300) -> Logistic:
     """A model for labels 0 to ``classes - 1``, calibrated on every fifth row, which the weights are not fitted on.
 
-    Without rows, every class has the same probability.
+    Without rows, every class has the same probability. ``x`` may be in half precision, which halves the memory that it takes.
     """
     if not len(x):
         return Logistic(np.zeros((x.shape[1], classes), np.float32), np.zeros(classes, np.float32))
@@ -100,10 +110,10 @@ def fit(x: np.ndarray, labels: np.ndarray, classes: int, ridge: float = 3e-5, st
     held = np.arange(len(x)) % 5 == 4
     if len(x) < 50:
         held[:] = False
-    w, b = descend(x[~held], y[~held], ridge, steps)
+    w, b = descend(_single(x, ~held), y[~held], ridge, steps)
     model = Logistic(w, b)
     if held.any():
-        z = (x[held] @ w + b).astype(np.float64)
+        z = (_single(x, held) @ w + b).astype(np.float64)
         model.scale, model.shift = calibrate(z, y[held])
     return model
 
@@ -141,15 +151,21 @@ def text_features(batch: pa.RecordBatch) -> np.ndarray:
     return features(batch.column("text"))
 
 
-def collect_features(labelled: DataFrame, make: Callable[[pa.RecordBatch], np.ndarray] = text_features, width: int = 2 * BUCKETS) -> tuple[np.ndarray, np.ndarray]:
+def collect_features(labelled: DataFrame, make: Callable[[pa.RecordBatch], np.ndarray] = text_features, width: int = 2 * BUCKETS, precision: type = np.float32) -> tuple[np.ndarray, np.ndarray]:
     """Feature rows, ``width`` wide, and labels of a bounded sample, in the order of the ids' hashes."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for s in tx.slices(batches):
-            yield tx.batch_of("doc_id long, label long, x binary", [s.column("doc_id"), s.column("label"), tx.packed(make(s).astype(np.float16))])
+            # Most features of a text are 0, so they travel in a fraction of their size.
+            x = pa.array([zlib.compress(row, 1) for row in make(s).astype(np.float16)], pa.binary())
+            yield tx.batch_of("doc_id long, label long, x binary", [s.column("doc_id"), s.column("label"), x])
 
     found = labelled.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(rows, "doc_id long, label long, x binary").toArrow()
     ids = found.column("doc_id").to_numpy().astype(np.int64)
     order = np.argsort(tx.mix(ids.view(np.uint64)), kind="stable")
-    x = np.frombuffer(b"".join(found.column("x").to_pylist()), np.float16).reshape(-1, width).astype(np.float32)
-    return x[order], found.column("label").to_numpy().astype(np.int64)[order]
+    x = np.empty((len(order), width), precision)
+    # Row by row into their places, so that the matrix is in memory once.
+    place = np.argsort(order)
+    for at, row in zip(place, found.column("x")):
+        x[at] = np.frombuffer(zlib.decompress(row.as_buffer()), np.float16)
+    return x, found.column("label").to_numpy().astype(np.int64)[order]

@@ -51,7 +51,7 @@ def fit(documents: DataFrame, labels: DataFrame, rows: int = logistic.SAMPLE_ROW
     known = labels.where("domain is not null").select("doc_id", F.col("domain").cast("string").alias("domain"))
     names = [r[0] for r in known.groupBy("domain").count().orderBy(F.desc("count"), "domain").collect()] or ["all"]
     number = F.array_position(F.lit(names), F.col("domain")).cast("long") - 1
-    x, y = logistic.collect_features(logistic.sample(documents, known.select("doc_id", number.alias("label")), max(rows, ROWS_PER_DOMAIN * len(names))))
+    x, y = logistic.collect_features(logistic.sample(documents, known.select("doc_id", number.alias("label")), max(rows, ROWS_PER_DOMAIN * len(names))), precision=np.float16)
     return names, logistic.fit(x, y, len(names))
 
 

@@ -81,7 +81,7 @@ def judge(texts: pa.Array, model: logistic.Logistic, min_probability: float = MI
 def fit(documents: DataFrame, labels: DataFrame, rows: int = logistic.SAMPLE_ROWS) -> logistic.Logistic:
     """The quality model, from at most ``rows`` rows of ``labels`` (``doc_id, quality``; 1 is good)."""
     known = labels.select("doc_id", F.col("quality").alias("label")).where(F.col("label").isin(0, 1))
-    x, y = logistic.collect_features(logistic.sample(documents, known, rows))
+    x, y = logistic.collect_features(logistic.sample(documents, known, rows), precision=np.float16)
     return logistic.fit(x, y, 2)
 
 
