@@ -252,7 +252,7 @@ def classes(documents: DataFrame) -> DataFrame:
     links = first.unionByName(linked(apart, "second-links"))
 
     stored, least = ngram_join.store_in(f"{work}/exact"), round(100 * MIN_SIMILARITY)
-    members = ngram_join.sharing(signed, copies, stored)
+    members = stored(ngram_join.sharing(signed, least), "members")
     maps = signed.select("doc_id", "copy_a", "n_shingles", "bitmap")
     rest = stored(ngram_join.apart(members, components(links, f"{work}/near"), maps, stored, least), "pairs")
     rest = stored(ngram_join.linked(documents, rest, slots, levels, elements, least), "links")

@@ -15,7 +15,8 @@ A to Z in lower case. Documents with equal sets are folded into one first. Then:
   size can't be similar, and a bounded number of them. Its documents come as bitmaps. The bits
   in which two differ bound the overlap of their sets from above, which settles most pairs.
   So does the place of the shared element in each set: a pair only has to be found at the
-  first element that both have, where all elements before it are in one of them only.
+  first element that both have, where all elements before it are in one of them only. Elements
+  that come late in all sets that have them therefore need no tile.
 * Whatever passes is decided by intersecting the sorted sets.
 
 With fewer than four words, the whole sequence is the one element. Documents without text or
@@ -34,7 +35,7 @@ from typing import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertwise.llm import text as tx
@@ -46,10 +47,12 @@ WORDS = 4
 SIMILAR = 85
 #: Counters for how common elements are.
 SLOTS = 1 << 20
+#: Counters that are added up together.
+BLOCK = 1 << 12
 #: Documents on one side of a tile.
 TILE = 1024
-#: Bitmaps have eight bits an element up to this length, which tells pairs just below the least similarity apart.
-SHARP_BITS = 1 << 13
+#: Bitmaps have eight bits an element up to this length, which tells pairs just below the least similarity apart. Larger sets need fewer bits an element for that.
+SHARP_BITS = 1 << 11
 #: Longer texts are worked through in pieces of this many bytes.
 PIECE_BYTES = tx.SLICE_BYTES
 
@@ -109,20 +112,30 @@ def elements(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def common_slots(documents: DataFrame, of: Elements = elements) -> tuple[np.ndarray, np.ndarray]:
     """Counters that common elements fall into, and how common they are on a scale of doublings.
 
-    A task reports only the counters that stand out in its documents.
+    All tasks' counters are added up before those are chosen that stand out. So what counts as common
+    hardly depends on the number of documents, and the groups that share a rare element stay small.
     """
-    schema = "slot int, n long"
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SLOTS, np.int64)
         for s in tx.slices(batches):
             at, n = np.unique((of(s.column("text"))[0] % np.uint64(SLOTS)).astype(np.int64), return_counts=True)
             counts[at] += n
-        at = np.flatnonzero(counts > 8 + 2 * counts.mean())
-        yield tx.batch_of(schema, [at.astype(np.int32), counts[at]])
+        blocks = np.minimum(counts, 2**16 - 1).astype(np.uint16).reshape(-1, BLOCK)
+        used = np.flatnonzero(blocks.any(1))
+        yield tx.batch_of("block int, counts binary", [used.astype(np.int32), pa.array([blocks[i].tobytes() for i in used], pa.binary())])
+
+    def standing_out(block: pa.Table) -> pa.Table:
+        n = np.zeros(BLOCK, np.int64)
+        for counts in block.column("counts"):
+            n += np.frombuffer(counts.as_buffer(), np.uint16)
+        # Rare elements fill all counters about equally.
+        usual = np.median(n)
+        at = np.flatnonzero(n > usual + 4 * np.sqrt(usual) + 8)
+        return pa.table({"slot": (block.column("block")[0].as_py() * BLOCK + at).astype(np.int32), "n": (n[at] - usual).astype(np.int64)})
 
     # At most one row per counter.
-    found = documents.select("text").mapInArrow(rows, schema).groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    found = documents.select("text").mapInArrow(rows, "block int, counts binary").groupBy("block").applyInArrow(standing_out, "slot int, n long").toArrow()
     n = found.column("n").to_numpy().astype(np.float64)
     return found.column("slot").to_numpy(), np.log2(np.maximum(n, 1)).astype(np.uint8) + np.uint8(1)
 
@@ -319,29 +332,39 @@ def store_in(work: str) -> Store:
     return stored
 
 
-def sharing(signed: DataFrame, copies: DataFrame, stored: Store) -> DataFrame:
-    """``doc_id, copy_a, band, place, key`` for the first elements that documents with different sets share; of equal sets only the one in ``copies``.
+def sharing(signed: DataFrame, least: int = SIMILAR) -> DataFrame:
+    """``key, copy_a, doc_id, band, place, early`` for the first elements that different sets share, dealt by ``key``; equal sets are named by their smallest id.
 
-    ``place`` is the number of elements that the set has before ``key``.
+    ``place`` is the number of elements that the set has before ``key``. Of two similar sets at least one is
+    ``early``: at the first element that both have, it has used up no more than half of the difference they may have.
     """
+    firsts = signed.select("doc_id", "copy_a", "band", F.size("first").alias("length"), F.posexplode("first").alias("place", "key"))
+    firsts = firsts.withColumn("early", F.col("place") * (100 + least) <= 100 * F.col("length")).drop("length").repartition("key")
+    once = firsts.groupBy("key", "copy_a").agg(*[F.min(c).alias(c) for c in ("doc_id", "band", "place", "early")])
     # Most elements are in one set only and go at once.
-    shared = signed.select("copy_a", F.explode("first").alias("key")).groupBy("key").agg(F.min("copy_a").alias("low"), F.max("copy_a").alias("high"))
-    shared = stored(shared.where("low <> high").select("key"), "shared")
-    members = signed.select("doc_id", "copy_a", "band", F.posexplode("first").alias("place", "key")).join(shared, "key", "left_semi")
-    return stored(members.join(copies.select("doc_id").distinct(), "doc_id", "left_semi"), "members")
+    of_key = Window.partitionBy("key")
+    once = once.withColumns({"sets": F.count("*").over(of_key), "any_early": F.max("early").over(of_key)})
+    return once.where("sets > 1 and any_early").drop("sets", "any_early")
 
 
 def apart(members: DataFrame, groups: DataFrame, maps: DataFrame, stored: Store, least: int = SIMILAR) -> DataFrame:
     """Pairs ``a, b`` of ``members`` that share an element, are in different groups (``node, component``) and may be similar."""
     grouped = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    grouped = grouped.select("key", "band", "place", "early", "doc_id", "copy_a", "component").repartition("key")
+    several = lambda *by: F.min("component").over(Window.partitionBy(*by)) != F.max("component").over(Window.partitionBy(*by))
     # A tile's second size band is the next larger one.
     sides = F.array(F.struct("band", F.lit(False).alias("upper")), F.struct((F.col("band") - 1).alias("band"), F.lit(True).alias("upper")))
-    banded = stored(grouped.select("key", "place", "doc_id", "copy_a", "component", F.explode(sides).alias("side")).select("key", "side.*", "place", "doc_id", "copy_a", "component"), "banded")
+    sided = grouped.withColumn("open", several("key")).where("open")
+    columns = ["key", "place", "early", "doc_id", "copy_a", "component"]
+    sided = sided.select(*columns, F.explode(sides).alias("side")).select(*columns, "side.*")
     # Documents that have a passage in common share many elements; one tile serves all elements with the same members, the first of them.
-    marks = [F.bit_xor(F.xxhash64("doc_id", "copy_a", "upper", F.lit(i))).alias(f"mark_{i}") for i in (0, 1)]
-    open_ = banded.groupBy("key", "band").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.min("upper").alias("upper"), *marks)
-    open_ = open_.where("low <> high and not upper").groupBy("band", "n", "mark_0", "mark_1").agg(F.min("key").alias("key"))
+    tile = Window.partitionBy("key", "band")
+    marks = {f"mark_{i}": F.bit_xor(F.xxhash64("doc_id", "copy_a", "upper", F.lit(i))).over(tile) for i in (0, 1)}
+    sided = sided.withColumns({"open": several("key", "band"), "only_upper": F.min("upper").over(tile), "any_early": F.max("early").over(tile), "n": F.count("*").over(tile), **marks})
+    banded = stored(sided.where("open and any_early and not only_upper").drop("open", "any_early", "only_upper", "early"), "banded")
+    open_ = banded.groupBy("band", "n", "mark_0", "mark_1").agg(F.min("key").alias("key"))
     open_ = stored(open_.select("key", "band", F.ceil(F.col("n") / TILE).cast("int").alias("blocks")), "open")
+    banded = banded.drop("n", "mark_0", "mark_1")
     tiled = banded.join(open_, ["key", "band"]).join(maps, ["doc_id", "copy_a"]).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
     tiled = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     tiled = tiled.select("key", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "upper", "place", "doc_id", "n_shingles", "component", "bitmap")
@@ -371,7 +394,7 @@ def classes(documents: DataFrame) -> DataFrame:
     slots, levels = common_slots(texts)
     signed = stored(signatures(texts, slots, levels), "signed")
     copies = stored(signed.where("n_shingles > 0").groupBy("copy_a", "copy_b").agg(F.min("doc_id").alias("doc_id")), "copies")
-    members = sharing(signed, copies, stored)
+    members = stored(sharing(signed), "members")
     maps = signed.select("doc_id", "copy_a", "n_shingles", "bitmap")
 
     # The smallest id of a group of copies is the one that most of them meet, whatever element they share.

@@ -126,3 +126,24 @@ def test_similar_sets_are_not_found_again_at_every_element_they_share():
     found = lambda places: sum(b.num_rows for b in ngram_join.tile_pairs(iter([tiles(95, 5, places)]), 80))
     assert found([0]) == found([11]) == 40 * 39 // 2
     assert found(list(range(12, 21))) == 0
+
+
+def test_bitmaps_of_larger_sets_are_short_and_tell_them_apart_too():
+    batch = tiles(425, 75, [0])
+    assert max(len(m) for m in batch.column("bitmap").to_pylist()) <= 256
+    assert sum(b.num_rows for b in ngram_join.tile_pairs(iter([batch]), 80)) == 0
+
+
+def test_what_is_common_does_not_depend_on_how_documents_are_spread(spark):
+    # Made up: a passage that a few documents of every partition have.
+    r = random.Random(6)
+    texts = [" ".join(words(r, 30) + ["the", "same", "four", "words"] * (i % 4 == 0)) for i in range(480)]
+    slots, _ = ngram_join.common_slots(spark.createDataFrame([(t,) for t in texts], "text string").repartition(24))
+    assert ngram_join.elements(pa.array(["the same four words"]))[0][0] % ngram_join.SLOTS in slots
+
+
+def test_elements_late_in_all_sets_that_have_them_are_left_out(spark):
+    rows = [(i, 10 * i, 9, [100 * i + k for k in range(9)] + [7777]) for i in (1, 2)] + [(3, 30, 9, [7, 8, 9]), (4, 40, 9, [7, 8, 9]), (5, 40, 9, [7, 8, 9])]
+    signed = spark.createDataFrame(rows, "doc_id long, copy_a long, band int, first array<long>")
+    found = {(r.key, r.doc_id, r.place) for r in ngram_join.sharing(signed).collect()}
+    assert found == {(7, 3, 0), (7, 4, 0), (8, 3, 1), (8, 4, 1)}
