@@ -394,12 +394,11 @@ def classes(documents: DataFrame) -> DataFrame:
     slots, levels = common_slots(texts)
     signed = stored(signatures(texts, slots, levels), "signed")
     copies = stored(signed.where("n_shingles > 0").groupBy("copy_a", "copy_b").agg(F.min("doc_id").alias("doc_id")), "copies")
-    members = stored(sharing(signed), "members")
+    # The smallest id of a group of copies is the one that most of them meet, whatever element they share.
+    members = stored(sharing(signed).withColumn("hub", F.min("doc_id").over(Window.partitionBy("key", "band"))), "members")
     maps = signed.select("doc_id", "copy_a", "n_shingles", "bitmap")
 
-    # The smallest id of a group of copies is the one that most of them meet, whatever element they share.
-    hubs = members.groupBy("key", "band").agg(F.min("doc_id").alias("a"))
-    stars = members.join(hubs, ["key", "band"]).where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct()
+    stars = members.where("doc_id <> hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
     side = lambda x: maps.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("bitmap").alias(f"map_{x}"))
     near_hubs = stored(likely(stars.join(side("b"), "b").join(side("a"), "a")), "first-pairs")
     first = stored(linked(texts, near_hubs, slots, levels), "first")
